@@ -58,3 +58,45 @@ def table_path(root: str, name: str) -> str:
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one named Parquet table from a data folder."""
     return spark.read.parquet(table_path(root, name))
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_code(spark: SparkSession, package_dir: str) -> None:
+    """Make a Python package importable on every executor (like
+    ``--py-files``): zip it once per application and add it to the context.
+
+    Needed only when the package is not installed on the cluster's Python;
+    jobs with Python steps (URL fetching, row writers) run code from it.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    package_dir = os.path.abspath(package_dir)
+    key = (spark.sparkContext.applicationId, package_dir)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(package_dir.rstrip("/"))
+    folder = tempfile.mkdtemp(prefix="pyfiles-")
+    archive = os.path.join(folder, f"{name}-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
+def arrow_filesystem(uri: str):
+    """(pyarrow filesystem, path) for a folder given as a plain path, a
+    Hadoop-style ``file:/...`` URI, or any URI pyarrow understands."""
+    import pyarrow.fs as pafs
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
+    if "://" in uri:
+        return pafs.FileSystem.from_uri(uri)
+    return pafs.LocalFileSystem(), uri

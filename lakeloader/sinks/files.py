@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Timestamps written as text keep microseconds and an explicit offset, so a
-# text copy reads back to the same instant.
+# text copy reads back to the same instant. CSV keeps surrounding spaces
+# (its writer trims them by default).
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _TEXT_OPTIONS = {
-    "csv": {"header": "true", "quote": '"', "escape": '"', "timestampFormat": TIMESTAMP_TEXT},
+    "csv": {"header": "true", "quote": '"', "escape": '"', "timestampFormat": TIMESTAMP_TEXT,
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
     "json": {"timestampFormat": TIMESTAMP_TEXT},
 }
 

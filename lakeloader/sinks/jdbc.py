@@ -80,8 +80,8 @@ def table_exists(spark: SparkSession, target: JdbcTarget) -> bool:
 
 
 def column_types(spark: SparkSession, target: JdbcTarget) -> dict[str, str]:
-    """Declared types of the target's text columns, e.g. ``VARCHAR(64)``, so
-    staging tables hold the same types as the target."""
+    """Declared types of the target's text columns, e.g. ``VARCHAR(64)``,
+    used to convert staged text to the target's own types."""
     conn = connect(spark, target)
     try:
         rs = conn.getMetaData().getColumns(None, None, target.table, None)
@@ -95,13 +95,10 @@ def column_types(spark: SparkSession, target: JdbcTarget) -> dict[str, str]:
         conn.close()
 
 
-def _writer(df: DataFrame, target: JdbcTarget, mode: str, col_types: dict[str, str] | None = None):
+def _writer(df: DataFrame, target: JdbcTarget, mode: str):
     opts = {"url": target.url, "dbtable": target.qualified, "batchsize": str(target.batchsize)}
     if target.num_partitions:
         opts["numPartitions"] = str(target.num_partitions)
-    if col_types:
-        opts["createTableColumnTypes"] = ", ".join(
-            f"`{c}` {t}" for c, t in col_types.items() if c in df.columns)
     return df.write.format("jdbc").mode(mode).options(**opts).options(**target.properties)
 
 
@@ -118,13 +115,26 @@ def append(df: DataFrame, target: JdbcTarget) -> None:
 
 def _stage(spark: SparkSession, df: DataFrame, target: JdbcTarget) -> JdbcTarget:
     staging = target.staging()
-    _writer(df, staging, "overwrite", column_types(spark, target)).save()
+    _writer(df, staging, "overwrite").save()
     return staging
 
 
-def _insert_from(target: JdbcTarget, staging: JdbcTarget, cols: Sequence[str]) -> str:
+def _source_columns(target: JdbcTarget, cols: Sequence[str], text_types: dict[str, str],
+                    alias: str | None = None) -> list[str]:
+    """Staged columns converted to the target's declared text types (the
+    staging table holds Spark's default large-text type)."""
+    out = []
+    for c in cols:
+        ref = f"{alias}.{target.q(c)}" if alias else target.q(c)
+        out.append(f"CAST({ref} AS {text_types[c]})" if c in text_types else ref)
+    return out
+
+
+def _insert_from(target: JdbcTarget, staging: JdbcTarget, cols: Sequence[str],
+                 text_types: dict[str, str]) -> str:
     names = ", ".join(target.q(c) for c in cols)
-    return f"INSERT INTO {target.qualified} ({names}) SELECT {names} FROM {staging.qualified}"
+    values = ", ".join(_source_columns(target, cols, text_types))
+    return f"INSERT INTO {target.qualified} ({names}) SELECT {values} FROM {staging.qualified}"
 
 
 def full_refresh(spark: SparkSession, df: DataFrame, target: JdbcTarget) -> int:
@@ -134,30 +144,35 @@ def full_refresh(spark: SparkSession, df: DataFrame, target: JdbcTarget) -> int:
     deletes the old rows and inserts the staged ones. If anything fails the
     target keeps its old rows. An empty ``df`` empties the target.
     """
+    text_types = column_types(spark, target)
     staging = _stage(spark, df, target)
     try:
         counts = execute(spark, target, [f"DELETE FROM {target.qualified}",
-                                         _insert_from(target, staging, df.columns)])
+                                         _insert_from(target, staging, df.columns, text_types)])
         return counts[1]
     finally:
         execute(spark, target, [f"DROP TABLE {staging.qualified}"])
 
 
-def _key_match(target: JdbcTarget, keys: Sequence[str], t: str, s: str) -> str:
-    return " AND ".join(
-        f"({t}.{target.q(k)} = {s}.{target.q(k)} OR ({t}.{target.q(k)} IS NULL AND {s}.{target.q(k)} IS NULL))"
-        for k in keys)
+def _key_match(target: JdbcTarget, keys: Sequence[str], t: str, s: str,
+               text_types: dict[str, str]) -> str:
+    conds = []
+    for k, src in zip(keys, _source_columns(target, keys, text_types, s)):
+        tk = f"{t}.{target.q(k)}"
+        conds.append(f"({tk} = {src} OR ({tk} IS NULL AND {src} IS NULL))")
+    return " AND ".join(conds)
 
 
 def upsert(spark: SparkSession, df: DataFrame, target: JdbcTarget, keys: Sequence[str]) -> int:
     """Insert or replace rows by key in one transaction (null keys match
     null keys). Rows carry absolute values, so applying the same rows twice
     leaves the table unchanged."""
+    text_types = column_types(spark, target)
     staging = _stage(spark, df, target)
     try:
         delete = (f"DELETE FROM {target.qualified} WHERE EXISTS (SELECT 1 FROM {staging.qualified} s "
-                  f"WHERE {_key_match(target, keys, target.qualified, 's')})")
-        counts = execute(spark, target, [delete, _insert_from(target, staging, df.columns)])
+                  f"WHERE {_key_match(target, keys, target.qualified, 's', text_types)})")
+        counts = execute(spark, target, [delete, _insert_from(target, staging, df.columns, text_types)])
         return counts[1]
     finally:
         execute(spark, target, [f"DROP TABLE {staging.qualified}"])

@@ -53,7 +53,8 @@ def insert_first_files(path: str, keys: Sequence[str], order: Sequence[str],
 
 class FileLinesWriter:
     """A row writer for ``writeStream.foreach``: each (partition, epoch)
-    writes its rows as JSON lines to one file under a shared folder.
+    writes its rows as lines to one file under a shared folder. Rows hold
+    one text column (see ``as_json_text``), written as is.
 
     Files are opened through pyarrow's filesystem layer, so the folder may be
     on any filesystem pyarrow reaches (local, HDFS, object stores). A replayed
@@ -65,9 +66,8 @@ class FileLinesWriter:
         self.folder = folder.rstrip("/")
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        import pyarrow.fs as pafs
-        self._fs, base = pafs.FileSystem.from_uri(self.folder) if "://" in self.folder \
-            else (pafs.LocalFileSystem(), self.folder)
+        from lakeloader.session import arrow_filesystem
+        self._fs, base = arrow_filesystem(self.folder)
         self._fs.create_dir(base, recursive=True)
         self._final = f"{base}/epoch={epoch_id:08d}-part={partition_id:05d}.jsonl"
         self._tmp = f"{base}/.tmp-epoch={epoch_id:08d}-part={partition_id:05d}"
@@ -75,8 +75,7 @@ class FileLinesWriter:
         return True
 
     def process(self, row) -> None:
-        import json
-        self._out.write((json.dumps(row.asDict(), default=str) + "\n").encode("utf-8"))
+        self._out.write((row[0] + "\n").encode("utf-8"))
 
     def close(self, error) -> None:
         self._out.close()
