@@ -300,3 +300,76 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(delay_us > 3_600_000_000, 1)).alias("late"),
         F.max(F.floor(delay_us / F.lit(1_000_000))).cast("long").alias("max_delay_s"))
+
+
+# --- The same results stated in SQL (DuckDB dialect, tables as views) -------
+
+_ACTION_COLUMNS_SQL = ("event_id, person_id, action, timezone('UTC', time) AS time, "
+                       "timezone('UTC', received_at) AS received_at, device, props")
+ALL_ACTIONS_SQL = f"SELECT {_ACTION_COLUMNS_SQL} FROM action_log"
+DISTINCT_ACTIONS_SQL = f"SELECT DISTINCT {_ACTION_COLUMNS_SQL} FROM action_log"
+FIRST_RECEIVED_COPY_SQL = f"""
+SELECT {_ACTION_COLUMNS_SQL} FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS r FROM action_log
+) WHERE r = 1
+"""
+HOURLY_COUNTS_SQL = """
+SELECT action, date_trunc('hour', timezone('UTC', time)) AS window_start,
+       date_trunc('hour', timezone('UTC', time)) + INTERVAL 1 HOUR AS window_end, count(*) AS n
+FROM action_log WHERE time IS NOT NULL GROUP BY ALL
+"""
+COUNTS_PER_ACTION_SQL = "SELECT action, count(*) AS n FROM action_log GROUP BY action"
+TOTAL_ROWS_SQL = "SELECT count(*) AS n FROM action_log"
+ENRICHED_SQL = """
+SELECT a.event_id, a.person_id, a.action, timezone('UTC', a.time) AS time, p.name, p.age
+FROM action_log a LEFT JOIN people p ON p.person_id = a.person_id
+"""
+DAILY_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', time) AS DATE) AS day, action, count(*) AS n
+FROM action_log WHERE time IS NOT NULL GROUP BY ALL
+"""
+ROWS_PER_EVENT_DAY_SQL = """
+SELECT CAST(timezone('UTC', time) AS DATE) AS day, count(*) AS n FROM action_log GROUP BY ALL
+"""
+DESCRIBED_COLUMNS_SQL = """
+SELECT * FROM (VALUES (1, 'event_id', 'bigint'), (2, 'person_id', 'bigint'), (3, 'action', 'string'),
+  (4, 'time', 'timestamp'), (5, 'received_at', 'timestamp'), (6, 'device', 'string'),
+  (7, 'props', 'string')) t(position, col_name, data_type)
+"""
+NESTED_COLUMNS_SQL = """
+SELECT event_id, {'action': action, 'device': device} AS what,
+       {'time': timezone('UTC', time), 'received_at': timezone('UTC', received_at)} AS at
+FROM action_log
+"""
+PROPS_FIELDS_SQL = """
+SELECT event_id,
+       CASE WHEN json_valid(props) THEN json_extract_string(props, '$.page') END AS page,
+       CASE WHEN json_valid(props) THEN json_extract_string(props, '$.ms') END AS ms
+FROM action_log
+"""
+PROPS_PARSED_SQL = """
+SELECT event_id,
+  CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT'
+       THEN json_extract_string(props, '$.page') END AS page,
+  CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT'
+        AND json_type(props, '$.ms') IN ('BIGINT', 'UBIGINT')
+       THEN json_extract(props, '$.ms')::BIGINT END AS ms,
+  CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT'
+        AND json_type(props, '$.tags') = 'ARRAY'
+       THEN json_extract_string(props, '$.tags[*]') END AS tags
+FROM action_log
+"""
+CATEGORY_COUNTS_SQL = """
+WITH lookup(action, category) AS (VALUES ('Open', 'navigation'), ('Close', 'navigation'),
+  ('Click', 'navigation'), ('Scroll', 'navigation'), ('Search', 'discovery'),
+  ('Purchase', 'commerce'), ('Login', 'session'), ('Logout', 'session'),
+  ('Share', 'content'), ('Download', 'content'))
+SELECT l.category, count(*) AS n FROM action_log a LEFT JOIN lookup l ON l.action = a.action
+GROUP BY l.category
+"""
+LATE_ARRIVALS_SQL = """
+SELECT CAST(timezone('UTC', time) AS DATE) AS day, count(*) AS n,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(time) > 3600000000) AS late,
+       max(floor((epoch_us(received_at) - epoch_us(time)) / 1000000.0))::BIGINT AS max_delay_s
+FROM action_log WHERE time IS NOT NULL GROUP BY ALL
+"""

@@ -263,3 +263,87 @@ def sql_on_output_path(spark: SparkSession, root: str, out: str | None = None) -
     out = out or work_dir(spark, "audit_by_path")
     write_audit_parquet(audit_records(spark, root), out)
     return sql_on_path(spark, "parquet", out, EVENT_SOURCE_SQL)
+
+
+# --- The same results stated in SQL (DuckDB dialect, tables as views) -------
+
+_RECORD_STRUCTURE = ('{"Records":[{"eventID":"VARCHAR","eventName":"VARCHAR","eventSource":"VARCHAR",'
+                     '"eventTime":"VARCHAR","errorCode":"VARCHAR","recipientAccountId":"VARCHAR",'
+                     '"sourceIPAddress":"VARCHAR","userIdentity":{"arn":"VARCHAR"}}]}')
+AUDIT_RECORDS_SQL = r"""
+WITH f AS (
+  SELECT line_id, delivered_at,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+              THEN from_json(body, '""" + _RECORD_STRUCTURE + r"""').Records END AS recs
+  FROM audit_lines
+), r AS (
+  SELECT line_id, delivered_at, unnest(recs) AS rec, generate_subscripts(recs, 1) AS pos FROM f
+), records AS (
+  SELECT line_id, delivered_at, pos, rec.eventID AS event_id, rec.eventName AS event_name,
+         rec.eventSource AS event_source, rec.errorCode AS error_code,
+         rec.recipientAccountId AS account_id, rec.sourceIPAddress AS source_ip,
+         rec.userIdentity.arn AS user_arn,
+         CASE WHEN regexp_full_match(rec.eventTime,
+                     '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?')
+              THEN date_trunc('second', timezone('UTC', TRY_CAST(
+                CASE WHEN regexp_matches(rec.eventTime, '(Z|[+-]\d{2}:?\d{2})$') THEN rec.eventTime
+                     ELSE rec.eventTime || 'Z' END AS TIMESTAMPTZ))) END AS ts
+  FROM r
+)
+"""
+HOURLY_EVENT_COUNTS_SQL = AUDIT_RECORDS_SQL + """
+SELECT event_name, date_trunc('hour', ts) AS window_start,
+       date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end, count(*) AS n
+FROM records WHERE ts IS NOT NULL GROUP BY ALL
+"""
+ERROR_SUMMARY_SQL = AUDIT_RECORDS_SQL + """
+SELECT CAST(ts AS DATE) AS date, event_source, error_code, count(*) AS n
+FROM records WHERE error_code IS NOT NULL GROUP BY ALL
+"""
+RECORDS_PER_DATE_SQL = AUDIT_RECORDS_SQL + "SELECT CAST(ts AS DATE) AS date, count(*) AS n FROM records GROUP BY ALL"
+RECORDS_PER_SOURCE_SQL = AUDIT_RECORDS_SQL + "SELECT event_source, count(*) AS n FROM records GROUP BY ALL"
+TOP_USERS_SQL = AUDIT_RECORDS_SQL + """
+SELECT account_id, rank, user_arn, n FROM (
+  SELECT account_id, user_arn, n,
+         CAST(row_number() OVER (PARTITION BY account_id ORDER BY n DESC, user_arn) AS INTEGER) AS rank
+  FROM (SELECT account_id, user_arn, count(*) AS n FROM records
+        WHERE account_id IS NOT NULL AND user_arn IS NOT NULL GROUP BY ALL)
+) WHERE rank <= 3
+"""
+EVENTS_UNIQUE_SQL = AUDIT_RECORDS_SQL + """
+SELECT event_id, ts AS timestamp, event_name, event_source, account_id, user_arn, copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY delivered_at, line_id, pos) AS r,
+         count(*) OVER (PARTITION BY event_id) AS copies
+  FROM records WHERE event_id IS NOT NULL
+) WHERE r = 1
+"""
+ACCOUNT_DAY_GRID_SQL = AUDIT_RECORDS_SQL + """
+, kept AS (SELECT account_id, CAST(ts AS DATE) AS date FROM records
+           WHERE account_id IS NOT NULL AND ts IS NOT NULL)
+, days AS (SELECT CAST(generate_series AS DATE) AS date
+           FROM generate_series((SELECT CAST(min(date) AS TIMESTAMP) FROM kept),
+                                (SELECT CAST(max(date) AS TIMESTAMP) FROM kept), INTERVAL 1 DAY))
+SELECT a.account_id, d.date, count(k.account_id) AS n
+FROM (SELECT DISTINCT account_id FROM kept) a CROSS JOIN days d
+LEFT JOIN kept k ON k.account_id = a.account_id AND k.date = d.date
+GROUP BY a.account_id, d.date
+"""
+UNPARSED_FILES_SQL = """
+SELECT line_id, source_path,
+       CASE WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'invalid_json'
+            WHEN coalesce(json_type(body, '$.Records'), 'NULL') <> 'ARRAY' THEN 'no_records'
+            ELSE 'empty_records' END AS reason
+FROM audit_lines
+WHERE NOT json_valid(body) OR json_type(body) <> 'OBJECT'
+   OR coalesce(json_type(body, '$.Records'), 'NULL') <> 'ARRAY'
+   OR json_array_length(body, '$.Records') = 0
+"""
+PATH_FIELDS_SQL = r"""
+SELECT line_id,
+  regexp_extract(source_path, '^AuditLogs/(\d{12})/Trail/([^/]+)/(\d{4})/(\d{2})/(\d{2})/(.+)$', 1) AS path_account,
+  regexp_extract(source_path, '^AuditLogs/(\d{12})/Trail/([^/]+)/(\d{4})/(\d{2})/(\d{2})/(.+)$', 2) AS path_zone,
+  TRY_CAST(regexp_replace(source_path,
+    '^AuditLogs/(\d{12})/Trail/([^/]+)/(\d{4})/(\d{2})/(\d{2})/(.+)$', '\3-\4-\5') AS DATE) AS path_date,
+  regexp_extract(source_path, '^AuditLogs/(\d{12})/Trail/([^/]+)/(\d{4})/(\d{2})/(\d{2})/(.+)$', 6) AS file_name
+FROM audit_lines
+"""

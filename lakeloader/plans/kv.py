@@ -60,3 +60,20 @@ def load_file_into_table(spark: SparkSession, table: str, path: str, sep: str =
     catalog.create_table(spark, table, KV_TABLE_COLUMNS)
     catalog.load_delimited_into(spark, table, path, sep)
     return spark.table(table)
+
+
+# --- The same results stated in SQL (DuckDB dialect, tables as views) -------
+
+SMALL_KEYS_SORTED_SQL = "SELECT key, value FROM kv_pairs WHERE key < 10 ORDER BY key"
+FORMATTED_ROWS_SQL = ("SELECT 'Key: ' || key || ', Value: ' || coalesce(value, 'null') AS line "
+                      "FROM kv_pairs WHERE key < 10")
+JOIN_GENERATED_SQL = """
+SELECT k.key, k.value, g.rec_key, 'val_' || g.rec_key AS rec_value
+FROM kv_pairs k JOIN (SELECT range AS rec_key FROM range(1, 101)) g ON k.key = g.rec_key
+"""
+VALUES_PER_KEY_SQL = """
+SELECT key, coalesce(list_sort(list(value) FILTER (WHERE value IS NOT NULL)), []) AS "values",
+       count(*) AS n_rows
+FROM kv_pairs GROUP BY key
+"""
+ALL_PAIRS_SQL = "SELECT key, value FROM kv_pairs"

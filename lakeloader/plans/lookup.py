@@ -82,3 +82,20 @@ def people_with_gender(spark: SparkSession, root: str, target: jdbc.JdbcTarget |
     """People with a gender looked up by first name in the refreshed table."""
     from lakeloader.plans.people import people, with_gender
     return with_gender(people(spark, root), refreshed_table(spark, root, target))
+
+
+# --- The same results stated in SQL (DuckDB dialect, tables as views) -------
+
+_DATA_LINES_SQL = r"""
+WITH d AS (
+  SELECT line_id, source_url, line_no, line, regexp_replace(line, '\r$', '') AS t
+  FROM gender_lines WHERE line_no <> 1
+), v AS (SELECT *, string_split(t, ',') AS f FROM d WHERE t <> '')
+"""
+REFRESHED_ROWS_SQL = _DATA_LINES_SQL + "SELECT f[1] AS name, f[2] AS gender FROM v WHERE len(f) = 2"
+BAD_LINES_SQL = _DATA_LINES_SQL + "SELECT line_id, source_url, line_no, line FROM v WHERE len(f) <> 2"
+SPLIT_FIELDS_SQL = r"""
+SELECT line_id, string_split(line, ',')[1] AS name,
+       regexp_replace(string_split(line, ',')[2], '^\s+|\s+$', '', 'g') AS gender
+FROM gender_lines WHERE line_no <> 1 AND line <> ''
+"""

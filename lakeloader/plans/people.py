@@ -111,3 +111,38 @@ def with_gender(persons: DataFrame, lookup: DataFrame) -> DataFrame:
     genders = gender_by_name(lookup)
     keyed = persons.withColumn("key", name_key(F.col("name")))
     return keyed.join(genders, "key", "left").select("person_id", "name", "gender")
+
+
+# --- The same results stated in SQL (DuckDB dialect, tables as views) -------
+
+AGE_NEXT_YEAR_SQL = "SELECT person_id, name, age + 1 AS age_next FROM people"
+OLDER_THAN_21_SQL = "SELECT person_id, name, age FROM people WHERE age > 21"
+COUNT_BY_AGE_SQL = "SELECT age, count(*) AS n FROM people GROUP BY age"
+TOTAL_COUNT_SQL = "SELECT count(*) AS n FROM people"
+FIRST_20_BY_ID_SQL = "SELECT person_id, name, age, city FROM people ORDER BY person_id LIMIT 20"
+ALL_PEOPLE_SQL = "SELECT person_id, name, age, city FROM people"
+TEEN_NAMES_SQL = "SELECT person_id, name, age FROM people WHERE age BETWEEN 13 AND 19"
+ACTION_SUMMARY_SQL = """
+SELECT p.person_id, count(a.person_id) AS n_actions,
+       min(timezone('UTC', a.time)) AS first_time, max(timezone('UTC', a.time)) AS last_time
+FROM people p LEFT JOIN action_log a ON a.person_id = p.person_id
+GROUP BY p.person_id
+"""
+GENDER_BY_FIRST_NAME_SQL = r"""
+WITH lines AS (
+  SELECT regexp_replace(line, '\r$', '') AS t FROM gender_lines WHERE line_no <> 1
+), rows AS (
+  SELECT string_split(t, ',')[1] AS name, string_split(t, ',')[2] AS gender
+  FROM lines WHERE t <> '' AND len(string_split(t, ',')) = 2
+), votes AS (
+  SELECT lower(regexp_replace(name, '^\s+|\s+$', '', 'g')) AS k,
+         upper(regexp_replace(gender, '^\s+|\s+$', '', 'g')) AS g, count(*) AS c
+  FROM rows WHERE regexp_replace(gender, '^\s+|\s+$', '', 'g') <> '' GROUP BY ALL
+), best AS (
+  SELECT k, CASE WHEN count(*) = 1 THEN any_value(g) END AS gender
+  FROM (SELECT *, rank() OVER (PARTITION BY k ORDER BY c DESC) AS r FROM votes) WHERE r = 1
+  GROUP BY k
+)
+SELECT p.person_id, p.name, b.gender
+FROM people p LEFT JOIN best b ON b.k = lower(regexp_replace(p.name, '^\s+|\s+$', '', 'g'))
+"""

@@ -132,3 +132,79 @@ def close_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10_00
     q = F.percentile_approx("close", [0.5, 0.9], accuracy)
     return loaded(spark, root).groupBy("feed").agg(q.alias("q")).select(
         "feed", F.col("q")[0].alias("median"), F.col("q")[1].alias("p90"))
+
+
+# --- The same results stated in SQL (DuckDB dialect, tables as views) -------
+
+_NUM = r"(regexp_full_match({x}, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?') AND isfinite(TRY_CAST({x} AS DOUBLE)))"
+_DATE_RE = r"^(\d{1,2})-([A-Za-z]{3})-(\d{2})$"
+PARSED_PRICES_SQL = r"""
+WITH d AS (
+  SELECT feed, line_no, line, regexp_replace(line, '\r$', '') AS t
+  FROM price_lines WHERE line_no <> 1
+), s AS (
+  SELECT feed, line_no, line,
+         list_transform(
+           regexp_extract_all(t, '(?:^|,)(\s*"(?:[^"]|"")*"\s*|[^,]*)', 1),
+           lambda x: CASE WHEN regexp_full_match(trim(x, ' ' || chr(9)), '"(.*)"')
+                     THEN replace(regexp_extract(trim(x, ' ' || chr(9)), '^"(.*)"$', 1), '""', '"')
+                     ELSE trim(x, ' ' || chr(9)) END) AS f
+  FROM d WHERE t <> ''
+), parts AS (
+  SELECT *, regexp_extract(coalesce(f[1], ''), '""" + _DATE_RE + r"""', ['d', 'm', 'y']) AS dmy
+  FROM s
+), typed AS (
+  SELECT feed, line_no, line, f,
+    CASE WHEN dmy.d <> '' AND list_position(
+           ['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], lower(dmy.m)) > 0
+         THEN TRY_CAST(printf('%04d-%02d-%02d',
+           TRY_CAST(dmy.y AS INT) + CASE WHEN TRY_CAST(dmy.y AS INT) >= 69 THEN 1900 ELSE 2000 END,
+           list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'],
+                         lower(dmy.m)),
+           TRY_CAST(dmy.d AS INT)) AS DATE) END AS date
+  FROM parts
+), checked AS (
+  SELECT feed, line_no, line, date,
+    CASE WHEN len(f) < 6 THEN 'fields'
+         WHEN date IS NULL THEN 'date'
+         WHEN NOT (""" + " AND ".join(_NUM.format(x=f"f[{i}]") for i in range(2, 6)) + r""") THEN 'price'
+         WHEN NOT (f[6] = '-' OR (regexp_full_match(f[6], '[+-]?[0-9]+')
+                   AND TRY_CAST(f[6] AS INTEGER) IS NOT NULL)) THEN 'volume' END AS reason,
+    CAST(TRY_CAST(f[2] AS DOUBLE) AS FLOAT) AS open, CAST(TRY_CAST(f[3] AS DOUBLE) AS FLOAT) AS high,
+    CAST(TRY_CAST(f[4] AS DOUBLE) AS FLOAT) AS low, CAST(TRY_CAST(f[5] AS DOUBLE) AS FLOAT) AS close,
+    CASE WHEN f[6] = '-' THEN NULL ELSE TRY_CAST(f[6] AS INTEGER) END AS volume
+  FROM typed
+), loaded AS (
+  SELECT feed, date, open, high, low, close, volume FROM (
+    SELECT *, row_number() OVER (PARTITION BY feed, date ORDER BY line_no) AS r
+    FROM checked WHERE reason IS NULL) WHERE r = 1
+)
+"""
+LOADED_PRICES_SQL = PARSED_PRICES_SQL + "SELECT * FROM loaded"
+REJECTED_LINES_SQL = PARSED_PRICES_SQL + "SELECT feed, line_no, line, reason FROM checked WHERE reason IS NOT NULL"
+LOAD_REPORT_SQL = PARSED_PRICES_SQL + """
+, per_feed AS (
+  SELECT feed, count(*) AS data_lines, count(DISTINCT date) FILTER (WHERE reason IS NULL) AS loaded,
+         count(*) FILTER (WHERE reason IS NULL) AS valid, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
+  FROM checked GROUP BY feed)
+SELECT f.feed, coalesce(data_lines, 0) AS data_lines, coalesce(loaded, 0) AS loaded,
+       coalesce(valid - loaded, 0) AS repeats, coalesce(rejected, 0) AS rejected
+FROM (SELECT DISTINCT feed FROM price_lines) f LEFT JOIN per_feed p ON p.feed = f.feed
+"""
+MISSING_WEEKDAYS_SQL = PARSED_PRICES_SQL + """
+, span AS (SELECT feed, min(date) AS lo, max(date) AS hi FROM loaded GROUP BY feed)
+SELECT s.feed, CAST(d.generate_series AS DATE) AS date
+FROM span s, generate_series(CAST(s.lo AS TIMESTAMP), CAST(s.hi AS TIMESTAMP), INTERVAL 1 DAY) d
+WHERE isodow(d.generate_series) <= 5
+  AND NOT EXISTS (SELECT 1 FROM loaded l WHERE l.feed = s.feed AND l.date = CAST(d.generate_series AS DATE))
+"""
+NEXT_WEEK_CLOSE_SQL = PARSED_PRICES_SQL + """
+SELECT a.feed, a.date, a.close, CAST(a.date + INTERVAL 7 DAY AS DATE) AS next_date, b.close AS next_close
+FROM loaded a LEFT JOIN loaded b ON b.feed = a.feed AND b.date = CAST(a.date + INTERVAL 7 DAY AS DATE)
+"""
+DAILY_CHANGE_SQL = PARSED_PRICES_SQL + """
+SELECT feed, date, prev_date, prev_close,
+       CASE WHEN prev_close <> 0 THEN close::DOUBLE / prev_close::DOUBLE - 1 END AS change
+FROM (SELECT feed, date, close, lag(date) OVER w AS prev_date, lag(close) OVER w AS prev_close
+      FROM loaded WINDOW w AS (PARTITION BY feed ORDER BY date))
+"""

@@ -50,3 +50,33 @@ def square_repartitioned(spark: SparkSession, root: str, partitions: int = 100)
     per-row work; the result equals the unspread square."""
     spread = samples(spark, root).repartition(partitions)
     return spread.select("sample_id", num.square_int(F.col("integers")).alias("square"))
+
+
+# --- The same results stated in SQL (DuckDB dialect, tables as views) -------
+
+SQUARE_INT_SQL = """
+SELECT sample_id, integers,
+       CASE WHEN integers::HUGEINT * integers BETWEEN -2147483648 AND 2147483647
+            THEN (integers::HUGEINT * integers)::INTEGER END AS square
+FROM number_samples
+"""
+_FLOAT_SQUARE = """CASE WHEN {x} IS NULL THEN NULL
+            WHEN isnan({x}::DOUBLE) THEN 'nan'::FLOAT
+            WHEN isinf({x}::DOUBLE) OR abs({x}::DOUBLE) >= 1.8446744e19 THEN 'inf'::FLOAT
+            ELSE ({x}::DOUBLE * {x}::DOUBLE)::FLOAT END"""
+SQUARE_FLOAT_SQL = f"""
+SELECT sample_id, {_FLOAT_SQUARE.format(x='integers')} AS int_square,
+       {_FLOAT_SQUARE.format(x='floats')} AS float_square
+FROM number_samples
+"""
+SQUARE_ARRAY_SQL = f"""
+SELECT sample_id, list_transform(integer_arrays, lambda x: {_FLOAT_SQUARE.format(x='x')}) AS squares
+FROM number_samples
+"""
+INT_FUNCTION_ON_FLOATS_SQL = "SELECT sample_id, floats, NULL::INTEGER AS result FROM number_samples"
+SQUARE_REPARTITIONED_SQL = """
+SELECT sample_id,
+       CASE WHEN integers::HUGEINT * integers BETWEEN -2147483648 AND 2147483647
+            THEN (integers::HUGEINT * integers)::INTEGER END AS square
+FROM number_samples
+"""
