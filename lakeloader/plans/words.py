@@ -50,15 +50,17 @@ def running_counts(spark: SparkSession, root: str, out: str | None = None) -> Da
     return read_files(spark, f"{base}/out", "parquet")
 
 
-RANK_ORDER = [F.desc("count"), F.asc("word")]
+def rank_order() -> list:
+    """Count descending, then word ascending in code-point order."""
+    return [F.desc("count"), F.asc("word")]
 
 
 def ranked_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Running counts sorted after aggregation (complete mode), each token
     ranked 1..N by count descending then word."""
     base = out or work_dir(spark, "word_ranks")
-    counts = token_counts(line_stream(spark, root)).orderBy(*RANK_ORDER)
+    counts = token_counts(line_stream(spark, root)).orderBy(*rank_order())
     writer = counts.writeStream.outputMode("complete").foreachBatch(
-        ss.replace_files(f"{base}/out", transform=lambda b: sequence_rank(b, RANK_ORDER)))
+        ss.replace_files(f"{base}/out", transform=lambda b: sequence_rank(b, rank_order())))
     run_available(writer, f"{base}/checkpoint")
     return read_files(spark, f"{base}/out", "parquet").select("word", "count", "rank").orderBy("rank")
