@@ -68,29 +68,35 @@ def hourly_action_counts(spark: SparkSession, root: str, target: jdbc.JdbcTarget
 
 
 def hourly_action_counts_stream(spark: SparkSession, root: str, target: jdbc.JdbcTarget | None = None,
-                                checkpoint: str | None = None) -> DataFrame:
+                                checkpoint: str | None = None, stream: DataFrame | None = None) -> DataFrame:
     """Streaming hourly counts kept current in a SQL table: each micro-batch
     upserts the absolute counts of the windows it changed, so a replayed
     batch or a restart from ``checkpoint`` leaves the table correct."""
     target = target or jdbc.local_target(spark, "hourly_action_counts", HOURLY_TABLE_DDL)
     checkpoint = checkpoint or work_dir(spark, "hourly_stream") + "/checkpoint"
-    counts = hourly_counts(action_stream(spark, root))
+    counts = hourly_counts(stream if stream is not None else action_stream(spark, root))
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(ss.upsert_jdbc(target, ["action", "window_start"])))
     run_available(writer, checkpoint)
     return jdbc.read_table(spark, target)
 
 
+def watermarked_hourly_counts(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Hourly counts for append mode with a watermark of ``delay``: a window
+    is emitted once the watermark passes its end, rows later than that are
+    dropped, and state for closed windows is evicted."""
+    timed = stream.where(F.col("time").isNotNull()).withWatermark("time", delay)
+    counts = timed.groupBy("action", F.window("time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.select("action", F.col("w.start").alias("window_start"),
+                         F.col("w.end").alias("window_end"), "n")
+
+
 def hourly_action_counts_watermarked(spark: SparkSession, root: str, out: str | None = None,
                                      delay: str = "1 hour") -> DataFrame:
-    """Hourly counts in append mode with a watermark of ``delay``: a window
-    is written once the watermark passes its end, and rows arriving later
-    than that are dropped. State for closed windows is evicted."""
+    """The watermarked hourly count over the action stream, appended to
+    Parquet; returns the windows written so far."""
     base = out or work_dir(spark, "hourly_watermarked")
-    stream = action_stream(spark, root).where(F.col("time").isNotNull()).withWatermark("time", delay)
-    counts = stream.groupBy("action", F.window("time", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n")).select(
-        "action", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
+    counts = watermarked_hourly_counts(action_stream(spark, root), delay)
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", f"{base}/out")
     run_available(writer, f"{base}/checkpoint")
     return read_files(spark, f"{base}/out", "parquet")
@@ -98,12 +104,14 @@ def hourly_action_counts_watermarked(spark: SparkSession, root: str, out: str |
 
 # --- streams --------------------------------------------------------------------
 
-def stream_dedup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def stream_dedup(spark: SparkSession, root: str, out: str | None = None,
+                 stream: DataFrame | None = None) -> DataFrame:
     """Drop redelivered events: keep the earliest-received copy of each
     event_id. Each micro-batch keeps its first copy per id and appends only
     ids the output does not hold yet."""
     base = out or work_dir(spark, "action_dedup")
-    writer = action_stream(spark, root).writeStream.foreachBatch(
+    stream = stream if stream is not None else action_stream(spark, root)
+    writer = stream.writeStream.foreachBatch(
         ss.insert_first_files(f"{base}/out", ["event_id"], ["received_at"]))
     run_available(writer, f"{base}/checkpoint")
     return read_files(spark, f"{base}/out", "parquet", schema=ACTION_SCHEMA)
@@ -132,11 +140,12 @@ def stream_total(spark: SparkSession, root: str, out: str | None = None) -> Data
 
 
 def counts_update_mode(spark: SparkSession, root: str, target: jdbc.JdbcTarget | None = None,
-                       checkpoint: str | None = None) -> DataFrame:
+                       checkpoint: str | None = None, stream: DataFrame | None = None) -> DataFrame:
     """Per-action running counts in update mode, upserted by action."""
     target = target or jdbc.local_target(spark, "action_counts", ACTION_COUNT_DDL)
     checkpoint = checkpoint or work_dir(spark, "action_counts") + "/checkpoint"
-    counts = action_stream(spark, root).groupBy("action").agg(F.count(F.lit(1)).alias("n"))
+    stream = stream if stream is not None else action_stream(spark, root)
+    counts = stream.groupBy("action").agg(F.count(F.lit(1)).alias("n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(ss.upsert_jdbc(target, ["action"]))
     run_available(writer, checkpoint)
     return jdbc.read_table(spark, target)

@@ -40,11 +40,13 @@ def line_stream(spark: SparkSession, root: str, max_files_per_trigger: int | Non
     return read_table_stream(spark, table_path(root, TABLE), LINES_SCHEMA, max_files_per_trigger)
 
 
-def running_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def running_counts(spark: SparkSession, root: str, out: str | None = None,
+                   stream: DataFrame | None = None) -> DataFrame:
     """Run the streaming count to the end of the input and return the last
     complete result."""
     base = out or work_dir(spark, "word_counts")
-    writer = token_counts(line_stream(spark, root)).writeStream.outputMode("complete").foreachBatch(
+    stream = stream if stream is not None else line_stream(spark, root)
+    writer = token_counts(stream).writeStream.outputMode("complete").foreachBatch(
         ss.replace_files(f"{base}/out"))
     run_available(writer, f"{base}/checkpoint")
     return read_files(spark, f"{base}/out", "parquet")
