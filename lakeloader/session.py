@@ -100,3 +100,4 @@ def arrow_filesystem(uri: str):
     if "://" in uri:
         return pafs.FileSystem.from_uri(uri)
     return pafs.LocalFileSystem(), uri
+
