@@ -174,6 +174,7 @@ def stream_progress(spark: SparkSession, root: str, checkpoint: str | None = Non
     checkpoint = checkpoint or work_dir(spark, "action_progress") + "/checkpoint"
     stream = action_stream(spark, root, max_files_per_trigger)
     query = run_available(stream.writeStream.format("noop"), checkpoint)
+    query.stop()
     return progress_rows(spark, query)
 
 

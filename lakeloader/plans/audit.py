@@ -177,10 +177,12 @@ def top_users_per_account(spark: SparkSession, root: str, n: int = 3) -> DataFra
     return ranked.select("account_id", "rank", "user_arn", "n")
 
 
-def unparsed_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Delivered files that yield no records, with the reason; the listing
-    is written as Parquet (beside the audit output) for quarantine."""
-    out = out or work_dir(spark, "audit_quarantine")
+def unparsed_files(spark: SparkSession, root: str, audit_out: str | None = None) -> DataFrame:
+    """Delivered files that yield no records, with the reason. The listing is
+    written as Parquet beside the audit output folder ``audit_out``
+    (``<audit_out>_quarantine``) so those files can be set aside."""
+    audit_out = audit_out or work_dir(spark, "audit") + "/events"
+    out = audit_out.rstrip("/") + "_quarantine"
     lines = load_table(spark, root, TABLE)
     listing = (lines.select("line_id", "source_path", au.unparsed_reason(F.col("body")).alias("reason"))
                .where(F.col("reason").isNotNull()))

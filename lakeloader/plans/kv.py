@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeloader.functions.text import format_rows, prefixed
 from lakeloader.operators.relational import sorted_values_per_key
-from lakeloader.session import load_table
+from lakeloader.session import load_table, unique_name, work_dir
 from lakeloader.sinks import catalog
 
 TABLE = "kv_pairs"
@@ -56,7 +56,11 @@ KV_TABLE_COLUMNS = "key INT, value STRING"
 
 def load_file_into_table(spark: SparkSession, table: str, path: str, sep: str = "\x01") -> DataFrame:
     """Create the (key, value) table if absent, append a delimited file to
-    it, and read the table back by name."""
+    it, and read the table back by name. An unqualified name is placed in a
+    new namespace stored under the shared folder."""
+    if "." not in table:
+        ns = catalog.ensure_namespace(spark, unique_name("kv"), work_dir(spark, "kv_tables"))
+        table = f"{ns}.{table}"
     catalog.create_table(spark, table, KV_TABLE_COLUMNS)
     catalog.load_delimited_into(spark, table, path, sep)
     return spark.table(table)

@@ -47,7 +47,8 @@ def refresh_from_lines(spark: SparkSession, lines: DataFrame, target: jdbc.JdbcT
     if sample:
         where = ", ".join(f"{r.source_url}:{r.line_no}" for r in sample)
         raise BadLookupLines(f"lookup lines without exactly two fields, e.g. {where}")
-    return jdbc.full_refresh(spark, rec.valid(parsed).select("name", "gender"), target)
+    rows = rec.valid(parsed).select("name", "gender", "line_id")
+    return jdbc.full_refresh(spark, rows, target, row_key=["line_id"])
 
 
 def refresh_from_urls(spark: SparkSession, urls: DataFrame, target: jdbc.JdbcTarget | None = None,

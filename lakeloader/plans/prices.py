@@ -49,10 +49,10 @@ def loaded(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_lines(spark: SparkSession, lines: DataFrame, target: jdbc.JdbcTarget,
-               quarantine: str | None = None) -> DataFrame:
+               quarantine: str | None = None) -> int:
     """Insert the first valid row of each unseen (feed, date) into the
     target; never update. Invalid lines are written to ``quarantine`` with
-    their reason; they never stop the load. Returns the inserted rows."""
+    their reason; they never stop the load. Returns the number inserted."""
     p = parsed(lines)
     if quarantine:
         write_files(rec.rejected(p).select("feed", "line_no", "line", "reject_reason"),

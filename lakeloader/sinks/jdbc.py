@@ -1,10 +1,18 @@
 """Loading SQL tables: append, atomic full refresh, insert-new and upsert.
 
 Rows move with Spark's parallel JDBC writer (prepared statements with bound
-parameters, batched). Statements that must run as one transaction (swap a
-staged table in, apply an upsert) run on one driver-side connection; that
-connection is made in ``connect`` only, the one place that reaches into the
-JVM gateway.
+parameters, batched) into a staging table. One transaction on one
+driver-side connection then applies them to the target: swap, insert the
+new keys, or upsert. That connection is made in ``connect`` only, the one
+place that reaches into the JVM gateway.
+
+Spark commits each partition of a JDBC write on its own. A task that
+committed and then lost its executor is run again, so the staging table
+may hold some rows twice. The applying statement therefore selects
+DISTINCT rows; a ``row_key`` (for example a source line id) keeps rows
+that repeat on purpose apart. Loads through staging are thus exactly-once
+and all-or-nothing. The plain parallel ``append`` without a row key is
+at-least-once.
 """
 
 from __future__ import annotations
@@ -15,8 +23,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeloader.operators.relational import new_rows
-
 
 @dataclass
 class JdbcTarget:
@@ -28,7 +34,9 @@ class JdbcTarget:
     properties: dict = field(default_factory=dict)
     quote: str = '"'
     batchsize: int = 1000
-    num_partitions: int | None = None
+    # Upper bound on concurrent connections a write opens (Spark coalesces
+    # to it), so a large cluster does not flood the database.
+    num_partitions: int | None = 16
 
     def q(self, name: str) -> str:
         return f"{self.quote}{name}{self.quote}"
@@ -70,31 +78,26 @@ def execute(spark: SparkSession, target: JdbcTarget, statements: Sequence[str])
         conn.close()
 
 
-def table_exists(spark: SparkSession, target: JdbcTarget) -> bool:
-    conn = connect(spark, target)
-    try:
-        rs = conn.getMetaData().getTables(None, None, target.table, None)
-        return bool(rs.next())
-    finally:
-        conn.close()
-
-
-def column_types(spark: SparkSession, target: JdbcTarget) -> dict[str, str]:
-    """Declared types of the target's text columns, e.g. ``VARCHAR(64)``,
-    used to convert staged text to the target's own types."""
+def table_columns(spark: SparkSession, target: JdbcTarget) -> dict[str, str]:
+    """The target's columns in order, each with its declared type, e.g.
+    ``VARCHAR(64)`` for text and the bare type name otherwise."""
     conn = connect(spark, target)
     try:
         rs = conn.getMetaData().getColumns(None, None, target.table, None)
-        types = {}
+        cols = {}
         while rs.next():
             name, tname, size = rs.getString("COLUMN_NAME"), rs.getString("TYPE_NAME"), rs.getInt("COLUMN_SIZE")
-            if tname.upper() in ("VARCHAR", "CHAR", "NVARCHAR", "CHARACTER VARYING"):
-                types[name] = f"{tname}({size})"
-        return types
+            text = tname.upper() in ("VARCHAR", "CHAR", "NVARCHAR", "CHARACTER VARYING")
+            cols[name] = f"{tname}({size})" if text else tname
+        return cols
     finally:
         conn.close()
 
 
+def _text_types(columns: dict[str, str]) -> dict[str, str]:
+    return {c: t for c, t in columns.items() if "(" in t}
+
+
 def _writer(df: DataFrame, target: JdbcTarget, mode: str):
     opts = {"url": target.url, "dbtable": target.qualified, "batchsize": str(target.batchsize)}
     if target.num_partitions:
@@ -108,86 +111,110 @@ def read_table(spark: SparkSession, target: JdbcTarget) -> DataFrame:
             .options(**target.properties).load())
 
 
-def append(df: DataFrame, target: JdbcTarget) -> None:
-    """Append every row, without deduplication (the table must exist)."""
-    _writer(df, target, "append").save()
-
-
-def _stage(spark: SparkSession, df: DataFrame, target: JdbcTarget) -> JdbcTarget:
-    staging = target.staging()
-    _writer(df, staging, "overwrite").save()
-    return staging
-
-
-def _source_columns(target: JdbcTarget, cols: Sequence[str], text_types: dict[str, str],
-                    alias: str | None = None) -> list[str]:
-    """Staged columns converted to the target's declared text types (the
-    staging table holds Spark's default large-text type)."""
-    out = []
-    for c in cols:
-        ref = f"{alias}.{target.q(c)}" if alias else target.q(c)
-        out.append(f"CAST({ref} AS {text_types[c]})" if c in text_types else ref)
-    return out
-
-
-def _insert_from(target: JdbcTarget, staging: JdbcTarget, cols: Sequence[str],
-                 text_types: dict[str, str]) -> str:
-    names = ", ".join(target.q(c) for c in cols)
-    values = ", ".join(_source_columns(target, cols, text_types))
-    return f"INSERT INTO {target.qualified} ({names}) SELECT {values} FROM {staging.qualified}"
+class _Staged:
+    """Rows of ``df`` written to a fresh staging table, and the pieces of SQL
+    that move them into the target."""
+
+    def __init__(self, spark: SparkSession, df: DataFrame, target: JdbcTarget,
+                 row_key: Sequence[str] = ()):
+        self.target = target
+        target_cols = table_columns(spark, target)
+        self.text_types = _text_types(target_cols)
+        self.columns = [c for c in df.columns if c in target_cols]
+        self.row_key = [c for c in row_key if c not in self.columns]
+        self.table = target.staging()
+        _writer(df.select(*self.columns, *self.row_key), self.table, "overwrite").save()
+
+    def value(self, c: str, alias: str = "s") -> str:
+        """A staged column converted to the target's declared text type (the
+        staging table holds Spark's default large-text type)."""
+        ref = f"{alias}.{self.target.q(c)}"
+        return f"CAST({ref} AS {self.text_types[c]})" if c in self.text_types else ref
+
+    def distinct_rows(self) -> str:
+        """Staged rows once each (a retried write may have staged some twice)."""
+        q = self.target.q
+        cols = [f"{self.value(c)} AS {q(c)}" for c in self.columns] + [f"s.{q(c)}" for c in self.row_key]
+        return f"(SELECT DISTINCT {', '.join(cols)} FROM {self.table.qualified} s)"
+
+    def insert(self, where: str = "") -> str:
+        q = self.target.q
+        names = ", ".join(q(c) for c in self.columns)
+        values = ", ".join(f"d.{q(c)}" for c in self.columns)
+        return (f"INSERT INTO {self.target.qualified} ({names}) SELECT {values} "
+                f"FROM {self.distinct_rows()} d {where}")
+
+    def key_match(self, keys: Sequence[str], t: str, d: str) -> str:
+        q = self.target.q
+        return " AND ".join(
+            f"({t}.{q(k)} = {d}.{q(k)} OR ({t}.{q(k)} IS NULL AND {d}.{q(k)} IS NULL))" for k in keys)
+
+    def drop(self, spark: SparkSession) -> None:
+        execute(spark, self.target, [f"DROP TABLE {self.table.qualified}"])
+
+
+def append(spark: SparkSession, df: DataFrame, target: JdbcTarget,
+           row_key: Sequence[str] | None = None) -> int | None:
+    """Append every row, without deduplication (the table must exist).
+
+    With ``row_key`` (numeric columns that tell rows apart, kept out of the
+    target) the rows go through staging and one transaction: exactly-once
+    and all-or-nothing; returns the number inserted. Without it, partitions
+    write straight to the target in parallel (at-least-once).
+    """
+    if not row_key:
+        _writer(df, target, "append").save()
+        return None
+    staged = _Staged(spark, df, target, row_key)
+    try:
+        return execute(spark, target, [staged.insert()])[0]
+    finally:
+        staged.drop(spark)
 
 
-def full_refresh(spark: SparkSession, df: DataFrame, target: JdbcTarget) -> int:
+def full_refresh(spark: SparkSession, df: DataFrame, target: JdbcTarget,
+                 row_key: Sequence[str] | None = None) -> int:
     """Replace all rows of the target atomically, keeping its definition.
 
     Rows are staged in parallel into a new table; then one transaction
     deletes the old rows and inserts the staged ones. If anything fails the
     target keeps its old rows. An empty ``df`` empties the target.
     """
-    text_types = column_types(spark, target)
-    staging = _stage(spark, df, target)
+    staged = _Staged(spark, df, target, row_key or ())
     try:
-        counts = execute(spark, target, [f"DELETE FROM {target.qualified}",
-                                         _insert_from(target, staging, df.columns, text_types)])
-        return counts[1]
+        return execute(spark, target, [f"DELETE FROM {target.qualified}", staged.insert()])[1]
     finally:
-        execute(spark, target, [f"DROP TABLE {staging.qualified}"])
-
-
-def _key_match(target: JdbcTarget, keys: Sequence[str], t: str, s: str,
-               text_types: dict[str, str]) -> str:
-    conds = []
-    for k, src in zip(keys, _source_columns(target, keys, text_types, s)):
-        tk = f"{t}.{target.q(k)}"
-        conds.append(f"({tk} = {src} OR ({tk} IS NULL AND {src} IS NULL))")
-    return " AND ".join(conds)
+        staged.drop(spark)
 
 
 def upsert(spark: SparkSession, df: DataFrame, target: JdbcTarget, keys: Sequence[str]) -> int:
     """Insert or replace rows by key in one transaction (null keys match
     null keys). Rows carry absolute values, so applying the same rows twice
     leaves the table unchanged."""
-    text_types = column_types(spark, target)
-    staging = _stage(spark, df, target)
+    staged = _Staged(spark, df, target)
     try:
-        delete = (f"DELETE FROM {target.qualified} WHERE EXISTS (SELECT 1 FROM {staging.qualified} s "
-                  f"WHERE {_key_match(target, keys, target.qualified, 's', text_types)})")
-        counts = execute(spark, target, [delete, _insert_from(target, staging, df.columns, text_types)])
-        return counts[1]
+        delete = (f"DELETE FROM {target.qualified} WHERE EXISTS (SELECT 1 FROM {staged.distinct_rows()} d "
+                  f"WHERE {staged.key_match(keys, target.qualified, 'd')})")
+        return execute(spark, target, [delete, staged.insert()])[1]
     finally:
-        execute(spark, target, [f"DROP TABLE {staging.qualified}"])
+        staged.drop(spark)
 
 
-def insert_new(spark: SparkSession, df: DataFrame, target: JdbcTarget, keys: Sequence[str]) -> DataFrame:
-    """Append only rows whose key is not in the target yet; never update.
+def insert_new(spark: SparkSession, df: DataFrame, target: JdbcTarget, keys: Sequence[str]) -> int:
+    """Insert rows whose key the target does not hold yet; never update.
 
-    ``df`` must hold one row per key. Returns the rows that were inserted.
-    Assumes a single writer to the target.
+    ``df`` must hold one row per key. The database checks the keys against
+    the target (using its key index), inside the same transaction as the
+    insert, so the load is atomic and a rerun inserts nothing. Returns the
+    number of rows inserted.
     """
-    fresh = new_rows(df, read_table(spark, target), keys)
-    fresh = fresh.checkpoint(eager=True)
-    append(fresh, target)
-    return fresh
+    staged = _Staged(spark, df, target)
+    try:
+        absent = (f"WHERE NOT EXISTS (SELECT 1 FROM {target.qualified} t "
+                  f"WHERE {staged.key_match(keys, 't', 'd')})")
+        return execute(spark, target, [staged.insert(absent)])[0]
+    finally:
+        staged.drop(spark)
 
 
 def embedded_database(name: str) -> str:

@@ -27,6 +27,16 @@ def replace_files(path: str, fmt: str = "parquet",
     return write
 
 
+def _read_if_present(spark, path: str, fmt: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def upsert_jdbc(target: jdbc.JdbcTarget, keys: Sequence[str]) -> Callable:
     """Update-mode sink: apply each batch's changed rows as upserts by key."""
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -41,12 +51,11 @@ def insert_first_files(path: str, keys: Sequence[str], order: Sequence[str],
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         firsts = first_per_key(batch, keys, order)
-        try:
-            existing = spark.read.format(fmt).load(path).select(*keys)
-            firsts = new_rows(firsts, existing, keys).checkpoint(eager=True)
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e).lower():
-                raise
+        existing = _read_if_present(spark, path, fmt)
+        if existing is not None:
+            # Freeze the new rows before appending, so a retried task cannot
+            # see its own output as "already present".
+            firsts = new_rows(firsts, existing.select(*keys), keys).checkpoint(eager=True)
         firsts.write.mode("append").format(fmt).save(path)
     return write
 

@@ -46,8 +46,8 @@ def test_price_lines_first_valid_row_and_reasons(spark):
 def test_price_insert_new_is_idempotent(spark):
     target = jdbc.local_target(spark, "prices", prices.PRICE_TABLE_DDL)
     lines = price_frame(spark, PRICE_LINES)
-    first = prices.load_lines(spark, lines, target).count()
-    second = prices.load_lines(spark, lines, target).count()
+    first = prices.load_lines(spark, lines, target)
+    second = prices.load_lines(spark, lines, target)
     assert (first, second) == (6, 0)
     assert jdbc.read_table(spark, target).count() == 6
 
@@ -89,8 +89,8 @@ def test_lookup_refresh_fetches_urls(spark, scratch):
 def zip_frame(spark, files):
     rows = []
     for name, lines in files.items():
-        rows += [(name, i + 1, line) for i, line in enumerate(lines)]
-    return spark.createDataFrame(rows, "source_file string, line_no int, line string")
+        rows += [(len(rows) + i, name, i + 1, line) for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "line_id long, source_file string, line_no int, line string")
 
 
 def test_zip_append_refuses_whole_files(spark):
@@ -111,3 +111,15 @@ def test_csv_fields_quotes_and_spaces(spark):
     df = spark.createDataFrame([('a, "b,c" ,"d""e",,f ',)], "line string")
     got = df.select(rec.csv_fields(F.col("line")).alias("f")).first().f
     assert got == ["a", "b,c", 'd"e', "", "f"]
+
+
+def test_staged_append_lands_each_row_once(spark):
+    target = jdbc.local_target(spark, "zips", zips.ZIP_TABLE_DDL)
+    # line 2 repeats line 1's text on purpose; line 1 appears twice as a
+    # retried write would stage it.
+    rows = [(1, 5, "OR", "bend"), (2, 5, "OR", "bend"), (1, 5, "OR", "bend"), (3, 6, None, None)]
+    df = spark.createDataFrame(rows, "line_id long, id int, state string, city string")
+    inserted = jdbc.append(spark, df, target, row_key=["line_id"])
+    assert inserted == 3
+    got = sorted(map(tuple, jdbc.read_table(spark, target).collect()), key=str)
+    assert got == sorted([(5, "OR", "bend"), (5, "OR", "bend"), (6, None, None)], key=str)
