@@ -75,20 +75,48 @@ RECORD_FIELDS = [f.name for f in RECORD_SCHEMA.fields]
 OUTPUT_COLUMNS = ["timestamp", *RECORD_FIELDS, "date"]
 
 
-def envelope_records(body: Column) -> Column:
+def _prune(struct: T.StructType, paths: list[list[str]]) -> T.StructType:
+    kept = []
+    for f in struct.fields:
+        subs = [p[1:] for p in paths if p[0] == f.name]
+        if not subs:
+            continue
+        if any(not s for s in subs) or not isinstance(f.dataType, T.StructType):
+            kept.append(f)
+        else:
+            kept.append(T.StructField(f.name, _prune(f.dataType, subs), f.nullable))
+    return T.StructType(kept)
+
+
+def record_schema(fields: list[str] | None = None) -> T.StructType:
+    """The record schema, or only the given dotted paths of it (plus
+    ``eventTime``, which every output row needs), in declared order.
+
+    Parsing only what a query reads roughly halves the cost of the JSON
+    reader; the values of the kept fields are the same either way.
+    """
+    if fields is None:
+        return RECORD_SCHEMA
+    return _prune(RECORD_SCHEMA, [p.split(".") for p in {*fields, "eventTime"}])
+
+
+def envelope_records(body: Column, fields: list[str] | None = None) -> Column:
     """The ``Records`` array of an envelope held as JSON text.
 
     Invalid JSON, or a missing, null or non-array ``Records``, gives null;
     unknown fields are ignored; a field of the wrong type becomes null
     without losing the rest of its record.
     """
-    return F.from_json(body, ENVELOPE_SCHEMA)["Records"]
+    schema = T.StructType().add("Records", T.ArrayType(record_schema(fields)))
+    return F.from_json(body, schema)["Records"]
 
 
 def flatten_records(df: DataFrame, records: str | Column = "Records",
-                    keep: list[str] | None = None, position: str | None = None) -> DataFrame:
+                    keep: list[str] | None = None, position: str | None = None,
+                    fields: list[str] | None = None) -> DataFrame:
     """One row per element of the records array: ``timestamp``, the 23
-    record fields and ``date`` (after any ``keep`` columns).
+    record fields (or those named in ``fields``) and ``date``, after any
+    ``keep`` columns.
 
     ``position`` names an optional 0-based index of the record in its file,
     for callers that need a deterministic order of copies.
@@ -104,16 +132,17 @@ def flatten_records(df: DataFrame, records: str | Column = "Records",
     return exploded.select(
         *keep,
         ts.alias("timestamp"),
-        *[F.col("_record")[name].alias(name) for name in RECORD_FIELDS],
+        *[F.col("_record")[f.name].alias(f.name) for f in record_schema(fields).fields],
     ).withColumn("date", utc_date(F.col("timestamp")))
 
 
 def flatten_bodies(lines: DataFrame, body: str = "body", keep: list[str] | None = None,
-                   position: str | None = None) -> DataFrame:
-    """Flatten envelopes held as text in column ``body`` (each parsed once)."""
+                   position: str | None = None, fields: list[str] | None = None) -> DataFrame:
+    """Flatten envelopes held as text in column ``body`` (each parsed once),
+    reading only ``fields`` (dotted record paths) when given."""
     keep = keep or []
-    parsed = lines.select(*keep, envelope_records(F.col(body)).alias("_records"))
-    return flatten_records(parsed, "_records", keep=keep, position=position)
+    parsed = lines.select(*keep, envelope_records(F.col(body), fields).alias("_records"))
+    return flatten_records(parsed, "_records", keep=keep, position=position, fields=fields)
 
 
 def unparsed_reason(body: Column) -> Column:

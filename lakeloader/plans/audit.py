@@ -32,9 +32,10 @@ CHECKED_COLUMNS = ["timestamp", "eventID", "eventName", "eventSource", "eventTim
 
 
 def audit_records(spark: SparkSession, root: str, keep: list[str] | None = None,
-                  position: str | None = None) -> DataFrame:
-    """All records of all delivered files, redeliveries included."""
-    return au.flatten_bodies(load_table(spark, root, TABLE), keep=keep, position=position)
+                  position: str | None = None, fields: list[str] | None = None) -> DataFrame:
+    """All records of all delivered files, redeliveries included; only the
+    record paths in ``fields`` are parsed when given."""
+    return au.flatten_bodies(load_table(spark, root, TABLE), keep=keep, position=position, fields=fields)
 
 
 def write_audit_parquet(records: DataFrame, out: str) -> str:
@@ -98,7 +99,9 @@ def events_unique(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct eventID: the copy from the earliest-delivered
     file (then smaller line_id, then earlier position), with the count of
     all copies."""
-    recs = audit_records(spark, root, keep=["line_id", "delivered_at"], position="pos")
+    recs = audit_records(spark, root, keep=["line_id", "delivered_at"], position="pos",
+                         fields=["eventID", "eventName", "eventSource", "recipientAccountId",
+                                 "userIdentity.arn"])
     recs = recs.where(F.col("eventID").isNotNull()).select(
         F.col("eventID").alias("event_id"), "timestamp", F.col("eventName").alias("event_name"),
         F.col("eventSource").alias("event_source"), F.col("recipientAccountId").alias("account_id"),
@@ -110,7 +113,8 @@ def events_unique(spark: SparkSession, root: str) -> DataFrame:
 
 def error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Failed calls per UTC day, service and error code."""
-    recs = audit_records(spark, root).where(F.col("errorCode").isNotNull())
+    recs = audit_records(spark, root, fields=["errorCode", "eventSource"]).where(
+        F.col("errorCode").isNotNull())
     return group_count(recs.select("date", F.col("eventSource").alias("event_source"),
                                    F.col("errorCode").alias("error_code")),
                        ["date", "event_source", "error_code"])
@@ -118,20 +122,21 @@ def error_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
     """Records per event name and one-hour UTC window."""
-    recs = audit_records(spark, root).select(F.col("eventName").alias("event_name"), "timestamp")
+    recs = audit_records(spark, root, fields=["eventName"]).select(
+        F.col("eventName").alias("event_name"), "timestamp")
     return windowed_count(recs, ["event_name"], "timestamp", "1 hour")
 
 
 def request_params(spark: SparkSession, root: str) -> DataFrame:
     """One row per request-parameter entry of each record."""
-    recs = audit_records(spark, root)
+    recs = audit_records(spark, root, fields=["eventID", "requestParameters"])
     return recs.select(F.col("eventID").alias("event_id"),
                        F.explode("requestParameters").alias("param_key", "param_value"))
 
 
 def resource_fields(spark: SparkSession, root: str) -> DataFrame:
     """Resource ARNs in order, the first ARN, and the bucket name parameter."""
-    recs = audit_records(spark, root)
+    recs = audit_records(spark, root, fields=["eventID", "resources", "requestParameters"])
     return recs.select(
         F.col("eventID").alias("event_id"),
         pluck(F.col("resources"), "ARN").alias("arns"),
@@ -141,7 +146,7 @@ def resource_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def identity_fields(spark: SparkSession, root: str) -> DataFrame:
     """Caller identity fields pulled from nested paths into flat columns."""
-    recs = audit_records(spark, root)
+    recs = audit_records(spark, root, fields=["eventID", "userIdentity"])
     ui = "userIdentity"
     return recs.select(
         F.col("eventID").alias("event_id"),
@@ -162,14 +167,14 @@ def path_fields(spark: SparkSession, root: str) -> DataFrame:
 def distinct_ips_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct source IPs per account and UTC day (HyperLogLog++,
     relative standard deviation ``rsd``)."""
-    recs = audit_records(spark, root)
+    recs = audit_records(spark, root, fields=["recipientAccountId", "sourceIPAddress"])
     return recs.groupBy(F.col("recipientAccountId").alias("account_id"), "date").agg(
         F.approx_count_distinct("sourceIPAddress", rsd).alias("distinct_ips"))
 
 
 def top_users_per_account(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """The ``n`` caller identities with most records per account."""
-    recs = audit_records(spark, root).select(
+    recs = audit_records(spark, root, fields=["recipientAccountId", "userIdentity.arn"]).select(
         F.col("recipientAccountId").alias("account_id"), F.col("userIdentity.arn").alias("user_arn"))
     counts = group_count(recs.where(F.col("account_id").isNotNull() & F.col("user_arn").isNotNull()),
                          ["account_id", "user_arn"])
@@ -199,7 +204,7 @@ def account_day_grid(spark: SparkSession, root: str) -> DataFrame:
     are generated with ``sequence`` and matched to the counts by an
     equi-join, so no pair set is ever formed by a cross join.
     """
-    recs = audit_records(spark, root).where(
+    recs = audit_records(spark, root, fields=["recipientAccountId"]).where(
         F.col("recipientAccountId").isNotNull() & F.col("timestamp").isNotNull())
     counts = group_count(recs.select(F.col("recipientAccountId").alias("account_id"), "date"),
                          ["account_id", "date"]).checkpoint(eager=True)
