@@ -24,6 +24,7 @@ from lakeloader.sources.messages import decode_json_messages
 from lakeloader.streaming import sinks as ss
 from lakeloader.streaming.runner import progress_rows, run_available
 from lakeloader.streaming.sources import read_table_stream
+from lakeloader.streaming.transforms import first_copies
 
 TABLE = "action_log"
 
@@ -107,14 +108,14 @@ def hourly_action_counts_watermarked(spark: SparkSession, root: str, out: str |
 def stream_dedup(spark: SparkSession, root: str, out: str | None = None,
                  stream: DataFrame | None = None) -> DataFrame:
     """Drop redelivered events: keep the earliest-received copy of each
-    event_id. Each micro-batch keeps its first copy per id and appends only
-    ids the output does not hold yet."""
+    event_id. The state store remembers every id seen; each micro-batch
+    emits the first copy of the ids new in it, into its own output folder."""
     base = out or work_dir(spark, "action_dedup")
     stream = stream if stream is not None else action_stream(spark, root)
-    writer = stream.writeStream.foreachBatch(
-        ss.insert_first_files(f"{base}/out", ["event_id"], ["received_at"]))
+    firsts = first_copies(stream, ["event_id"], "received_at")
+    writer = firsts.writeStream.outputMode("update").foreachBatch(ss.batch_folders(f"{base}/out"))
     run_available(writer, f"{base}/checkpoint")
-    return read_files(spark, f"{base}/out", "parquet", schema=ACTION_SCHEMA)
+    return read_files(spark, f"{base}/out", "parquet").select(*COLUMNS)
 
 
 def stream_enrich(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

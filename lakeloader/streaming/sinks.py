@@ -1,9 +1,9 @@
 """foreachBatch sinks that make micro-batch output safe to replay.
 
 A micro-batch may be delivered again after a failure. Each sink here either
-writes absolute values by key (upserts), skips keys it already holds
-(insert-new), or rewrites the whole result (complete mode), so a replay
-leaves the target as it was.
+writes absolute values by key (upserts), rewrites one folder per batch, or
+rewrites the whole result (complete mode), so a replay leaves the target as
+it was.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloader.operators.relational import first_per_key, new_rows
 from lakeloader.sinks import jdbc
 
 
@@ -27,16 +26,6 @@ def replace_files(path: str, fmt: str = "parquet",
     return write
 
 
-def _read_if_present(spark, path: str, fmt: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.format(fmt).load(path)
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 def upsert_jdbc(target: jdbc.JdbcTarget, keys: Sequence[str]) -> Callable:
     """Update-mode sink: apply each batch's changed rows as upserts by key."""
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -44,19 +33,13 @@ def upsert_jdbc(target: jdbc.JdbcTarget, keys: Sequence[str]) -> Callable:
     return write
 
 
-def insert_first_files(path: str, keys: Sequence[str], order: Sequence[str],
-                       fmt: str = "parquet") -> Callable:
-    """Append-mode sink for deduplication: within a batch keep the first row
-    of each key by ``order``, then append only keys the output lacks."""
+def batch_folders(path: str, fmt: str = "parquet") -> Callable:
+    """Append-style sink: each micro-batch overwrites its own folder
+    ``<path>/batch=<id>``, so a replayed batch replaces its earlier output
+    instead of adding to it. Reading ``path`` gives every batch's rows (and
+    a ``batch`` column)."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = first_per_key(batch, keys, order)
-        existing = _read_if_present(spark, path, fmt)
-        if existing is not None:
-            # Freeze the new rows before appending, so a retried task cannot
-            # see its own output as "already present".
-            firsts = new_rows(firsts, existing.select(*keys), keys).checkpoint(eager=True)
-        firsts.write.mode("append").format(fmt).save(path)
+        batch.write.mode("overwrite").format(fmt).save(f"{path}/batch={epoch_id}")
     return write
 
 
