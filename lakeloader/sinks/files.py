@@ -10,12 +10,15 @@ from pyspark.sql import types as T
 
 # Timestamps written as text keep microseconds and an explicit offset, so a
 # text copy reads back to the same instant. CSV keeps surrounding spaces
-# (its writer trims them by default).
+# (its writer trims them by default) and writes null as \N, so that null and
+# the empty string (written as "") stay apart; a text value that is exactly
+# \N reads back as null.
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _TEXT_OPTIONS = {
     "csv": {"header": "true", "quote": '"', "escape": '"', "timestampFormat": TIMESTAMP_TEXT,
-            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+            "nullValue": "\\N"},
     "json": {"timestampFormat": TIMESTAMP_TEXT},
 }
 
