@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -65,3 +66,28 @@ def test_path_fields(spark):
     assert got == [("123456789012", "nx-east-1", dt.date(2024, 3, 16), "f.json.gz"),
                    ("123456789012", "nx-east-1", None, "f.json.gz"),
                    ("", "", None, ""), ("", "", None, "")]
+
+
+def test_stream_of_files_restarts_without_reloading(spark, scratch):
+    from lakeloader.plans import audit as plans
+
+    src, out, ck = f"{scratch}/logs", f"{scratch}/out", f"{scratch}/ck"
+    os.makedirs(src)
+    _write(f"{src}/a.json", [_record(1, "2024-03-05T00:30:00Z"), _record(2, "2024-03-06T10:00:00Z")])
+    _write(f"{src}/b.json", [])
+    q = plans.stream_json_files_to_parquet(spark, src, out, ck)
+    q.awaitTermination(120)
+    assert q.exception() is None
+    assert spark.read.parquet(out).count() == 2
+    _write(f"{src}/c.json", [_record(3, "junk")])
+    q = plans.stream_json_files_to_parquet(spark, src, out, ck)
+    q.awaitTermination(120)
+    back = spark.read.parquet(out)
+    assert sorted(r.eventID for r in back.collect()) == ["e1", "e2", "e3"]
+    assert back.where(F.col("date").isNull()).count() == 1
+    assert len(back.columns) == 25
+
+
+def _write(path, records):
+    with open(path, "w") as f:
+        f.write(json.dumps({"Records": records}) + "\n")
