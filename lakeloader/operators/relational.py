@@ -85,6 +85,18 @@ def sorted_values_per_key(df: DataFrame, key: str, value: str,
     return per_key.select(key, values.alias(values_name), F.col(count_name).cast("long").alias(count_name))
 
 
+def sort_spread(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Global sort by ``order`` where the order among equal keys is free.
+
+    A range-partitioned sort sends all rows of one key value to one task;
+    a hot key would then be sorted by a single task. A deterministic
+    tiebreaker (the row's position in its input partition) lets the range
+    boundaries fall inside a hot key, so its rows spread over many tasks.
+    """
+    return (df.withColumn("_tiebreak", F.monotonically_increasing_id())
+            .orderBy(*_cols(order), F.col("_tiebreak")).drop("_tiebreak"))
+
+
 def preview(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
     """The first ``n`` rows by a unique order: a per-partition top-n then a
     merge, never a full sort."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloader.functions.text import format_rows, prefixed
-from lakeloader.operators.relational import sorted_values_per_key
+from lakeloader.operators.relational import sort_spread, sorted_values_per_key
 from lakeloader.session import load_table, unique_name, work_dir
 from lakeloader.sinks import catalog
 
@@ -22,8 +22,9 @@ def pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def small_keys_sorted(spark: SparkSession, root: str, below: int = 10) -> DataFrame:
-    """Rows with key below ``below``, ascending by key."""
-    return pairs(spark, root).where(F.col("key") < below).orderBy("key")
+    """Rows with key below ``below``, ascending by key (rows of one key in
+    no particular order, which lets a hot key spread over many tasks)."""
+    return sort_spread(pairs(spark, root).where(F.col("key") < below), ["key"])
 
 
 def formatted_rows(spark: SparkSession, root: str, below: int = 10) -> DataFrame:

@@ -53,3 +53,21 @@ def test_repartitioned_squares_use_100_partitions(spark, root):
     assert df.rdd.getNumPartitions() == 100
     same = samples.square_int(spark, root).select("sample_id", "square")
     assert sorted(df.collect()) == sorted(same.collect())
+
+
+def test_hot_key_sort_spreads_over_tasks(spark, scratch):
+    from lakeloader.operators.relational import sort_spread
+
+    # Four fifths of the rows share key 0. Small shuffle partitions would be
+    # merged back into one by adaptive execution, so that is off here.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        hot = spark.range(0, 40000).select(
+            F.when(F.col("id") % 10 < 8, 0).otherwise(F.col("id")).alias("key"))
+        sorted_df = sort_spread(hot.repartition(8), ["key"])
+        counts = [r["count"] for r in sorted_df.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(counts) < 0.5 * 40000, counts
+        keys = [r.key for r in sorted_df.collect()]
+        assert keys == sorted(keys)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
