@@ -18,7 +18,8 @@ from lakeloader.functions.nested import json_fields, pack, parse_json, to_json_t
 from lakeloader.operators.relational import group_count, windowed_count
 from lakeloader.session import load_table, table_path, unique_name, work_dir
 from lakeloader.sinks import catalog, jdbc
-from lakeloader.sinks.files import TIMESTAMP_TEXT, convert_format, read_files, write_files
+from lakeloader.sinks.files import (TIMESTAMP_TEXT, content_digest, convert_format, read_files,
+                                    read_written, write_files)
 from lakeloader.sources.files import read_json
 from lakeloader.sources.messages import decode_json_messages
 from lakeloader.streaming import sinks as ss
@@ -115,7 +116,7 @@ def stream_dedup(spark: SparkSession, root: str, out: str | None = None,
     firsts = first_copies(stream, ["event_id"], "received_at")
     writer = firsts.writeStream.outputMode("update").foreachBatch(ss.batch_folders(f"{base}/out"))
     run_available(writer, f"{base}/checkpoint")
-    return read_files(spark, f"{base}/out", "parquet").select(*COLUMNS)
+    return read_written(spark, f"{base}/out", ACTION_SCHEMA)
 
 
 def stream_enrich(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -196,7 +197,9 @@ def format_convert(spark: SparkSession, root: str, out: str | None = None) -> Da
     back equal to the source; returns the CSV copy read back."""
     out = out or work_dir(spark, "action_formats")
     src = actions(spark, root)
-    copies = {fmt: convert_format(spark, src, f"{out}/{fmt}", fmt) for fmt in ("orc", "json", "csv")}
+    digest = content_digest(src).first()
+    copies = {fmt: convert_format(spark, src, f"{out}/{fmt}", fmt, source_digest=digest)
+              for fmt in ("orc", "json", "csv")}
     return copies["csv"]
 
 

@@ -59,15 +59,30 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     return content_digest(a).first() == content_digest(b.select(*a.columns)).first()
 
 
+def read_written(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Rows written under ``path``, or no rows (with ``schema``) when nothing
+    was ever written there, e.g. a stream that saw no input."""
+    from pyspark.errors import AnalysisException
+    try:
+        return read_files(spark, path, fmt).select(*schema.fieldNames())
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def convert_format(spark: SparkSession, df: DataFrame, path: str, fmt: str,
-                   verify: bool = True, mode: str = "errorifexists") -> DataFrame:
+                   verify: bool = True, mode: str = "errorifexists", source_digest=None) -> DataFrame:
     """Write a copy of ``df`` in ``fmt`` and read it back with ``df``'s schema.
 
     With ``verify`` the copy must hold the same rows as the source, or the
-    call raises.
+    call raises. ``source_digest`` (from ``content_digest(df).first()``)
+    saves re-reading the source when several copies are made.
     """
     write_files(df, path, fmt, mode=mode)
     copy = read_files(spark, path, fmt, schema=df.schema)
-    if verify and not same_rows(df, copy):
-        raise ValueError(f"{fmt} copy at {path} does not read back equal to its source")
+    if verify:
+        want = source_digest if source_digest is not None else content_digest(df).first()
+        if content_digest(copy).first() != want:
+            raise ValueError(f"{fmt} copy at {path} does not read back equal to its source")
     return copy

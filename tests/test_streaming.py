@@ -82,3 +82,12 @@ def test_dedup_keeps_first_received_copy_across_batches(spark, scratch):
     got = actions.stream_dedup(spark, "", out=out, stream=_stream(spark, src, actions.ACTION_SCHEMA))
     rows = {r.event_id: r.props for r in got.collect()}
     assert rows == {1: "first", 2: "x", 3: None}
+
+
+def test_dedup_of_an_empty_stream_is_empty(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/in")
+    got = actions.stream_dedup(spark, "", out=f"{scratch}/dd",
+                               stream=_stream(spark, f"{scratch}/in", actions.ACTION_SCHEMA))
+    assert got.count() == 0 and got.columns == actions.COLUMNS
