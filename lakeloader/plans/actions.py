@@ -119,23 +119,27 @@ def stream_dedup(spark: SparkSession, root: str, out: str | None = None,
     return read_written(spark, f"{base}/out", ACTION_SCHEMA)
 
 
-def stream_enrich(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def stream_enrich(spark: SparkSession, root: str, out: str | None = None,
+                  stream: DataFrame | None = None) -> DataFrame:
     """Each streamed action with the acting person's name and age from the
     static people table (null when unknown). The planner broadcasts the
     people side only while its size is under the broadcast threshold."""
     base = out or work_dir(spark, "action_enrich")
     people = load_table(spark, root, "people").select("person_id", "name", "age")
-    enriched = action_stream(spark, root).join(people, "person_id", "left").select(
+    stream = stream if stream is not None else action_stream(spark, root)
+    enriched = stream.join(people, "person_id", "left").select(
         "event_id", "person_id", "action", "time", "name", "age")
     writer = enriched.writeStream.outputMode("append").format("parquet").option("path", f"{base}/out")
     run_available(writer, f"{base}/checkpoint")
     return read_files(spark, f"{base}/out", "parquet")
 
 
-def stream_total(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def stream_total(spark: SparkSession, root: str, out: str | None = None,
+                 stream: DataFrame | None = None) -> DataFrame:
     """Running count of all rows received, rewritten whole each trigger."""
     base = out or work_dir(spark, "action_total")
-    total = action_stream(spark, root).groupBy().agg(F.count(F.lit(1)).alias("n"))
+    stream = stream if stream is not None else action_stream(spark, root)
+    total = stream.groupBy().agg(F.count(F.lit(1)).alias("n"))
     writer = total.writeStream.outputMode("complete").foreachBatch(ss.replace_files(f"{base}/out"))
     run_available(writer, f"{base}/checkpoint")
     return read_files(spark, f"{base}/out", "parquet")

@@ -91,3 +91,34 @@ def test_dedup_of_an_empty_stream_is_empty(spark, scratch):
     got = actions.stream_dedup(spark, "", out=f"{scratch}/dd",
                                stream=_stream(spark, f"{scratch}/in", actions.ACTION_SCHEMA))
     assert got.count() == 0 and got.columns == actions.COLUMNS
+
+
+def test_totals_and_update_counts_over_batches(spark, scratch, data_dir):
+    src = f"{scratch}/in"
+    table = spark.read.parquet(f"{data_dir}/sf0.001/action_log.parquet")
+    halves = table.withColumn("half", F.col("event_id") % 2)
+    for i in range(2):
+        halves.where(F.col("half") == i).drop("half").coalesce(1).write.parquet(f"{src}/b{i}")
+    total = actions.stream_total(spark, "", out=f"{scratch}/t", stream=_stream(spark, src, actions.ACTION_SCHEMA))
+    assert total.first().n == table.count()
+    counts = actions.counts_update_mode(spark, "", checkpoint=f"{scratch}/ck",
+                                        stream=_stream(spark, src, actions.ACTION_SCHEMA))
+    want = {r.action: r["count"] for r in table.groupBy("action").count().collect()}
+    assert {r.action: r.n for r in counts.collect()} == want
+
+
+def test_periodic_trigger_processes_new_files(spark, scratch):
+    from lakeloader.streaming.runner import start_periodic
+
+    src, out = f"{scratch}/in", f"{scratch}/out"
+    _add_batch(spark, src, 1, [(1, None, "x y")], words.LINES_SCHEMA)
+    stream = _stream(spark, src, words.LINES_SCHEMA)
+    writer = words.tokens(stream).writeStream.format("parquet").option("path", out)
+    query = start_periodic(writer, f"{scratch}/ck", "1 second")
+    try:
+        query.processAllAvailable()
+        _add_batch(spark, src, 2, [(2, None, "z")], words.LINES_SCHEMA)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r.word for r in spark.read.parquet(out).collect()) == ["x", "y", "z"]
