@@ -123,3 +123,19 @@ def test_staged_append_lands_each_row_once(spark):
     assert inserted == 3
     got = sorted(map(tuple, jdbc.read_table(spark, target).collect()), key=str)
     assert got == sorted([(5, "OR", "bend"), (5, "OR", "bend"), (6, None, None)], key=str)
+
+
+def test_refresh_failing_after_delete_keeps_old_rows(spark):
+    target = jdbc.local_target(spark, "strict", '"name" VARCHAR(20) NOT NULL, "gender" VARCHAR(20)')
+    old = spark.createDataFrame([("a", "F"), ("b", "M")], "name string, gender string")
+    jdbc.full_refresh(spark, old, target)
+    # The second row breaks NOT NULL, so the insert fails after the delete ran.
+    bad = spark.createDataFrame([("c", "F"), (None, "M")], "name string, gender string")
+    with pytest.raises(Exception):
+        jdbc.full_refresh(spark, bad, target)
+    assert sorted(map(tuple, jdbc.read_table(spark, target).collect())) == [("a", "F"), ("b", "M")]
+    conn = jdbc.connect(spark, target)
+    try:
+        assert not conn.getMetaData().getTables(None, None, "strict_stage%", None).next()
+    finally:
+        conn.close()
