@@ -126,6 +126,17 @@ def daily_change(spark: SparkSession, root: str) -> DataFrame:
             .select("feed", "date", "prev_date", "prev_close", change.alias("change")))
 
 
+def monthly_ohlc(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly bars per feed from the loaded daily prices: the open of the
+    month's first day, highest high, lowest low, close of its last day,
+    summed volume (days without volume add nothing) and the number of days."""
+    got = loaded(spark, root).withColumn("month", F.trunc("date", "month"))
+    return got.groupBy("feed", "month").agg(
+        F.min_by("open", "date").alias("open"), F.max("high").alias("high"),
+        F.min("low").alias("low"), F.max_by("close", "date").alias("close"),
+        F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("days"))
+
+
 def close_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of close per feed (rank error
     at most 1/``accuracy`` of the feed's rows)."""
@@ -181,6 +192,12 @@ WITH d AS (
 )
 """
 LOADED_PRICES_SQL = PARSED_PRICES_SQL + "SELECT * FROM loaded"
+MONTHLY_OHLC_SQL = PARSED_PRICES_SQL + """
+SELECT feed, CAST(date_trunc('month', date) AS DATE) AS month, arg_min(open, date) AS open,
+       max(high) AS high, min(low) AS low, arg_max(close, date) AS close,
+       sum(volume)::BIGINT AS volume, count(*) AS days
+FROM loaded GROUP BY ALL
+"""
 REJECTED_LINES_SQL = PARSED_PRICES_SQL + "SELECT feed, line_no, line, reason FROM checked WHERE reason IS NOT NULL"
 LOAD_REPORT_SQL = PARSED_PRICES_SQL + """
 , per_feed AS (
