@@ -61,3 +61,24 @@ def test_native_squares_equal_typed_udfs(spark, data_dir):
             assert r.g == r.h
     rec = recorded.select(num.square_float(F.col("floats")).alias("x")).collect()
     assert [r.x for r in rec] == [float(np.float32(v * v)) for v in (-1.0, 0.5, 2.7)]
+
+
+def test_nested_helpers(spark):
+    from lakeloader.functions import nested as nx
+
+    df = spark.createDataFrame(
+        [(1, {"a": "x"}, [10, 20], ("p", ("q",)), '{"k": 7, "o": {"z": null}, "s": "t"}'),
+         (2, None, [], None, "not json")],
+        "id int, m map<string,string>, arr array<int>, st struct<f:string,g:struct<h:string>>, js string")
+    flat = nx.flatten_one_level(df.where("id = 1"), "st", keep=["id"])
+    assert flat.columns == ["id", "f", "g"] and flat.first().g.h == "q"
+    whole = df.select(nx.pack_row(df, "row")).first().row
+    assert whole.id in (1, 2)
+    got = df.select("id", nx.element(F.col("arr"), 1).alias("e"), nx.map_value(F.col("m"), "a").alias("v"),
+                    nx.map_value(F.col("m"), "zz").alias("missing"),
+                    nx.json_fields(F.col("js"), "k", "o", "s")).orderBy("id").collect()
+    assert [tuple(r) for r in got] == [(1, 20, "x", None, "7", '{"z":null}', "t"),
+                                       (2, None, None, None, None, None, None)]
+    items = spark.createDataFrame([([("a", 1), ("b", None)],)], "items array<struct<n:string,v:int>>")
+    assert items.select(nx.pluck(F.col("items"), "n").alias("p")).first().p == ["a", "b"]
+    assert items.select(nx.to_json_text(F.col("items")).alias("j")).first().j == '[{"n":"a","v":1},{"n":"b"}]'
