@@ -341,13 +341,14 @@ SELECT event_id, ts AS timestamp, event_name, event_source, account_id, user_arn
 ACCOUNT_DAY_GRID_SQL = AUDIT_RECORDS_SQL + """
 , kept AS (SELECT account_id, CAST(ts AS DATE) AS date FROM records
            WHERE account_id IS NOT NULL AND ts IS NOT NULL)
-, days AS (SELECT CAST(generate_series AS DATE) AS date
-           FROM generate_series((SELECT CAST(min(date) AS TIMESTAMP) FROM kept),
-                                (SELECT CAST(max(date) AS TIMESTAMP) FROM kept), INTERVAL 1 DAY))
-SELECT a.account_id, d.date, count(k.account_id) AS n
-FROM (SELECT DISTINCT account_id FROM kept) a CROSS JOIN days d
-LEFT JOIN kept k ON k.account_id = a.account_id AND k.date = d.date
-GROUP BY a.account_id, d.date
+, counts AS (SELECT account_id, date, count(*) AS n FROM kept GROUP BY ALL)
+, grid AS (
+  SELECT account_id, CAST(unnest(generate_series(
+           CAST((SELECT min(date) FROM kept) AS TIMESTAMP),
+           CAST((SELECT max(date) FROM kept) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM (SELECT DISTINCT account_id FROM kept))
+SELECT g.account_id, g.date, coalesce(c.n, 0) AS n
+FROM grid g LEFT JOIN counts c ON c.account_id = g.account_id AND c.date = g.date
 """
 UNPARSED_FILES_SQL = """
 SELECT line_id, source_path,

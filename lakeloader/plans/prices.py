@@ -209,11 +209,13 @@ SELECT f.feed, coalesce(data_lines, 0) AS data_lines, coalesce(loaded, 0) AS loa
 FROM (SELECT DISTINCT feed FROM price_lines) f LEFT JOIN per_feed p ON p.feed = f.feed
 """
 MISSING_WEEKDAYS_SQL = PARSED_PRICES_SQL + """
-, span AS (SELECT feed, min(date) AS lo, max(date) AS hi FROM loaded GROUP BY feed)
-SELECT s.feed, CAST(d.generate_series AS DATE) AS date
-FROM span s, generate_series(CAST(s.lo AS TIMESTAMP), CAST(s.hi AS TIMESTAMP), INTERVAL 1 DAY) d
-WHERE isodow(d.generate_series) <= 5
-  AND NOT EXISTS (SELECT 1 FROM loaded l WHERE l.feed = s.feed AND l.date = CAST(d.generate_series AS DATE))
+, days AS (
+  SELECT feed, CAST(unnest(generate_series(CAST(min(date) AS TIMESTAMP), CAST(max(date) AS TIMESTAMP),
+                                           INTERVAL 1 DAY)) AS DATE) AS date
+  FROM loaded GROUP BY feed)
+SELECT d.feed, d.date FROM days d
+WHERE isodow(d.date) <= 5
+  AND NOT EXISTS (SELECT 1 FROM loaded l WHERE l.feed = d.feed AND l.date = d.date)
 """
 NEXT_WEEK_CLOSE_SQL = PARSED_PRICES_SQL + """
 SELECT a.feed, a.date, a.close, CAST(a.date + INTERVAL 7 DAY AS DATE) AS next_date, b.close AS next_close
