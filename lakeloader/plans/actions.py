@@ -40,6 +40,15 @@ ACTION_SCHEMA = T.StructType([
 ])
 COLUMNS = ACTION_SCHEMA.fieldNames()
 
+ENRICHED_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("person_id", T.LongType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("time", T.TimestampType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("age", T.LongType()),
+])
+
 HOURLY_TABLE_DDL = ('"action" VARCHAR(1024), "window_start" TIMESTAMP NOT NULL, '
                     '"window_end" TIMESTAMP NOT NULL, "n" BIGINT NOT NULL')
 ACTION_COUNT_DDL = '"action" VARCHAR(1024), "n" BIGINT NOT NULL'
@@ -122,16 +131,23 @@ def stream_dedup(spark: SparkSession, root: str, out: str | None = None,
 def stream_enrich(spark: SparkSession, root: str, out: str | None = None,
                   stream: DataFrame | None = None) -> DataFrame:
     """Each streamed action with the acting person's name and age from the
-    static people table (null when unknown). The planner broadcasts the
-    people side only while its size is under the broadcast threshold."""
+    static people table (null when unknown).
+
+    The join runs per micro-batch as a batch plan, so adaptive execution
+    chooses it at run time: a broadcast of the people side while its
+    measured size is under the threshold, otherwise a sort-merge join whose
+    skewed partitions (a person with a large share of the actions) are
+    split. Each micro-batch writes its own output folder."""
     base = out or work_dir(spark, "action_enrich")
     people = load_table(spark, root, "people").select("person_id", "name", "age")
     stream = stream if stream is not None else action_stream(spark, root)
-    enriched = stream.join(people, "person_id", "left").select(
-        "event_id", "person_id", "action", "time", "name", "age")
-    writer = enriched.writeStream.outputMode("append").format("parquet").option("path", f"{base}/out")
+
+    def enrich(batch: DataFrame) -> DataFrame:
+        return batch.join(people, "person_id", "left").select(*ENRICHED_SCHEMA.fieldNames())
+
+    writer = stream.writeStream.foreachBatch(ss.batch_folders(f"{base}/out", transform=enrich))
     run_available(writer, f"{base}/checkpoint")
-    return read_files(spark, f"{base}/out", "parquet")
+    return read_written(spark, f"{base}/out", ENRICHED_SCHEMA)
 
 
 def stream_total(spark: SparkSession, root: str, out: str | None = None,

@@ -33,13 +33,20 @@ def upsert_jdbc(target: jdbc.JdbcTarget, keys: Sequence[str]) -> Callable:
     return write
 
 
-def batch_folders(path: str, fmt: str = "parquet") -> Callable:
+def batch_folders(path: str, fmt: str = "parquet",
+                  transform: Callable[[DataFrame], DataFrame] | None = None) -> Callable:
     """Append-style sink: each micro-batch overwrites its own folder
     ``<path>/batch=<id>``, so a replayed batch replaces its earlier output
     instead of adding to it. Reading ``path`` gives every batch's rows (and
-    a ``batch`` column)."""
+    a ``batch`` column).
+
+    ``transform`` runs on each micro-batch as an ordinary batch plan, so
+    adaptive execution applies to it (e.g. splitting a skewed join key),
+    which it does not inside a streaming plan.
+    """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{path}/batch={epoch_id}")
+        out = transform(batch) if transform else batch
+        out.write.mode("overwrite").format(fmt).save(f"{path}/batch={epoch_id}")
     return write
 
 
