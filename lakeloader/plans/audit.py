@@ -20,7 +20,6 @@ from lakeloader.session import load_table, table_path, unique_name, work_dir
 from lakeloader.sinks import catalog
 from lakeloader.sinks.files import read_files, write_files
 from lakeloader.sources.files import sql_on_path
-from lakeloader.streaming.runner import run_available
 from lakeloader.streaming.sources import read_stream, read_table_stream
 
 TABLE = "audit_lines"

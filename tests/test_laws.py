@@ -3,7 +3,6 @@ their rules, exact counterparts of approximations, or round-trip laws."""
 
 import datetime as dt
 import json
-import math
 import os
 import re
 from collections import Counter
