@@ -58,6 +58,11 @@ def relocate_partition(spark: SparkSession, table: str, spec: dict, location: st
     spark.catalog.refreshTable(table)
 
 
+def list_namespaces(spark: SparkSession) -> DataFrame:
+    """Namespaces (databases) of the current catalog, one per row."""
+    return spark.sql("SHOW NAMESPACES")
+
+
 def list_objects(spark: SparkSession, namespace: str) -> DataFrame:
     """Tables of a namespace plus session views, with a temporary flag."""
     return spark.sql(f"SHOW TABLES IN {namespace}").select(

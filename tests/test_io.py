@@ -60,6 +60,12 @@ def test_delimited_file_into_table(spark, scratch):
     assert got == [(1, "val_1"), (2, None), (3, ' spaced, "quoted" ')]
 
 
+def test_namespaces_listed(spark, scratch):
+    ns = catalog.ensure_namespace(spark, unique_name("n"), os.path.join(scratch, "db3"))
+    names = [r[0] for r in catalog.list_namespaces(spark).collect()]
+    assert ns in names and "default" in names
+
+
 def test_partitions_registered_from_storage(spark, scratch):
     loc = os.path.join(scratch, "parts")
     df = spark.createDataFrame([(1, "2024-01-01"), (2, None)], "a int, d string").withColumn(
