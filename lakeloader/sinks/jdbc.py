@@ -17,6 +17,7 @@ at-least-once.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -230,7 +231,13 @@ EMBEDDED_PROPERTIES = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
 
 def local_target(spark: SparkSession, table: str, ddl_columns: str) -> JdbcTarget:
-    """A fresh table in a fresh embedded database, created with ``ddl_columns``."""
+    """A fresh table in a fresh embedded database, created with ``ddl_columns``.
+
+    The embedded engine's own log is discarded rather than written to the
+    working folder (unless a log file is configured already)."""
+    system = spark.sparkContext._jvm.java.lang.System
+    if system.getProperty("derby.stream.error.file") is None:
+        system.setProperty("derby.stream.error.file", os.devnull)
     target = JdbcTarget(embedded_database(f"db_{uuid.uuid4().hex[:10]}"), table, dict(EMBEDDED_PROPERTIES))
     execute(spark, target, [f"CREATE TABLE {target.qualified} ({ddl_columns})"])
     return target
