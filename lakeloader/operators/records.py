@@ -26,8 +26,8 @@ _QUOTED = r'^"(.*)"$'
 def csv_fields(line: Column) -> Column:
     """Quote-aware comma split; each field stripped of surrounding white
     space and, when quoted, of its quotes (a doubled quote inside becomes
-    one quote)."""
-    raw = F.split(line, _CSV_COMMA, -1)
+    one quote). Lines without a quote character take a plain split."""
+    raw = F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(F.split(line, _CSV_COMMA, -1))
 
     def unquote(p: Column) -> Column:
         s = tx.strip(p)
