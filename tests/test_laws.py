@@ -183,3 +183,21 @@ def test_json_inference_reads_back_values(spark, root, scratch):
                                 "props": "string"}
     typed = got.withColumn("time", F.to_timestamp("time")).withColumn("received_at", F.to_timestamp("received_at"))
     assert typed.exceptAll(src).count() == 0 and src.exceptAll(typed).count() == 0
+
+
+def test_relocated_partition_keeps_counts(spark, root):
+    moved = audit.partition_relocate(spark, root).collect()
+    per_date = {r.date: r.n for r in audit.rows_per_date(spark, root).collect()}
+    assert {r.date: r.n for r in moved} == per_date
+    relocated = [r.date for r in moved if r.relocated]
+    assert relocated == [max(d for d in per_date if d is not None)]
+
+
+def test_watermarked_counts_are_exact_for_closed_windows(spark, root):
+    got = {(r.action, r.window_start): r.n for r in actions.hourly_action_counts_watermarked(spark, root).collect()}
+    want = {(r.action, r.window_start): (r.n, r.window_end)
+            for r in actions.hourly_counts(actions.actions(spark, root)).collect()}
+    assert all(want[k][0] == n for k, n in got.items())
+    latest = actions.actions(spark, root).agg(F.max("time")).first()[0]
+    closed = {k for k, (_, end) in want.items() if end <= latest - dt.timedelta(hours=1)}
+    assert closed <= set(got)
