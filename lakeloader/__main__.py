@@ -25,13 +25,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data", help="folder holding the input tables (<name>.parquet)")
     parser.add_argument("--out", help="write the result here as Parquet (overwrite)")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--ship", action="store_true",
+                        help="send this package to the executors (when it is not installed there)")
     args = parser.parse_args(argv)
 
     module_name, _, func_name = args.job.partition(":")
     job = getattr(importlib.import_module(f"lakeloader.plans.{module_name}"), func_name)
     spark = SparkSession.builder.appName(f"lakeloader {args.job}").getOrCreate()
     prepare(spark)
-    ship_code(spark, os.path.dirname(os.path.abspath(__file__)))
+    if args.ship:
+        ship_code(spark, os.path.dirname(os.path.abspath(__file__)))
     result = job(spark, args.data)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

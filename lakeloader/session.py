@@ -69,13 +69,14 @@ _SHIPPED: set[tuple[str, str]] = set()
 
 def ship_code(spark: SparkSession, package_dir: str) -> None:
     """Make a Python package importable on every executor (like
-    ``--py-files``): zip it once per application and add it to the context.
+    ``--py-files``): zip it once per application into the shared folder
+    and add it to the context.
 
     Needed only when the package is not installed on the cluster's Python;
     jobs with Python steps (URL fetching, row writers) run code from it.
     """
+    import io
     import os
-    import tempfile
     import zipfile
 
     package_dir = os.path.abspath(package_dir)
@@ -83,15 +84,19 @@ def ship_code(spark: SparkSession, package_dir: str) -> None:
     if key in _SHIPPED:
         return
     name = os.path.basename(package_dir.rstrip("/"))
-    folder = tempfile.mkdtemp(prefix="pyfiles-")
-    archive = os.path.join(folder, f"{name}-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, files in os.walk(package_dir):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(base, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    folder = work_dir(spark, "pyfiles")
+    fs, base = arrow_filesystem(folder)
+    fs.create_dir(base, recursive=True)
+    with fs.open_output_stream(f"{base}/{name}.zip") as out:
+        out.write(buffer.getvalue())
+    spark.sparkContext.addPyFile(f"{folder}/{name}.zip")
     _SHIPPED.add(key)
 
 
