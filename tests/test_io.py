@@ -77,3 +77,14 @@ def test_partitions_registered_from_storage(spark, scratch):
     catalog.register_partitions(spark, table)
     assert sorted(map(tuple, spark.table(table).collect()), key=str) == sorted(
         [(1, df.first().d), (2, None)], key=str)
+
+
+def test_prefixed_join_can_be_written(spark, scratch):
+    from lakeloader.operators.relational import join_prefixed
+
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "key int, value string")
+    b = spark.createDataFrame([(1, "val_1"), (1, "val_1b")], "key int, value string")
+    joined = join_prefixed(a, b, "key", "key", "rec_")
+    assert joined.columns == ["key", "value", "rec_key", "rec_value"]
+    write_files(joined, os.path.join(scratch, "j"))
+    assert sorted(map(tuple, joined.collect())) == [(1, "x", 1, "val_1"), (1, "x", 1, "val_1b")]
