@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from lakeloader.functions.dates import utc_date
 from lakeloader.functions.nested import json_fields, pack, parse_json, to_json_text
 from lakeloader.operators.relational import group_count, windowed_count
-from lakeloader.session import load_table, table_path, unique_name, work_dir
+from lakeloader.session import load_table, ship_this_package, table_path, unique_name, work_dir
 from lakeloader.sinks import catalog, jdbc
 from lakeloader.sinks.files import (TIMESTAMP_TEXT, content_digest, convert_format, read_files,
                                     read_written, write_files)
@@ -180,7 +180,9 @@ def stream_foreach(spark: SparkSession, root: str, folder: str | None = None, wr
     epoch; the result is the distinct rows it received, read back.
     """
     base = folder or work_dir(spark, "action_foreach")
-    writer = writer or ss.FileLinesWriter(f"{base}/rows")
+    if writer is None:
+        ship_this_package(spark)
+        writer = ss.FileLinesWriter(f"{base}/rows")
     rows = action_stream(spark, root).select(
         F.to_json(F.struct(*COLUMNS), {"timestampFormat": TIMESTAMP_TEXT}).alias("value"))
     run_available(rows.writeStream.foreach(writer), f"{base}/checkpoint")

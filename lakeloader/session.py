@@ -100,6 +100,13 @@ def ship_code(spark: SparkSession, package_dir: str) -> None:
     _SHIPPED.add(key)
 
 
+def ship_this_package(spark: SparkSession) -> None:
+    """Ship ``lakeloader`` itself to the executors, once per application,
+    before a job runs Python code of it there."""
+    import os
+    ship_code(spark, os.path.dirname(os.path.abspath(__file__)))
+
+
 def arrow_filesystem(uri: str):
     """(pyarrow filesystem, path) for a folder given as a plain path, a
     Hadoop-style ``file:/...`` URI, or any URI pyarrow understands."""
