@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,10 +96,14 @@ def rows_per_date(spark: SparkSession, root: str, out: str | None = None,
     query = stream_to_parquet(spark, root, out, checkpoint)
     deadline = time.time() + timeout_s
     while query.isActive and time.time() < deadline:
-        if query.lastProgress is not None:
-            # Reading the sink folder honours its commit log: only files of
-            # completed micro-batches are visible.
+        # Reading the sink folder honours its commit log: only files of
+        # completed micro-batches are visible; before the first commit the
+        # folder may not exist yet.
+        try:
             sql_on_path(spark, "parquet", out, ROWS_PER_DATE_SQL).collect()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
         time.sleep(poll_s)
     if query.isActive:
         query.stop()
