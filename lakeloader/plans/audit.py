@@ -97,13 +97,14 @@ def rows_per_date(spark: SparkSession, root: str, out: str | None = None,
     deadline = time.time() + timeout_s
     while query.isActive and time.time() < deadline:
         # Reading the sink folder honours its commit log: only files of
-        # completed micro-batches are visible; before the first commit the
-        # folder may not exist yet.
-        try:
-            sql_on_path(spark, "parquet", out, ROWS_PER_DATE_SQL).collect()
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
+        # completed micro-batches are visible. Before the first commit the
+        # folder is missing or holds no data file yet.
+        if query.lastProgress is not None:
+            try:
+                sql_on_path(spark, "parquet", out, ROWS_PER_DATE_SQL).collect()
+            except AnalysisException as e:
+                if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                    raise
         time.sleep(poll_s)
     if query.isActive:
         query.stop()
