@@ -259,10 +259,15 @@ def partitions_register(spark: SparkSession, root: str, out: str | None = None)
     return spark.sql(PARTITION_COUNT_SQL.format(table=table))
 
 
-def partition_relocate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Move the latest date partition of the audit table: copy its files to
-    another folder, point the partition there, then count rows per
-    partition with a flag for the relocated one (counts are unchanged)."""
+def partition_relocate(spark: SparkSession, root: str, out: str | None = None,
+                       rows_per_file: int = 1_000_000) -> DataFrame:
+    """Compact the latest date partition of the audit table and move it.
+
+    The partition's rows are rewritten into about ``rows_per_file`` rows per
+    file in another folder, and the table's partition is then pointed at
+    that folder, so readers switch from the many small stream files to the
+    compacted copy in one catalog change. Returns rows per partition, with
+    a flag on the relocated one; the counts are unchanged."""
     out = out or work_dir(spark, "audit_relocate")
     recs = audit_records(spark, root)
     write_audit_parquet(recs, f"{out}/table")
@@ -272,8 +277,9 @@ def partition_relocate(spark: SparkSession, root: str, out: str | None = None) -
     if latest is None:
         return spark.sql(PARTITION_COUNT_SQL.format(table=table)).withColumn("relocated", F.lit(False))
     partition = spark.table(table).where(F.col("date") == F.lit(latest)).drop("date")
-    moved = f"{out}/archive/date={latest.isoformat()}"
-    write_files(partition, moved, "parquet", mode="overwrite")
+    files = max(1, -(-partition.count() // rows_per_file))
+    moved = f"{out}/compacted/date={latest.isoformat()}"
+    write_files(partition.repartition(files), moved, "parquet", mode="overwrite")
     catalog.relocate_partition(spark, table, {"date": latest.isoformat()}, moved)
     counts = spark.sql(PARTITION_COUNT_SQL.format(table=table))
     return counts.withColumn("relocated", F.col("date") == F.lit(latest))
