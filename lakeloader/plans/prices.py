@@ -52,8 +52,11 @@ def load_lines(spark: SparkSession, lines: DataFrame, target: jdbc.JdbcTarget,
                quarantine: str | None = None) -> int:
     """Insert the first valid row of each unseen (feed, date) into the
     target; never update. Invalid lines are written to ``quarantine`` with
-    their reason; they never stop the load. Returns the number inserted."""
-    p = parsed(lines)
+    their reason; they never stop the load. Returns the number inserted.
+
+    The parsed lines are checkpointed once, so the quarantine and the load
+    see the same fetch of each feed."""
+    p = parsed(lines).checkpoint(eager=True)
     if quarantine:
         write_files(rec.rejected(p).select("feed", "line_no", "line", "reject_reason"),
                     quarantine, "parquet", mode="append")
