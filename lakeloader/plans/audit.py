@@ -130,6 +130,20 @@ def events_unique(spark: SparkSession, root: str) -> DataFrame:
                         "user_arn", "copies")
 
 
+def delivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC event day: records with a parsed time, how many were
+    delivered more than an hour after they happened, and the largest
+    delivery lag in whole seconds (rounded down). This is the figure a
+    stream's watermark delay is chosen from."""
+    recs = audit_records(spark, root, keep=["delivered_at"], fields=[]).where(
+        F.col("timestamp").isNotNull())
+    lag_us = F.unix_micros("delivered_at") - F.unix_micros("timestamp")
+    return recs.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(lag_us > 3_600_000_000, 1)).alias("late"),
+        F.max(F.floor(lag_us / F.lit(1_000_000))).cast("long").alias("max_lag_s"))
+
+
 def error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Failed calls per UTC day, service and error code."""
     recs = audit_records(spark, root, fields=["errorCode", "eventSource"]).where(
@@ -323,6 +337,12 @@ WITH f AS (
   FROM r
 )
 """
+DELIVERY_LAG_SQL = AUDIT_RECORDS_SQL + """
+SELECT CAST(ts AS DATE) AS date, count(*) AS n,
+       count(*) FILTER (WHERE epoch_us(delivered_at) - epoch_us(ts) > 3600000000) AS late,
+       max(floor((epoch_us(delivered_at) - epoch_us(ts)) / 1000000.0))::BIGINT AS max_lag_s
+FROM records WHERE ts IS NOT NULL GROUP BY ALL
+"""
 HOURLY_EVENT_COUNTS_SQL = AUDIT_RECORDS_SQL + """
 SELECT event_name, date_trunc('hour', ts) AS window_start,
        date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end, count(*) AS n
