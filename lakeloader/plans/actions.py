@@ -158,7 +158,7 @@ def stream_total(spark: SparkSession, root: str, out: str | None = None,
     total = stream.groupBy().agg(F.count(F.lit(1)).alias("n"))
     writer = total.writeStream.outputMode("complete").foreachBatch(ss.replace_files(f"{base}/out"))
     run_available(writer, f"{base}/checkpoint")
-    return read_files(spark, f"{base}/out", "parquet")
+    return ss.read_current(spark, f"{base}/out", T.StructType([T.StructField("n", T.LongType(), False)]))
 
 
 def counts_update_mode(spark: SparkSession, root: str, target: jdbc.JdbcTarget | None = None,

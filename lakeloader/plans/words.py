@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 from lakeloader.functions.text import split_on
 from lakeloader.operators.relational import sequence_rank
 from lakeloader.session import table_path, work_dir
-from lakeloader.sinks.files import read_files
 from lakeloader.streaming import sinks as ss
 from lakeloader.streaming.runner import run_available
 from lakeloader.streaming.sources import read_table_stream
@@ -24,6 +23,11 @@ LINES_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()),
                              T.StructField("value", T.StringType())])
 
 
+COUNTS_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
+                              T.StructField("count", T.LongType(), False)])
+RANKED_SCHEMA = T.StructType([*COUNTS_SCHEMA.fields, T.StructField("rank", T.IntegerType())])
+
+
 def tokens(lines: DataFrame, col: str = "value") -> DataFrame:
     """One row per token split on the single space character: repeated,
     leading or trailing spaces give empty tokens; null lines give none.
@@ -49,7 +53,7 @@ def running_counts(spark: SparkSession, root: str, out: str | None = None,
     writer = token_counts(stream).writeStream.outputMode("complete").foreachBatch(
         ss.replace_files(f"{base}/out"))
     run_available(writer, f"{base}/checkpoint")
-    return read_files(spark, f"{base}/out", "parquet")
+    return ss.read_current(spark, f"{base}/out", COUNTS_SCHEMA)
 
 
 def rank_order() -> list:
@@ -65,4 +69,4 @@ def ranked_counts(spark: SparkSession, root: str, out: str | None = None) -> Dat
     writer = counts.writeStream.outputMode("complete").foreachBatch(
         ss.replace_files(f"{base}/out", transform=lambda b: sequence_rank(b, rank_order())))
     run_available(writer, f"{base}/checkpoint")
-    return read_files(spark, f"{base}/out", "parquet").select("word", "count", "rank").orderBy("rank")
+    return ss.read_current(spark, f"{base}/out", RANKED_SCHEMA).orderBy("rank")

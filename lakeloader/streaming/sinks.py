@@ -8,6 +8,7 @@ it was.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -18,14 +19,47 @@ from lakeloader.sinks import jdbc
 
 def replace_files(path: str, fmt: str = "parquet",
                   transform: Callable[[DataFrame], DataFrame] | None = None) -> Callable:
-    """Complete-mode sink: each batch holds the whole result and replaces
-    the files at ``path``."""
+    """Complete-mode sink: each batch holds the whole result.
+
+    The result is written to one of two slot folders under ``path``
+    (alternating by batch id), and only then does a small pointer file name
+    that slot; it is replaced by a rename. ``read_current`` reads through
+    the pointer, so a reader never sees a result half written, and storage
+    stays at two copies however long the stream runs.
+    """
     def write(batch: DataFrame, epoch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").format(fmt).save(path)
+        slot = f"{path.rstrip('/')}/slot={epoch_id % 2}"
+        out.write.mode("overwrite").format(fmt).save(slot)
+        _point_to(path, slot)
     return write
 
 
+_POINTER = "_current"
+
+
+def _point_to(path: str, slot: str) -> None:
+    from lakeloader.session import arrow_filesystem
+    fs, base = arrow_filesystem(path)
+    tmp = f"{base}/{_POINTER}.{uuid.uuid4().hex[:8]}.tmp"
+    with fs.open_output_stream(tmp) as out:
+        out.write(slot.encode("utf-8"))
+    fs.move(tmp, f"{base}/{_POINTER}")
+
+
+def read_current(spark, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """The latest complete result written by ``replace_files`` (no rows,
+    with ``schema``, before the first one)."""
+    from lakeloader.session import arrow_filesystem
+    fs, base = arrow_filesystem(path)
+    try:
+        with fs.open_input_stream(f"{base}/{_POINTER}") as f:
+            slot = f.read().decode("utf-8")
+    except FileNotFoundError:
+        return spark.createDataFrame([], schema)
+    return spark.read.format(fmt).load(slot).select(*schema.fieldNames())
+
+
 def upsert_jdbc(target: jdbc.JdbcTarget, keys: Sequence[str]) -> Callable:
     """Update-mode sink: apply each batch's changed rows as upserts by key."""
     def write(batch: DataFrame, epoch_id: int) -> None:

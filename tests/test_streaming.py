@@ -25,7 +25,7 @@ def test_word_count_restarts_without_double_counting(spark, scratch):
     src, out = f"{scratch}/in", f"{scratch}/wc"
     _add_batch(spark, src, 1, [(1, None, "a b a")], words.LINES_SCHEMA)
     words.running_counts(spark, "", out=out, stream=_stream(spark, src, words.LINES_SCHEMA))
-    first = {r.word: r["count"] for r in read_files(spark, f"{out}/out").collect()}
+    first = {r.word: r["count"] for r in ss.read_current(spark, f"{out}/out", words.COUNTS_SCHEMA).collect()}
     assert first == {"a": 2, "b": 1}
     # The same checkpoint again: nothing new, nothing counted twice.
     words.running_counts(spark, "", out=out, stream=_stream(spark, src, words.LINES_SCHEMA))
