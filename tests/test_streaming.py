@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from lakeloader.plans import actions, words
 from lakeloader.sinks import jdbc
-from lakeloader.sinks.files import read_files
 from lakeloader.streaming import sinks as ss
 from lakeloader.streaming.runner import run_available
 from lakeloader.streaming.sources import read_stream
