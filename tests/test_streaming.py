@@ -121,3 +121,15 @@ def test_periodic_trigger_processes_new_files(spark, scratch):
     finally:
         query.stop()
     assert sorted(r.word for r in spark.read.parquet(out).collect()) == ["x", "y", "z"]
+
+
+def test_dedup_restart_remembers_seen_ids(spark, scratch):
+    src, out = f"{scratch}/in", f"{scratch}/dd"
+    t0 = dt.datetime(2024, 3, 1, 10, 0)
+    _add_batch(spark, src, 1, [(1, 7, "Open", t0, t0, "web", "first")], actions.ACTION_SCHEMA)
+    actions.stream_dedup(spark, "", out=out, stream=_stream(spark, src, actions.ACTION_SCHEMA))
+    later = t0 + dt.timedelta(minutes=5)
+    _add_batch(spark, src, 2, [(1, 7, "Open", t0, later, "web", "again"), (2, 8, "Click", t0, later, "ios", "new")],
+               actions.ACTION_SCHEMA)
+    got = actions.stream_dedup(spark, "", out=out, stream=_stream(spark, src, actions.ACTION_SCHEMA))
+    assert sorted((r.event_id, r.props) for r in got.collect()) == [(1, "first"), (2, "new")]
