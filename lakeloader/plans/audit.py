@@ -68,17 +68,22 @@ def stream_to_parquet(spark: SparkSession, root: str, out: str, checkpoint: str,
 
 
 def stream_json_files_to_parquet(spark: SparkSession, input_path: str, out: str, checkpoint: str,
-                                 max_files_per_trigger: int = 100, glob: str | None = None):
+                                 max_files_per_trigger: int = 100, glob: str | None = None,
+                                 interval: str | None = None):
     """The streaming audit job over delivered files themselves: new JSON
     envelope files under ``input_path`` (read with the declared schema,
     never inferred) -> flattened rows -> date-partitioned Parquet. Returns
-    the started query; it stops once the files present at start are done,
-    and a restart with the same ``checkpoint`` reads only newer files."""
+    the started query. Without ``interval`` it stops once the files present
+    at start are done; with one (e.g. "10 seconds") it keeps running and
+    starts a micro-batch at that interval. A restart with the same
+    ``checkpoint`` reads only newer files."""
     envelopes = read_stream(spark, input_path, "json", au.ENVELOPE_SCHEMA, max_files_per_trigger, glob)
     rows = au.flatten_records(envelopes, "Records").select(*au.OUTPUT_COLUMNS)
-    return (rows.writeStream.format("parquet").option("path", out).partitionBy("date")
-            .outputMode("append").option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = (rows.writeStream.format("parquet").option("path", out).partitionBy("date")
+              .outputMode("append").option("checkpointLocation", checkpoint))
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    return writer.trigger(availableNow=True).start()
 
 
 ROWS_PER_DATE_SQL = "SELECT CAST(date AS DATE) AS date, count(*) AS n FROM {src} GROUP BY date"

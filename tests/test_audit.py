@@ -91,3 +91,19 @@ def test_stream_of_files_restarts_without_reloading(spark, scratch):
 def _write(path, records):
     with open(path, "w") as f:
         f.write(json.dumps({"Records": records}) + "\n")
+
+
+def test_stream_of_files_on_an_interval(spark, scratch):
+    from lakeloader.plans import audit as plans
+
+    src, out = f"{scratch}/logs", f"{scratch}/out"
+    os.makedirs(src)
+    _write(f"{src}/a.json", [_record(1, "2024-03-05T00:30:00Z")])
+    q = plans.stream_json_files_to_parquet(spark, src, out, f"{scratch}/ck", interval="1 second")
+    try:
+        q.processAllAvailable()
+        _write(f"{src}/b.json", [_record(2, "2024-03-05T01:30:00Z")])
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert sorted(r.eventID for r in spark.read.parquet(out).collect()) == ["e1", "e2"]
