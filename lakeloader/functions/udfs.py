@@ -25,10 +25,11 @@ def null_safe(f: Callable) -> Callable:
 def typed_udf(f: Callable, return_type: T.DataType | str, arrow: bool = False):
     """A Python UDF with a declared result type.
 
-    With ``arrow=False`` (pickled rows) a result that does not fit the
-    declared type becomes null: a float from an INT-declared function, or an
-    integer outside the INT range. The Arrow path behaves differently: it
-    coerces a float to an integer and raises on an out-of-range integer.
+    With ``arrow=False`` (pickled rows) a float returned from an
+    INT-declared function becomes null, but an integer outside the INT range
+    silently wraps around. The Arrow path coerces a float to an integer and
+    raises on an out-of-range integer. The native forms in ``numeric`` give
+    null in both cases.
     """
     return F.udf(null_safe(f), return_type, useArrow=arrow)
 

@@ -82,3 +82,10 @@ def test_nested_helpers(spark):
     items = spark.createDataFrame([([("a", 1), ("b", None)],)], "items array<struct<n:string,v:int>>")
     assert items.select(nx.pluck(F.col("items"), "n").alias("p")).first().p == ["a", "b"]
     assert items.select(nx.to_json_text(F.col("items")).alias("j")).first().j == '[{"n":"a","v":1},{"n":"b"}]'
+
+
+def test_int_overflow_is_null_natively_but_wraps_in_pickled_udf(spark):
+    df = spark.createDataFrame([(50000,), (3,)], "x long")
+    udf = udfs.typed_udf(udfs.square, T.IntegerType())
+    got = df.select("x", num.square_int(F.col("x")).alias("native"), udf("x").alias("pickled")).collect()
+    assert [(r.x, r.native, r.pickled) for r in got] == [(50000, None, 50000 * 50000 - 2 ** 32), (3, 9, 9)]
