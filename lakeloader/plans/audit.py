@@ -91,7 +91,7 @@ ROWS_PER_DATE_SQL = "SELECT CAST(date AS DATE) AS date, count(*) AS n FROM {src}
 
 def rows_per_date(spark: SparkSession, root: str, out: str | None = None,
                   checkpoint: str | None = None, poll_s: float = 0.5,
-                  timeout_s: float = 1800) -> DataFrame:
+                  timeout_s: float = 1800, on_poll=None) -> DataFrame:
     """Run the streaming audit job and, while it runs, count rows per date
     of its committed output by path with batch SQL. Returns the final count
     once the stream has consumed every delivered file."""
@@ -99,6 +99,14 @@ def rows_per_date(spark: SparkSession, root: str, out: str | None = None,
     out = out or f"{base}/out"
     checkpoint = checkpoint or f"{base}/checkpoint"
     query = stream_to_parquet(spark, root, out, checkpoint)
+    return query_while_running(spark, query, out, poll_s, timeout_s, on_poll)
+
+
+def query_while_running(spark: SparkSession, query, out: str, poll_s: float = 0.5,
+                        timeout_s: float = 1800, on_poll=None) -> DataFrame:
+    """Count rows per date of a running stream's Parquet output ``out``
+    every ``poll_s`` seconds (each snapshot goes to ``on_poll`` when given),
+    wait for the stream to finish, and return the final count."""
     deadline = time.time() + timeout_s
     while query.isActive and time.time() < deadline:
         # Reading the sink folder honours its commit log: only files of
@@ -106,7 +114,9 @@ def rows_per_date(spark: SparkSession, root: str, out: str | None = None,
         # folder is missing or holds no data file yet.
         if query.lastProgress is not None:
             try:
-                sql_on_path(spark, "parquet", out, ROWS_PER_DATE_SQL).collect()
+                snapshot = sql_on_path(spark, "parquet", out, ROWS_PER_DATE_SQL).collect()
+                if on_poll is not None:
+                    on_poll(snapshot)
             except AnalysisException as e:
                 if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                     raise

@@ -107,3 +107,21 @@ def test_stream_of_files_on_an_interval(spark, scratch):
     finally:
         q.stop()
     assert sorted(r.eventID for r in spark.read.parquet(out).collect()) == ["e1", "e2"]
+
+
+def test_live_counts_only_grow_to_the_final_count(spark, scratch):
+    from lakeloader.plans import audit as plans
+
+    src, out = f"{scratch}/logs", f"{scratch}/out"
+    os.makedirs(src)
+    for i in range(6):
+        _write(f"{src}/f{i}.json", [_record(10 * i + k, f"2024-03-0{1 + k % 3}T10:00:00Z") for k in range(5)])
+    snapshots = []
+    query = plans.stream_json_files_to_parquet(spark, src, out, f"{scratch}/ck", max_files_per_trigger=1)
+    final = {r.date: r.n for r in plans.query_while_running(
+        spark, query, out, poll_s=0.05, on_poll=lambda rows: snapshots.append({r.date: r.n for r in rows}))
+        .collect()}
+    assert sum(final.values()) == 30
+    assert snapshots
+    for earlier, later in zip(snapshots, snapshots[1:] + [final]):
+        assert all(n <= later.get(d, 0) for d, n in earlier.items())
