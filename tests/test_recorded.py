@@ -46,3 +46,17 @@ def test_key_value_examples(spark, tiny_root):
     per_key = {r.key: (r["values"], r.n_rows) for r in kv.values_per_key(spark, tiny_root).collect()}
     assert per_key[0] == (["val_0", "val_0", "val_0"], 3)
     assert per_key[86] == ([], 1)
+
+
+def test_category_counts_from_a_pandas_lookup(spark, data_dir):
+    import pandas as pd
+
+    from lakeloader.plans import actions
+
+    root = os.path.join(data_dir, "sf0.001")
+    lookup = pd.DataFrame({"action": ["Open", "Click"], "category": ["look", "touch"]})
+    got = {r.category: r.n for r in actions.category_counts(spark, root, lookup=lookup).collect()}
+    table = spark.read.parquet(os.path.join(root, "action_log.parquet"))
+    assert got.get("look", 0) == table.where("action = 'Open'").count()
+    assert got.get("touch", 0) == table.where("action = 'Click'").count()
+    assert sum(got.values()) == table.count()
