@@ -23,7 +23,7 @@ from lakeloader.sinks.files import (TIMESTAMP_TEXT, content_digest, convert_form
 from lakeloader.sources.files import read_json
 from lakeloader.sources.messages import decode_json_messages
 from lakeloader.streaming import sinks as ss
-from lakeloader.streaming.runner import progress_rows, run_available
+from lakeloader.streaming.runner import ProgressRecorder, progress_rows, run_available
 from lakeloader.streaming.sources import read_table_stream
 from lakeloader.streaming.transforms import first_copies
 
@@ -192,14 +192,20 @@ def stream_foreach(spark: SparkSession, root: str, folder: str | None = None, wr
 
 
 def stream_progress(spark: SparkSession, root: str, checkpoint: str | None = None,
-                    max_files_per_trigger: int = 1) -> DataFrame:
+                    max_files_per_trigger: int = 1, stream: DataFrame | None = None) -> DataFrame:
     """Run a stream over the actions to the end (waiting with a time limit),
     then report one row per completed micro-batch that read input."""
     checkpoint = checkpoint or work_dir(spark, "action_progress") + "/checkpoint"
-    stream = action_stream(spark, root, max_files_per_trigger)
-    query = run_available(stream.writeStream.format("noop"), checkpoint)
-    query.stop()
-    return progress_rows(spark, query)
+    stream = stream if stream is not None else action_stream(spark, root, max_files_per_trigger)
+    recorder = ProgressRecorder()
+    spark.streams.addListener(recorder)
+    try:
+        query = run_available(stream.writeStream.format("noop"), checkpoint)
+        query.stop()
+        reports = recorder.reports(query)
+    finally:
+        spark.streams.removeListener(recorder)
+    return progress_rows(spark, reports)
 
 
 # --- files and formats -----------------------------------------------------

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 1800) -> StreamingQuery:
@@ -37,13 +39,49 @@ PROGRESS_SCHEMA = T.StructType([
 ])
 
 
-def progress_rows(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+class ProgressRecorder(StreamingQueryListener):
+    """Keeps every progress report of the streams started while it is
+    registered (``recentProgress`` keeps only the last hundred), and notes
+    when each stream has terminated."""
+
+    def __init__(self):
+        self._reports: dict[str, list[tuple[int, int, int]]] = {}
+        self._ended: dict[str, threading.Event] = {}
+        self._lock = threading.Lock()
+
+    def _ended_event(self, query_id: str) -> threading.Event:
+        with self._lock:
+            return self._ended.setdefault(query_id, threading.Event())
+
+    def onQueryStarted(self, event) -> None:
+        self._ended_event(str(event.id))
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        with self._lock:
+            self._reports.setdefault(str(p.id), []).append(
+                (int(p.batchId), int(p.numInputRows or 0), int(p.batchDuration or 0)))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended_event(str(event.id)).set()
+
+    def reports(self, query: StreamingQuery, wait_s: float = 60) -> list[tuple[int, int, int]]:
+        """All reports of ``query``, once its termination has been seen."""
+        self._ended_event(str(query.id)).wait(wait_s)
+        with self._lock:
+            return list(self._reports.get(str(query.id), []))
+
+
+def progress_rows(spark: SparkSession, reports) -> DataFrame:
     """One row per completed micro-batch that read input: id, rows read and
-    the batch's wall-clock duration. Built from the query's progress
-    reports, which are small metadata held on the driver."""
-    rows = {}
-    for p in query.recentProgress:
-        n = int(p.numInputRows or 0)
-        if n > 0:
-            rows[int(p.batchId)] = (int(p.batchId), n, int(p.batchDuration or 0))
+    the batch's wall-clock duration. ``reports`` are (batch id, rows,
+    duration) tuples, small metadata held on the driver; a ``StreamingQuery``
+    is accepted too and read through its recent progress."""
+    if isinstance(reports, StreamingQuery):
+        reports = [(int(p.batchId), int(p.numInputRows or 0), int(p.batchDuration or 0))
+                   for p in reports.recentProgress]
+    rows = {b: (b, n, d) for b, n, d in reports if n > 0}
     return spark.createDataFrame(sorted(rows.values()), PROGRESS_SCHEMA)

@@ -133,3 +133,15 @@ def test_dedup_restart_remembers_seen_ids(spark, scratch):
                actions.ACTION_SCHEMA)
     got = actions.stream_dedup(spark, "", out=out, stream=_stream(spark, src, actions.ACTION_SCHEMA))
     assert sorted((r.event_id, r.props) for r in got.collect()) == [(1, "first"), (2, "new")]
+
+
+def test_progress_report_keeps_every_batch(spark, scratch):
+    src = f"{scratch}/in"
+    # More micro-batches than a query's recent-progress buffer (100) holds.
+    for i in range(102):
+        _add_batch(spark, src, i, [(i, 1, "Open", None, dt.datetime(2024, 3, 1), "web", None)] * 2,
+                   actions.ACTION_SCHEMA)
+    report = actions.stream_progress(spark, "", checkpoint=f"{scratch}/ck",
+                                     stream=_stream(spark, src, actions.ACTION_SCHEMA)).collect()
+    assert [r.batch_id for r in report] == list(range(102))
+    assert sum(r.num_input_rows for r in report) == 204
