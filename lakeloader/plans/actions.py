@@ -71,10 +71,15 @@ def hourly_counts(df: DataFrame) -> DataFrame:
     return windowed_count(df.select("action", "time"), ["action"], "time", "1 hour")
 
 
-def hourly_action_counts(spark: SparkSession, root: str, target: jdbc.JdbcTarget | None = None) -> DataFrame:
-    """Batch hourly counts that atomically replace a SQL table's rows."""
+def hourly_action_counts(spark: SparkSession, root: str, target: jdbc.JdbcTarget | None = None,
+                         source: DataFrame | None = None) -> DataFrame:
+    """Batch hourly counts that atomically replace a SQL table's rows.
+
+    ``source`` replaces the action table, e.g. actions read from JSON files
+    with ``read_json(spark, path, ACTION_SCHEMA)``."""
     target = target or jdbc.local_target(spark, "hourly_action_counts", HOURLY_TABLE_DDL)
-    jdbc.full_refresh(spark, hourly_counts(actions(spark, root)), target)
+    rows = source if source is not None else actions(spark, root)
+    jdbc.full_refresh(spark, hourly_counts(rows), target)
     return jdbc.read_table(spark, target)
 
 

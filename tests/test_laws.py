@@ -201,3 +201,14 @@ def test_watermarked_counts_are_exact_for_closed_windows(spark, root):
     latest = actions.actions(spark, root).agg(F.max("time")).first()[0]
     closed = {k for k, (_, end) in want.items() if end <= latest - dt.timedelta(hours=1)}
     assert closed <= set(got)
+
+
+def test_hourly_counts_from_json_files_equal_parquet(spark, root, scratch):
+    from lakeloader.sources.files import read_json
+
+    src = actions.actions(spark, root)
+    src.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(scratch + "/events")
+    from_json = actions.hourly_action_counts(
+        spark, root, source=read_json(spark, scratch + "/events", actions.ACTION_SCHEMA))
+    from_parquet = actions.hourly_action_counts(spark, root)
+    assert sorted(map(tuple, from_json.collect()), key=str) == sorted(map(tuple, from_parquet.collect()), key=str)
