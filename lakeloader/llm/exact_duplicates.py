@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from lakeloader.llm.frames import saved
 
-BLOCK_CHARS = 1024
+# Sorting samples whole blocks for the driver, so they are kept small.
+BLOCK_CHARS = 256
 
 
 def _named(parts: DataFrame, of: list[str]) -> DataFrame:
