@@ -24,6 +24,8 @@ from lakeloader.llm.wordhash import mix, shingle_sets
 BUCKETS = 128
 BAND = 4
 MANTISSA_BITS = 10
+# Groups of up to so many nodes are compared pair by pair where needed.
+SMALL_GROUP = 32
 
 _SEEDS = mix(np.arange(1, 2 * BUCKETS + 1, dtype=np.uint64))
 _FACTORS, _SHIFTS = _SEEDS[:BUCKETS] | np.uint64(1), _SEEDS[BUCKETS:]
@@ -112,10 +114,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Equal sets are merged into one node before any comparison, so exact
     copies cost nothing further. In each group of equal bands all nodes are
-    compared with one centre. Where that leaves a group in several
-    components, other centres follow, and last every node outside the
-    group's first component is compared with the nodes of other components,
-    so no link inside a group is missed.
+    compared with the most central one, which shares most bands with others.
+    Groups that stay in several components are gone over again: small ones
+    pair by pair across components, large ones with one further centre a
+    round, until a round joins nothing. The work thus grows with the size of
+    a group, not with its square. What it can miss are two texts of a large
+    group that are near each other but too far from all centres.
     """
     rows = texts(docs, id_col, text_col)
     sketches = saved(map_batches(
@@ -127,42 +131,39 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Repeated ids can give one node several sets; any of them stands for it.
     nodes = classes.dropDuplicates(["node"])
     members = nodes.select("node", F.posexplode("sketch")).select(F.xxhash64("pos", "col").alias("band"), "node")
-    groups = members.groupBy("band").agg(F.count("*").alias("n"), F.min("node").alias("centre")).where("n > 1")
-    shared = saved(members.join(groups.select("band", "centre"), "band"))
+    groups = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = saved(members.join(groups, "band"))
+    central = shared.groupBy("node").agg(F.sum("size").alias("reach"))
+    shared_by = shared.join(central, "node").groupBy("band").agg(
+        F.max_by("node", F.struct("reach", -F.col("node"))).alias("centre"))
     involved = shared.select(F.col("node").alias("doc_id")).distinct()
     sets = saved(map_batches(
         rows.join(involved, "doc_id", "left_semi"), _shingles, "node long, shingles array<long>"
     ).dropDuplicates(["node"]))
 
-    links = saved(_links(shared.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")),
-                         nodes, sets, percent))
+    pairs = shared.join(shared_by, "band").where("node <> centre").select(
+        F.least("centre", "node").alias("a"), F.greatest("centre", "node").alias("b"))
+    found = saved(connected_components(_links(pairs, nodes, sets, percent)))
     rounds = 0
     while True:
-        found = saved(connected_components(links))
-        label = F.coalesce("component", "node")
-        marked = shared.select("band", "node").join(found, "node", "left").select("band", "node", label.alias("label"))
-        mixed = marked.groupBy("band").agg(
-            F.min("label").alias("main"), F.max("label").alias("other"), F.count("*").alias("size")).where("main <> other")
-        marked = saved(marked.join(mixed.select("band", "main", "size"), "band"))
-        outside = marked.where("label <> main")
-        n_rows, n_pairs = marked.agg(
-            F.count("*"), F.coalesce(F.sum(F.when(F.col("label") != F.col("main"), F.col("size"))), F.lit(0))).first()
-        if not n_rows:
-            break
-        rounds += 1
-        last = n_pairs <= 20 * n_rows or rounds > 4
-        if not last:  # one more centre for each group, drawn anew each round
-            outside = outside.groupBy("band").agg(
-                F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(rounds))).alias("one")
-            ).select("band", "one.node", "one.label")
-        pairs = marked.select("band", F.col("node").alias("b"), F.col("label").alias("label_b")).join(
-            outside.select("band", F.col("node").alias("a"), F.col("label").alias("label_a")), "band"
+        marked = shared.join(found, "node", "left").select(
+            "band", "node", "size", F.coalesce("component", "node").alias("label"))
+        mixed = marked.groupBy("band").agg(F.min("label").alias("main"), F.max("label").alias("other")).where("main <> other")
+        mixed = saved(marked.join(mixed.select("band", "main"), "band"))
+        # The small groups are settled by the first round.
+        centres = mixed.where((F.col("size") > SMALL_GROUP) & (F.col("label") != F.col("main"))).groupBy("band").agg(
+            F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(rounds))).alias("one")).select("band", "one.*")
+        if not rounds:
+            centres = centres.union(mixed.where(F.col("size") <= SMALL_GROUP).select("band", "node", "label"))
+        across = mixed.select("band", F.col("node").alias("b"), F.col("label").alias("label_b")).join(
+            centres.select("band", F.col("node").alias("a"), F.col("label").alias("label_a")), "band"
         ).where("label_a <> label_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links = saved(found.select(F.col("component").alias("a"), F.col("node").alias("b")).union(
-            _links(pairs, nodes, sets, percent)))
-        if last:
-            found = saved(connected_components(links))
+        links = saved(_links(across, nodes, sets, percent))
+        if links.isEmpty():
             break
+        known = found.select(F.col("component").alias("a"), F.col("node").alias("b"))
+        found = saved(connected_components(known.union(links)))
+        rounds += 1
 
     by_set = classes.join(found, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component_id"))
     return sketches.join(by_set, same_set, "left").select(
