@@ -43,7 +43,8 @@ def fair_sample(df: DataFrame, rows: int) -> DataFrame:
 
 
 def in_one_task(sample: DataFrame, work: Callable[[pa.Table], bytes]) -> bytes:
-    """The result of ``work`` on a sample of bounded size, made by one task."""
+    """The result of ``work`` on a sample of bounded size, made by one task;
+    nothing for an empty sample."""
     ship_this_package(sample.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +52,8 @@ def in_one_task(sample: DataFrame, work: Callable[[pa.Table], bytes]) -> bytes:
         yield pa.record_batch({"result": pa.array([work(pa.Table.from_batches(own)) if own else b""], pa.binary())})
 
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id", "text"))
-    return bytes(ordered.mapInArrow(run, "result binary").first()["result"])
+    found = ordered.mapInArrow(run, "result binary").first()
+    return bytes(found["result"]) if found else b""
 
 
 def list_column(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:

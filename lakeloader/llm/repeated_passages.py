@@ -69,13 +69,14 @@ def _prefixes(length: int):
 def _branches(length: int):
     """The windows that stand below the prefixes listed with each text."""
     def step(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
         for k, (prefix, whole) in enumerate(_windows(batch["text"], length)):
+            if not batch["prefixes"][k].is_valid:
+                continue
             at = np.flatnonzero(np.isin(signed(prefix), batch["prefixes"][k].values.to_numpy()))
             if len(at):
                 yield pa.record_batch({
-                    "prefix": signed(prefix[at]), "window": signed(whole[at]), "doc_id": np.full(len(at), ids[k]),
-                    "version": np.full(len(at), versions[k]), "place": at.astype(np.int32)})
+                    "prefix": signed(prefix[at]), "window": signed(whole[at]), "doc_id": np.full(len(at), batch["doc_id"][k].as_py()),
+                    "version": np.full(len(at), batch["version"][k].as_py()), "place": at.astype(np.int32)})
     return step
 
 
@@ -121,8 +122,9 @@ def remove_repeated_passages(
     ).select(*key, F.explode("prefixes").alias("prefix"))
     inner = prefixes.groupBy("prefix").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     listed = prefixes.join(inner, "prefix").groupBy(*key).agg(F.collect_set("prefix").alias("prefixes"))
+    # Both joins of the texts are left joins, so that Spark shuffles these once.
     windows = map_batches(
-        rows.join(listed, key), _branches(length),
+        rows.join(listed, key, "left"), _branches(length),
         "prefix long, window long, doc_id long, version long, place int")
     deep = windows.groupBy("prefix", "window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     repeats = windows.join(deep.select("prefix", "window", "low"), ["prefix", "window"]).where("doc_id > low")

@@ -37,7 +37,8 @@ SENSITIVE = re.compile(
 _FRAGMENTS = ("pass", "secret", "token", "key", "credential", "bearer", "authori", "signature")
 # Letters and digits, mixed, in one run of 16 characters or more.
 _CANDIDATE = re.compile(r"(?=[A-Za-z+/_~-]*[0-9])(?=[0-9+/_~-]*[A-Za-z])[A-Za-z0-9+/_~-]{16,}={0,2}")
-_WORD = re.compile(r"[A-Za-z]{4,}")
+# A whole word, not a piece of a string that might be a key itself.
+_WORD = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z]{4,}(?![A-Za-z0-9+/])")
 
 # Characters around a sensitive word that count as near it.
 REACH = 120
