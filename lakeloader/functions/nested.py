@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def flatten_one_level(df: DataFrame, struct_col: str, keep: list[str] | None = None) -> DataFrame:
@@ -47,12 +48,22 @@ def json_fields(text: Column, *names: str) -> Column:
     A number comes back as its literal, a nested value as JSON text; a
     missing key, a JSON null or malformed text gives null.
     """
-    return F.json_tuple(text, *names).alias(*names)
+    whole = F.when(F.size(F.from_json(_in_array(text), "array<string>")) == 1, text)
+    return F.json_tuple(whole, *names).alias(*names)
+
+
+def _in_array(text: Column) -> Column:
+    """JSON text as the only element of an array. The parser stops at the end
+    of a value and ignores what follows; inside an array it can't."""
+    return F.concat(F.lit("["), text, F.lit("]"))
 
 
 def parse_json(text: Column, schema) -> Column:
     """Parse JSON text with a declared schema; malformed text gives nulls."""
-    return F.from_json(text, schema)
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    found = F.from_json(_in_array(text), T.ArrayType(schema))
+    return F.when(F.size(found) == 1, F.get(found, 0))
 
 
 def to_json_text(c: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloader.functions.dates import parse_event_time, utc_date
+from lakeloader.functions.nested import parse_json
 
 _S = T.StringType()
 _MAP = T.MapType(T.StringType(), T.StringType())
@@ -108,7 +109,7 @@ def envelope_records(body: Column, fields: list[str] | None = None) -> Column:
     without losing the rest of its record.
     """
     schema = T.StructType().add("Records", T.ArrayType(record_schema(fields)))
-    return F.from_json(body, schema)["Records"]
+    return parse_json(body, schema)["Records"]
 
 
 def flatten_records(df: DataFrame, records: str | Column = "Records",
@@ -152,8 +153,9 @@ def unparsed_reason(body: Column) -> Column:
     'no_records' when ``Records`` is missing, null or not an array;
     'empty_records' when it is an empty array.
     """
-    records = envelope_records(body)
-    return (F.when(F.json_object_keys(body).isNull(), F.lit("invalid_json"))
+    records = envelope_records(body, [])
+    whole = parse_json(body, T.StructType().add("Records", T.StringType()))
+    return (F.when(F.json_object_keys(body).isNull() | whole.isNull(), F.lit("invalid_json"))
             .when(records.isNull(), F.lit("no_records"))
             .when(F.size(records) == 0, F.lit("empty_records")))
 

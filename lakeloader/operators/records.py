@@ -17,23 +17,25 @@ from lakeloader.functions import text as tx
 from lakeloader.functions.dates import parse_short_date
 from lakeloader.functions.numeric import finite_from_text, int_from_text, is_integer_text
 
-# Split on commas that are outside double quotes: a comma followed by an even
-# number of quote characters up to the end of the line.
-_CSV_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_QUOTED = r'^"(.*)"$'
+# A field after its comma. Quotes count only where a field begins with one,
+# after spaces if any. Such a field ends at the first comma after the closing
+# quote, or at the end of the line if no quote closes it.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_CSV_FIELD = rf',( *"{_INSIDE_QUOTES}(?:"[^,]*+|\z)|[^,]*+)'
 
 
 def csv_fields(line: Column) -> Column:
-    """Quote-aware comma split; each field stripped of surrounding white
-    space and, when quoted, of its quotes (a doubled quote inside becomes
-    one quote). Lines without a quote character take a plain split."""
-    raw = F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(F.split(line, _CSV_COMMA, -1))
+    """Quote-aware comma split, from left to right; each field without its
+    quotes (a doubled quote inside becomes one quote) and without surrounding
+    white space. Lines without a quote character take a plain split."""
+    raw = F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), F.lit(1)))
 
     def unquote(p: Column) -> Column:
-        s = tx.strip(p)
-        return F.when(s.rlike("(?s)" + _QUOTED),
-                      F.regexp_replace(F.regexp_extract(s, "(?s)" + _QUOTED, 1), '""', '"')
-                      ).otherwise(s)
+        p = F.ltrim(p)
+        inside = F.regexp_extract(p, f'^"({_INSIDE_QUOTES})', 1)
+        after = F.regexp_extract(p, f'(?s)^"{_INSIDE_QUOTES}"?(.*)$', 1)
+        return tx.strip(F.when(F.startswith(p, F.lit('"')), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(p))
 
     return F.transform(raw, unquote)
 
@@ -55,7 +57,7 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
     """Typed price rows with the first failed check as ``reject_reason``.
 
     Checks, in order: at least 6 fields (extras ignored); field 1 an
-    existing ``d-MMM-yy`` date; fields 2-5 finite decimal numbers; field 6
+    existing ``d-MMM-yy`` date; fields 2-5 decimal numbers that are finite as FLOAT; field 6
     ``-`` (no volume) or a whole number in INT range.
     """
     df = data_lines(lines).withColumn("_f", csv_fields(F.col("text")))
@@ -64,7 +66,8 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
         return F.get(F.col("_f"), i)
 
     date = parse_short_date(f(0))
-    prices = [finite_from_text(f(i)) for i in range(1, 5)]
+    as_float = [finite_from_text(f(i)).cast("float") for i in range(1, 5)]
+    prices = [F.when(F.abs(p) != float("inf"), p) for p in as_float]
     vol_text = f(5)
     volume = F.when(vol_text == "-", F.lit(None).cast("int")).otherwise(int_from_text(vol_text))
     volume_ok = (vol_text == "-") | volume.isNotNull()
@@ -75,7 +78,7 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
     return df.select(
         *[c for c in lines.columns],
         date.alias("date"),
-        *[p.cast("float").alias(n) for p, n in zip(prices, ["open", "high", "low", "close"])],
+        *[p.alias(n) for p, n in zip(prices, ["open", "high", "low", "close"])],
         volume.alias("volume"),
         reason.alias("reject_reason"),
     )

@@ -49,9 +49,9 @@ ENRICHED_SCHEMA = T.StructType([
     T.StructField("age", T.LongType()),
 ])
 
-HOURLY_TABLE_DDL = ('"action" VARCHAR(1024), "window_start" TIMESTAMP NOT NULL, '
+HOURLY_TABLE_DDL = ('"action" VARCHAR(32672), "window_start" TIMESTAMP NOT NULL, '
                     '"window_end" TIMESTAMP NOT NULL, "n" BIGINT NOT NULL')
-ACTION_COUNT_DDL = '"action" VARCHAR(1024), "n" BIGINT NOT NULL'
+ACTION_COUNT_DDL = '"action" VARCHAR(32672), "n" BIGINT NOT NULL'
 
 
 def actions(spark: SparkSession, root: str) -> DataFrame:
@@ -216,8 +216,10 @@ def stream_progress(spark: SparkSession, root: str, checkpoint: str | None = Non
 # --- files and formats -----------------------------------------------------
 
 def json_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Action rows from JSON-lines files, schema inferred from the data."""
-    return read_json(spark, path).select(*COLUMNS)
+    """Action rows from JSON-lines files, schema inferred from the data; a
+    column that no row has a value for is null."""
+    found = read_json(spark, path)
+    return found.select(*[c if c in found.columns else F.lit(None).cast("string").alias(c) for c in COLUMNS])
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -322,19 +324,14 @@ ACTION_CATEGORIES = [
     ("Share", "content"), ("Download", "content"),
 ]
 
-MAX_LOCAL_LOOKUP_ROWS = 100_000
-
 
 def category_counts(spark: SparkSession, root: str, lookup=None) -> DataFrame:
     """Rows per category of a small local lookup (pandas frame or list of
     (action, category) pairs); unknown or null actions count under a null
-    category. The lookup is built on the driver, so its size is known and
-    it is broadcast."""
+    category. Spark broadcasts the lookup if it is small enough."""
     pairs = ACTION_CATEGORIES if lookup is None else lookup
-    if len(pairs) > MAX_LOCAL_LOOKUP_ROWS:
-        raise ValueError("local lookup too large to broadcast; load it as a table instead")
     cats = spark.createDataFrame(pairs, "action string, category string")
-    joined = actions(spark, root).select("action").join(F.broadcast(cats), "action", "left")
+    joined = actions(spark, root).select("action").join(cats, "action", "left")
     return group_count(joined.select("category"), ["category"])
 
 

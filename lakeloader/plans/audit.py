@@ -8,6 +8,7 @@ file's JSON envelope).
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.errors import AnalysisException
@@ -91,7 +92,7 @@ ROWS_PER_DATE_SQL = "SELECT CAST(date AS DATE) AS date, count(*) AS n FROM {src}
 
 def rows_per_date(spark: SparkSession, root: str, out: str | None = None,
                   checkpoint: str | None = None, poll_s: float = 0.5,
-                  timeout_s: float = 1800, on_poll=None) -> DataFrame:
+                  timeout_s: float | None = None, on_poll=None) -> DataFrame:
     """Run the streaming audit job and, while it runs, count rows per date
     of its committed output by path with batch SQL. Returns the final count
     once the stream has consumed every delivered file."""
@@ -103,11 +104,12 @@ def rows_per_date(spark: SparkSession, root: str, out: str | None = None,
 
 
 def query_while_running(spark: SparkSession, query, out: str, poll_s: float = 0.5,
-                        timeout_s: float = 1800, on_poll=None) -> DataFrame:
+                        timeout_s: float | None = None, on_poll=None) -> DataFrame:
     """Count rows per date of a running stream's Parquet output ``out``
     every ``poll_s`` seconds (each snapshot goes to ``on_poll`` when given),
-    wait for the stream to finish, and return the final count."""
-    deadline = time.time() + timeout_s
+    wait for the stream to finish, and return the final count. With
+    ``timeout_s``, a stream that takes longer is stopped and raises."""
+    deadline = math.inf if timeout_s is None else time.time() + timeout_s
     while query.isActive and time.time() < deadline:
         # Reading the sink folder honours its commit log: only files of
         # completed micro-batches are visible. Before the first commit the

@@ -17,7 +17,7 @@ from lakeloader.sinks import jdbc
 from lakeloader.sources.urls import fetch_lines
 
 TABLE = "gender_lines"
-LOOKUP_TABLE_DDL = '"name" VARCHAR(32000), "gender" VARCHAR(32000)'
+LOOKUP_TABLE_DDL = '"name" VARCHAR(32672), "gender" VARCHAR(32672)'
 
 
 class BadLookupLines(ValueError):

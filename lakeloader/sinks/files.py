@@ -18,7 +18,10 @@ TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _TEXT_OPTIONS = {
     "csv": {"header": "true", "quote": '"', "escape": '"', "timestampFormat": TIMESTAMP_TEXT,
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "nullValue": "\\N"},
+            "nullValue": "\\N",
+            # Text may hold line breaks. A file read that way is one task's
+            # work, so no file gets more than a million rows.
+            "multiLine": "true", "maxRecordsPerFile": "1000000"},
     "json": {"timestampFormat": TIMESTAMP_TEXT},
 }
 

@@ -95,6 +95,20 @@ def table_columns(spark: SparkSession, target: JdbcTarget) -> dict[str, str]:
         conn.close()
 
 
+def longest_texts(spark: SparkSession, target: JdbcTarget, columns: Sequence[str]) -> dict[str, int]:
+    """Length of the longest value in each of the table's text columns."""
+    if not columns:
+        return {}
+    conn = connect(spark, target)
+    try:
+        sizes = ", ".join(f"MAX(LENGTH({target.q(c)}))" for c in columns)
+        rs = conn.createStatement().executeQuery(f"SELECT {sizes} FROM {target.qualified}")
+        rs.next()
+        return {c: rs.getInt(k) for k, c in enumerate(columns, 1)}
+    finally:
+        conn.close()
+
+
 def _text_types(columns: dict[str, str]) -> dict[str, str]:
     return {c: t for c, t in columns.items() if "(" in t}
 
@@ -125,6 +139,19 @@ class _Staged:
         self.row_key = [c for c in row_key if c not in self.columns]
         self.table = target.staging()
         _writer(df.select(*self.columns, *self.row_key), self.table, "overwrite").save()
+        try:
+            self._refuse_long_text(spark)
+        except Exception:
+            self.drop(spark)
+            raise
+
+    def _refuse_long_text(self, spark: SparkSession) -> None:
+        """Text is never cut to fit: raise before the target is touched."""
+        text = [c for c in self.columns if c in self.text_types]
+        for c, longest in longest_texts(spark, self.table, text).items():
+            room = int(self.text_types[c].partition("(")[2].rstrip(")"))
+            if longest > room:
+                raise ValueError(f"column {c} of {self.target.table} holds {room} characters; a value has {longest}")
 
     def value(self, c: str, alias: str = "s") -> str:
         """A staged column converted to the target's declared text type (the
@@ -145,10 +172,16 @@ class _Staged:
         return (f"INSERT INTO {self.target.qualified} ({names}) SELECT {values} "
                 f"FROM {self.distinct_rows()} d {where}")
 
-    def key_match(self, keys: Sequence[str], t: str, d: str) -> str:
+    def key_matches(self, keys: Sequence[str], t: str, d: str) -> list[tuple[str, str]]:
+        """(which rows of ``d``, how they match ``t``): plain equality for rows
+        without a null in the key, which databases match by index or hash,
+        and a null-safe comparison for the others."""
         q = self.target.q
-        return " AND ".join(
+        some_null = " OR ".join(f"{d}.{q(k)} IS NULL" for k in keys)
+        equal = " AND ".join(f"{t}.{q(k)} = {d}.{q(k)}" for k in keys)
+        null_safe = " AND ".join(
             f"({t}.{q(k)} = {d}.{q(k)} OR ({t}.{q(k)} IS NULL AND {d}.{q(k)} IS NULL))" for k in keys)
+        return [(f"NOT ({some_null})", equal), (f"({some_null})", null_safe)]
 
     def drop(self, spark: SparkSession) -> None:
         execute(spark, self.target, [f"DROP TABLE {self.table.qualified}"])
@@ -194,9 +227,9 @@ def upsert(spark: SparkSession, df: DataFrame, target: JdbcTarget, keys: Sequenc
     leaves the table unchanged."""
     staged = _Staged(spark, df, target)
     try:
-        delete = (f"DELETE FROM {target.qualified} WHERE EXISTS (SELECT 1 FROM {staged.distinct_rows()} d "
-                  f"WHERE {staged.key_match(keys, target.qualified, 'd')})")
-        return execute(spark, target, [delete, staged.insert()])[1]
+        deletes = [f"DELETE FROM {target.qualified} WHERE EXISTS (SELECT 1 FROM {staged.distinct_rows()} d "
+                   f"WHERE {rows} AND {match})" for rows, match in staged.key_matches(keys, target.qualified, "d")]
+        return execute(spark, target, [*deletes, staged.insert()])[-1]
     finally:
         staged.drop(spark)
 
@@ -211,9 +244,9 @@ def insert_new(spark: SparkSession, df: DataFrame, target: JdbcTarget, keys: Seq
     """
     staged = _Staged(spark, df, target)
     try:
-        absent = (f"WHERE NOT EXISTS (SELECT 1 FROM {target.qualified} t "
-                  f"WHERE {staged.key_match(keys, 't', 'd')})")
-        return execute(spark, target, [staged.insert(absent)])[0]
+        inserts = [staged.insert(f"WHERE {rows} AND NOT EXISTS (SELECT 1 FROM {target.qualified} t WHERE {match})")
+                   for rows, match in staged.key_matches(keys, "t", "d")]
+        return sum(execute(spark, target, inserts))
     finally:
         staged.drop(spark)
 

@@ -9,16 +9,18 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 1800) -> StreamingQuery:
+def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> StreamingQuery:
     """Process everything available now, in bounded micro-batches, then stop.
+    With ``timeout_s``, a stream that takes longer is stopped and raises.
 
     Restarting with the same ``checkpoint`` resumes after the last committed
     batch, so old input is neither lost nor counted twice.
     """
     query = (writer.option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"stream did not finish within {timeout_s} s")
     if query.exception() is not None:
@@ -70,7 +72,8 @@ class ProgressRecorder(StreamingQueryListener):
 
     def reports(self, query: StreamingQuery, wait_s: float = 60) -> list[tuple[int, int, int]]:
         """All reports of ``query``, once its termination has been seen."""
-        self._ended_event(str(query.id)).wait(wait_s)
+        if not self._ended_event(str(query.id)).wait(wait_s):
+            raise TimeoutError(f"the end of the stream was not reported within {wait_s} s")
         with self._lock:
             return list(self._reports.get(str(query.id), []))
 
