@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from lakeloader.llm.frames import saved
 
+# A small graph is kept in few partitions, as each costs files in every pass.
+ROWS_PER_TASK = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node in ``links`` (a, b); the component is
@@ -34,6 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
+        edges = edges.coalesce(state[0] // ROWS_PER_TASK + 1)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
