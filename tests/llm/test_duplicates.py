@@ -1,10 +1,12 @@
 """Exact copies, near copies and repeated passages against plain versions."""
 
+import random
 import re
 from collections import defaultdict
 
 import numpy as np
 
+from lakeloader.llm import near_duplicates as near
 from lakeloader.llm.components import connected_components
 from lakeloader.llm.exact_duplicates import exact_duplicates
 from lakeloader.llm.near_duplicates import estimated_similarity, near_duplicates, registers
@@ -43,20 +45,46 @@ def test_exact_copies_of_repeated_and_unnamed_rows(odd_docs, rows, no_docs):
     assert exact_duplicates(no_docs).count() == 0
 
 
+def near_groups(sets: dict) -> dict:
+    """Smallest id of each document's group, from all pairs."""
+    group = {k: k for k in sets}
+    links = [(a, b) for a in sets for b in sets
+             if a < b and sets[a] & sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    before = None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return group
+
+
 def test_near_copies(docs, rows):
     sets = {r[0]: shingles(r[1]) for r in rows}
-    group = {k: k for k in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                shared = len(sets[a] & sets[b])
-                if shared and 100 * shared >= 75 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+    group = near_groups(sets)
     found = by_id(near_duplicates(docs))
     assert {k: (len(s), group[k], group[k] == k) for k, s in sets.items()} == {
         k: (r["n_shingles"], r["component_id"], r["kept"]) for k, r in found.items()}
 
 
+def test_large_group_of_near_copies_in_several_blocks(spark, monkeypatch):
+    """Variants of one text, most of them just too far apart for a link, so
+    that the group has many components and no text is near all others."""
+    monkeypatch.setattr(near, "SMALL_GROUP", 4)
+    monkeypatch.setattr(near, "BLOCK_NODES", 20)
+    chance = random.Random(3)
+    base = [f"w{k}" for k in range(200)]
+    rows = []
+    for k in range(150):
+        own = list(base)
+        for at in chance.sample(range(200), chance.choice([2, 4, 6, 8])):
+            own[at] = f"x{chance.randrange(3)}"
+        rows.append((k, " ".join(own)))
+    group = near_groups({k: shingles(t) for k, t in rows})
+    assert 5 < len(set(group.values())) < 145
+    found = by_id(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {k: r["component_id"] for k, r in found.items()} == group
+
+
 def test_near_copies_of_odd_rows(odd_docs, no_docs):
     unnamed = [r for r in near_duplicates(odd_docs).collect() if r["doc_id"] is None]
     assert [(r["component_id"], r["kept"]) for r in unnamed] == [(None, True)] * 2
