@@ -116,26 +116,22 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 def sequence_rank(df: DataFrame, order: Sequence[Column], rank_name: str = "rank") -> DataFrame:
     """Number all rows 1..N in a total order, without one global partition.
 
-    The rows are range-partitioned by the order, each partition numbers its
-    own rows, and a small table of per-partition counts (one row per
-    partition) supplies the offsets. The partition ids are written once
-    (a reliable checkpoint in the shared checkpoint folder) so that both
-    uses see the same ids even if adaptive execution re-plans the reads.
+    The rows are range-partitioned by the order and sorted once. An
+    increasing id then holds each row's partition and its place there, and a
+    small table of per-partition counts (one row per partition) supplies the
+    offsets. The ids are written once (a reliable checkpoint in the shared
+    checkpoint folder), so that both uses see the same ones.
     """
-    ranged = (df.repartitionByRange(*order)
-              .withColumn("_pid", F.spark_partition_id())
+    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_id", F.monotonically_increasing_id())
+              .select(*df.columns, F.shiftright("_id", 33).alias("_pid"),
+                      F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_place"))
               .checkpoint(eager=True))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"),
-    )
-    return (local.join(F.broadcast(offsets), "_pid")
-            .withColumn(rank_name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int"))
-            .drop("_pid", "_local", "_offset"))
+    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
+    return placed.join(F.broadcast(offsets), "_pid").select(
+        *df.columns, (F.col("_offset") + F.col("_place") + 1).cast("int").alias(rank_name))
 
 
 def count_rows(df: DataFrame, name: str = "n") -> DataFrame:

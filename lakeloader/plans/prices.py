@@ -121,12 +121,11 @@ def daily_change(spark: SparkSession, root: str) -> DataFrame:
     """Close change against the previous loaded day of the same feed."""
     got = loaded(spark, root).select("feed", "date", "close")
     w = Window.partitionBy("feed").orderBy("date")
-    prev = got.select("feed", "date", F.lag("date").over(w).alias("prev_date"),
+    prev = got.select("feed", "date", "close", F.lag("date").over(w).alias("prev_date"),
                       F.lag("close").over(w).alias("prev_close"))
     change = F.when(F.col("prev_close") != 0,
-                    F.col("_close").cast("double") / F.col("prev_close").cast("double") - 1)
-    return (prev.join(got.select("feed", "date", F.col("close").alias("_close")), ["feed", "date"])
-            .select("feed", "date", "prev_date", "prev_close", change.alias("change")))
+                    F.col("close").cast("double") / F.col("prev_close").cast("double") - 1)
+    return prev.select("feed", "date", "prev_date", "prev_close", change.alias("change"))
 
 
 def monthly_ohlc(spark: SparkSession, root: str) -> DataFrame:

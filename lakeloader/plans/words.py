@@ -65,7 +65,7 @@ def ranked_counts(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Running counts sorted after aggregation (complete mode), each token
     ranked 1..N by count descending then word."""
     base = out or work_dir(spark, "word_ranks")
-    counts = token_counts(line_stream(spark, root)).orderBy(*rank_order())
+    counts = token_counts(line_stream(spark, root))
     writer = counts.writeStream.outputMode("complete").foreachBatch(
         ss.replace_files(f"{base}/out", transform=lambda b: sequence_rank(b, rank_order())))
     run_available(writer, f"{base}/checkpoint")

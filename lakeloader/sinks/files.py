@@ -11,8 +11,7 @@ from pyspark.sql import types as T
 # Timestamps written as text keep microseconds and an explicit offset, so a
 # text copy reads back to the same instant. CSV keeps surrounding spaces
 # (its writer trims them by default) and writes null as \N, so that null and
-# the empty string (written as "") stay apart; a text value that is exactly
-# \N reads back as null.
+# the empty string (written as "") stay apart.
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _TEXT_OPTIONS = {
@@ -28,8 +27,14 @@ _TEXT_OPTIONS = {
 
 def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
                 partition_by: Sequence[str] = (), options: dict | None = None) -> str:
-    """Write ``df`` in ``fmt``; the default mode fails if ``path`` exists."""
+    """Write ``df`` in ``fmt``; the default mode fails if ``path`` exists.
+
+    With ``partition_by`` the rows are first brought together by these
+    columns, so a partition gets few files; a large one is still split.
+    """
     opts = {**_TEXT_OPTIONS.get(fmt, {}), **(options or {})}
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format(fmt).options(**opts)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -74,16 +79,28 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType, fmt: str
         return spark.createDataFrame([], schema)
 
 
+def _each_text(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to its text columns."""
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.select(*[change(F.col(c)).alias(c) if c in text else F.col(c) for c in df.columns])
+
+
 def convert_format(spark: SparkSession, df: DataFrame, path: str, fmt: str,
                    verify: bool = True, mode: str = "errorifexists", source_digest=None) -> DataFrame:
     """Write a copy of ``df`` in ``fmt`` and read it back with ``df``'s schema.
 
     With ``verify`` the copy must hold the same rows as the source, or the
     call raises. ``source_digest`` (from ``content_digest(df).first()``)
-    saves re-reading the source when several copies are made.
+    saves re-reading the source when several copies are made. In CSV files,
+    where ``\\N`` means null, a text of backslashes and an N gets one more
+    backslash, which the returned copy does not have.
     """
-    write_files(df, path, fmt, mode=mode)
+    marked = df if fmt != "csv" else _each_text(
+        df, lambda c: F.when(c.rlike(r"^\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
+    write_files(marked, path, fmt, mode=mode)
     copy = read_files(spark, path, fmt, schema=df.schema)
+    if fmt == "csv":
+        copy = _each_text(copy, lambda c: F.when(c.rlike(r"^\\{2,}N\z"), F.substring(c, 2, 1 << 30)).otherwise(c))
     if verify:
         want = source_digest if source_digest is not None else content_digest(df).first()
         if content_digest(copy).first() != want:

@@ -117,7 +117,9 @@ def _writer(df: DataFrame, target: JdbcTarget, mode: str):
     opts = {"url": target.url, "dbtable": target.qualified, "batchsize": str(target.batchsize)}
     if target.num_partitions:
         opts["numPartitions"] = str(target.num_partitions)
-    return df.write.format("jdbc").mode(mode).options(**opts).options(**target.properties)
+    # Spark narrows the last stage to the number of connections. A shuffle
+    # before it keeps the stages that make the rows as wide as they were.
+    return df.hint("rebalance").write.format("jdbc").mode(mode).options(**opts).options(**target.properties)
 
 
 def read_table(spark: SparkSession, target: JdbcTarget) -> DataFrame:

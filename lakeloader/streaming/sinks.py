@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakeloader.sinks import jdbc
 
@@ -87,7 +86,7 @@ def batch_folders(path: str, fmt: str = "parquet",
 class FileLinesWriter:
     """A row writer for ``writeStream.foreach``: each (partition, epoch)
     writes its rows as lines to one file under a shared folder. Rows hold
-    one text column (see ``as_json_text``), written as is.
+    one text column, written as is.
 
     Files are opened through pyarrow's filesystem layer, so the folder may be
     on any filesystem pyarrow reaches (local, HDFS, object stores). A replayed
@@ -116,8 +115,3 @@ class FileLinesWriter:
             self._fs.move(self._tmp, self._final)
         else:
             self._fs.delete_file(self._tmp)
-
-
-def as_json_text(df: DataFrame) -> DataFrame:
-    """Rows rendered as one JSON object per row (column ``value``)."""
-    return df.select(F.to_json(F.struct(*df.columns)).alias("value"))

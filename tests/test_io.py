@@ -88,3 +88,10 @@ def test_prefixed_join_can_be_written(spark, scratch):
     assert joined.columns == ["key", "value", "rec_key", "rec_value"]
     write_files(joined, os.path.join(scratch, "j"))
     assert sorted(map(tuple, joined.collect())) == [(1, "x", 1, "val_1"), (1, "x", 1, "val_1b")]
+
+
+def test_csv_copy_keeps_text_equal_to_the_null_marker(spark, scratch):
+    texts = ["\\N", "\\\\N", "N", "\\N\n", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, v string")
+    copy = convert_format(spark, df, os.path.join(scratch, "marker"), "csv")
+    assert [r["v"] for r in copy.orderBy("k").collect()] == texts
