@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from lakeloader.llm.frames import saved
 
-# A small graph is kept in few partitions, as each costs files in every pass.
+# A pass has several shuffles. A small graph goes through them in few tasks,
+# as each task costs time and files whatever it holds.
 ROWS_PER_TASK = 100_000
 
 
@@ -22,22 +23,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     spot.
     """
     edges = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    before, state = None, (edges.count(),)
+    while state != before:
+        before, tasks = state, state[0] // ROWS_PER_TASK + 1
+        edges = edges.coalesce(tasks)
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        edges = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        hung = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = hung.coalesce(tasks).distinct().coalesce(tasks)
         low = edges.groupBy("a").agg(F.min("b").alias("low"))
-        hung = edges.join(low, "a")
+        hung = edges.join(low, "a").coalesce(tasks)
         edges = saved(
             hung.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .union(low.select("a", F.col("low").alias("b"))).distinct()
+            .union(hung.select("a", F.col("low").alias("b"))).coalesce(tasks).distinct().coalesce(tasks)
         )
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-        edges = edges.coalesce(state[0] // ROWS_PER_TASK + 1)
+        state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
