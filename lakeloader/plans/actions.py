@@ -9,13 +9,13 @@ Input table ``action_log``: ``event_id``, ``person_id``, ``action``, ``time``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloader.functions.dates import utc_date
 from lakeloader.functions.nested import json_fields, pack, parse_json, to_json_text
-from lakeloader.operators.relational import group_count, windowed_count
+from lakeloader.operators.relational import first_per_key, group_count, windowed_count
 from lakeloader.session import load_table, ship_this_package, table_path, unique_name, work_dir
 from lakeloader.sinks import catalog, jdbc
 from lakeloader.sinks.files import (TIMESTAMP_TEXT, content_digest, convert_format, read_files,
@@ -346,6 +346,28 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.floor(delay_us / F.lit(1_000_000))).cast("long").alias("max_delay_s"))
 
 
+def sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's actions in sessions, which end where more than 30
+    minutes pass without an action. Of an event's copies the first received
+    one counts; events without time are left out.
+
+    Two actions in one half-hour slot always share a session, so events are
+    first reduced to their slots. However many actions a person has, the
+    window over a person then sees at most 48 rows a day.
+    """
+    events = first_per_key(actions(spark, root).select("event_id", "person_id", "time", "received_at"),
+                           ["event_id"], ["received_at"]).where(F.col("time").isNotNull())
+    slots = events.groupBy("person_id", F.window("time", "30 minutes").alias("slot")).agg(
+        F.min("time").alias("first"), F.max("time").alias("last"), F.count(F.lit(1)).alias("n"))
+    person = Window.partitionBy("person_id").orderBy("first")
+    pause_us = F.unix_micros("first") - F.unix_micros(F.lag("last").over(person))
+    numbered = slots.withColumn("starts", F.when(pause_us > 1_800_000_000, 1).otherwise(0)).withColumn(
+        "session", F.sum("starts").over(person))
+    return numbered.groupBy("person_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum("n").alias("n_events")).drop("session")
+
+
 # --- The same results stated in SQL (DuckDB dialect, tables as views) -------
 
 _ACTION_COLUMNS_SQL = ("event_id, person_id, action, timezone('UTC', time) AS time, "
@@ -417,3 +439,15 @@ SELECT CAST(timezone('UTC', time) AS DATE) AS day, count(*) AS n,
        max(floor((epoch_us(received_at) - epoch_us(time)) / 1000000.0))::BIGINT AS max_delay_s
 FROM action_log WHERE time IS NOT NULL GROUP BY ALL
 """
+SESSIONS_SQL = f"""
+WITH events AS (SELECT person_id, time FROM ({FIRST_RECEIVED_COPY_SQL}) WHERE time IS NOT NULL),
+marked AS (
+  SELECT person_id, time,
+         coalesce(time - lag(time) OVER (PARTITION BY person_id ORDER BY time) > INTERVAL 30 MINUTE, true) AS starts
+  FROM events),
+numbered AS (
+  SELECT person_id, time, count(*) FILTER (WHERE starts) OVER (PARTITION BY person_id ORDER BY time) AS session
+  FROM marked)
+SELECT person_id, min(time) AS session_start, max(time) AS session_end, count(*) AS n_events
+FROM numbered GROUP BY person_id, session
+"""

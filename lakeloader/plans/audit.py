@@ -222,6 +222,20 @@ def distinct_ips_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> Da
         F.approx_count_distinct("sourceIPAddress", rsd).alias("distinct_ips"))
 
 
+def new_caller_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Per caller and day: distinct source addresses, and how many of them
+    the caller had used on no earlier day. All sessions of a role are one
+    caller. A sudden rise of new addresses can mean stolen credentials."""
+    arn, issuer = "userIdentity.arn", "userIdentity.sessionContext.sessionIssuer.arn"
+    recs = audit_records(spark, root, fields=[arn, issuer, "sourceIPAddress"]).select(
+        F.coalesce(issuer, arn).alias("caller"), "date", F.col("sourceIPAddress").alias("address")).dropna()
+    # An address has at most one entry per calendar day here.
+    used = recs.groupBy("caller", "address").agg(F.collect_set("date").alias("dates"))
+    days = used.select("caller", F.explode("dates").alias("date"), F.array_min("dates").alias("first"))
+    return days.groupBy("caller", "date").agg(
+        F.count(F.lit(1)).alias("addresses"), F.count_if(F.col("date") == F.col("first")).alias("new_addresses"))
+
+
 def top_users_per_account(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """The ``n`` caller identities with most records per account."""
     recs = audit_records(spark, root, fields=["recipientAccountId", "userIdentity.arn"]).select(
@@ -332,7 +346,8 @@ def sql_on_output_path(spark: SparkSession, root: str, out: str | None = None) -
 
 _RECORD_STRUCTURE = ('{"Records":[{"eventID":"VARCHAR","eventName":"VARCHAR","eventSource":"VARCHAR",'
                      '"eventTime":"VARCHAR","errorCode":"VARCHAR","recipientAccountId":"VARCHAR",'
-                     '"sourceIPAddress":"VARCHAR","userIdentity":{"arn":"VARCHAR"}}]}')
+                     '"sourceIPAddress":"VARCHAR","userIdentity":{"arn":"VARCHAR",'
+                     '"sessionContext":{"sessionIssuer":{"arn":"VARCHAR"}}}}]}')
 AUDIT_RECORDS_SQL = r"""
 WITH f AS (
   SELECT line_id, delivered_at,
@@ -346,6 +361,7 @@ WITH f AS (
          rec.eventSource AS event_source, rec.errorCode AS error_code,
          rec.recipientAccountId AS account_id, rec.sourceIPAddress AS source_ip,
          rec.userIdentity.arn AS user_arn,
+         rec.userIdentity.sessionContext.sessionIssuer.arn AS issuer_arn,
          CASE WHEN regexp_full_match(rec.eventTime,
                      '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?')
               THEN date_trunc('second', timezone('UTC', TRY_CAST(
@@ -417,3 +433,10 @@ SELECT line_id,
   regexp_extract(source_path, '^AuditLogs/(\d{12})/Trail/([^/]+)/(\d{4})/(\d{2})/(\d{2})/(.+)$', 6) AS file_name
 FROM audit_lines
 """
+NEW_CALLER_ADDRESSES_SQL = AUDIT_RECORDS_SQL + """
+, used AS (
+  SELECT DISTINCT coalesce(issuer_arn, user_arn) AS caller, CAST(ts AS DATE) AS date, source_ip FROM records
+  WHERE coalesce(issuer_arn, user_arn) IS NOT NULL AND ts IS NOT NULL AND source_ip IS NOT NULL)
+SELECT caller, date, count(*) AS addresses, count(*) FILTER (WHERE date = first) AS new_addresses
+FROM (SELECT *, min(date) OVER (PARTITION BY caller, source_ip) AS first FROM used) GROUP BY caller, date
+"""

@@ -139,6 +139,19 @@ def monthly_ohlc(spark: SparkSession, root: str) -> DataFrame:
         F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("days"))
 
 
+def revised_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose price was sent again with other values, which the
+    insert-only load ignores: the number of such lines, the loaded close, and
+    the close of the day's last valid line."""
+    valid = rec.valid(parsed(price_lines(spark, root)))
+    sent = valid.groupBy(*LOADED_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n"), F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+    days = sent.groupBy(*KEYS).agg(
+        (F.sum("n") - F.min_by("n", "first")).alias("revisions"),
+        F.min_by("close", "first").alias("close"), F.max_by("close", "last").alias("last_close"))
+    return days.where("revisions > 0")
+
+
 def close_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of close per feed (rank error
     at most 1/``accuracy`` of the feed's rows)."""
@@ -229,3 +242,11 @@ SELECT feed, date, prev_date, prev_close,
 FROM (SELECT feed, date, close, lag(date) OVER w AS prev_date, lag(close) OVER w AS prev_close
       FROM loaded WINDOW w AS (PARTITION BY feed ORDER BY date))
 """
+REVISED_DAYS_SQL = PARSED_PRICES_SQL + """
+SELECT l.feed, l.date,
+       count(*) FILTER (WHERE row(c.open, c.high, c.low, c.close, c.volume)
+                        IS DISTINCT FROM row(l.open, l.high, l.low, l.close, l.volume)) AS revisions,
+       l.close, arg_max(c.close, c.line_no) AS last_close
+FROM loaded l JOIN checked c ON c.feed IS NOT DISTINCT FROM l.feed AND c.date = l.date AND c.reason IS NULL
+GROUP BY l.feed, l.date, l.close HAVING revisions > 0
+"""
