@@ -28,7 +28,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
-    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    whole = docs.select("doc_id", "text", F.struct("*").alias("document"))
     return exact_duplicates(whole).where("kept").select("document.*")
 
 

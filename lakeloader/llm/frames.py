@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from lakeloader.session import shared_root, ship_this_package
 
@@ -14,7 +15,7 @@ from lakeloader.session import shared_root, ship_this_package
 SLICE_BYTES = 8 << 20
 
 
-def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """Run ``step`` on the rows, in slices of some megabytes, which bounds the
     memory that a task needs whatever the length of the texts."""
     ship_this_package(df.sparkSession)

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from lakeloader.llm.frames import fair_sample, in_one_task, map_batches
 from lakeloader.llm.wordhash import mix, text_runs, text_sums
@@ -163,6 +164,8 @@ def identify_languages(
 
     lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("lettered")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), lettered,
-                       *[F.struct(*[docs[c] for c in docs.columns]).alias("document")] * carry)
-    schema = "doc_id long, language string, score double, rejected boolean"
-    return map_batches(rows, step, schema + f", document {rows.schema['document'].dataType.simpleString()}" if carry else schema)
+                       *[F.struct("*").alias("document")] * carry)
+    schema = StructType.fromDDL("doc_id long, language string, score double, rejected boolean")
+    if carry:
+        schema.add(rows.schema["document"])
+    return map_batches(rows, step, schema)

@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from lakeloader.llm.language_id import identify_languages, learn_languages
+from lakeloader.llm.language_id import LanguageModel, identify_languages, learn_languages
 from lakeloader.llm.quality import learn_quality, score_quality
 
 PARTS = {"aa": ["the", "ing", "th", "er"], "bb": ["ung", "sch", "ein", "ü"], "cc": ["eau", "ç", "tion", "é"]}
@@ -45,3 +46,11 @@ def test_quality(labelled, odd_docs, no_docs, rows):
     assert score_quality(no_docs, model).count() == 0
     untaught = learn_quality(no_docs.selectExpr("doc_id", "text", "row AS label"))
     assert {r["score"] for r in score_quality(odd_docs, untaught).collect()} == {0.5}
+
+
+def test_carried_rows_keep_any_column_name(spark):
+    row = {"doc_id": 1, "text": "some words", "my column": 2, "a.b": None, "score": "x"}
+    docs = spark.createDataFrame([tuple(row.values())], "doc_id long, text string, `my column` int, `a.b` string, score string")
+    knows_none = LanguageModel([], np.empty((0, 0)), np.empty(0))
+    found = identify_languages(docs, knows_none, carry=True).first()
+    assert found["document"].asDict() == row and found["rejected"]
