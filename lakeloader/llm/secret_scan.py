@@ -7,7 +7,9 @@ zstandard. The compressor is primed with a dictionary of the words that stand
 near sensitive words all over the corpus. What counts is how many bytes the
 string adds to its compressed surroundings. A name or a repeated value adds
 few, as the dictionary or the text around it already has its parts; a key
-adds nearly its whole length, and is reported as ``novel``.
+adds nearly its whole length, and is reported as ``novel``. Strings are always
+reported whole, and those that follow each other like the lines of a key are
+searched together.
 """
 
 from __future__ import annotations
@@ -35,8 +37,13 @@ SENSITIVE = re.compile(
     "passw|passphrase|secret|token|api.?key|access.?key|private.?key|credential|bearer|authori[sz]ation|signature",
     re.ASCII | re.IGNORECASE)
 _FRAGMENTS = ("pass", "secret", "token", "key", "credential", "bearer", "authori", "signature")
-# Letters and digits, mixed, in one run of 16 characters or more.
-_CANDIDATE = re.compile(r"(?=[A-Za-z+/_~-]*[0-9])(?=[0-9+/_~-]*[A-Za-z])[A-Za-z0-9+/_~-]{16,}={0,2}")
+# Letters and digits, mixed, in one run of 16 characters or more. The look
+# back keeps long runs without a match from being tried at every character.
+_CANDIDATE = re.compile(
+    r"(?<![A-Za-z0-9+/_~-])(?=[A-Za-z+/_~-]*[0-9])(?=[0-9+/_~-]*[A-Za-z])[A-Za-z0-9+/_~-]{16,}={0,2}")
+# What joins the strings of a block: the dot between the parts of a token, or
+# white space or escaped line breaks, whose n counts to the next string.
+_BREAK = re.compile(r"\.|(?:\s|\\r?)*")
 # A whole word, not a piece of a string that might be a key itself.
 _WORD = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z]{4,}(?![A-Za-z0-9+/])")
 
@@ -47,6 +54,8 @@ DICTIONARY_WORDS = 4096
 # Added bytes per character from which a string is novel. Random letters and
 # digits carry six bits, 0.75 bytes, a character.
 NOVELTY = 0.7
+# Added bytes per character from which a string repeats none of its neighbours.
+UNREPEATED = 0.5
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -77,6 +86,19 @@ def sensitive_stretches(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def candidate_blocks(text: str) -> Iterator[list[re.Match]]:
+    """Strings that may be keys; those that only white space or a dot separate
+    are together, as the lines of a private key or the parts of a token are."""
+    block: list[re.Match] = []
+    for m in _CANDIDATE.finditer(text):
+        if block and not _BREAK.fullmatch(text, block[-1].end(), m.start()):
+            yield block
+            block = []
+        block.append(m)
+    if block:
+        yield block
+
+
 class Novelty:
     """Measures strings with a compressor that knows the given words."""
 
@@ -92,15 +114,41 @@ class Novelty:
         size = lambda text: len(self.compressor.compress(text.encode()))
         return size(before + after + string) - size(before + after)
 
+    def novel(self, text: str, start: int, end: int, block: tuple[int, int]) -> bool:
+        """Whether a part of the string is novel. Parts have at most REACH
+        characters, as long strings of few different ones compress well.
+
+        A part is measured in what surrounds its block, as random neighbours
+        would make it look usual, and must not repeat those neighbours."""
+        parts = -(-(end - start) // REACH)
+        cuts = [start + (end - start) * k // parts for k in range(parts + 1)]
+        around = lambda a, b: (text[max(0, a - REACH):a], text[b:b + REACH])
+        before, after = around(*block)
+        for a, b in zip(cuts, cuts[1:]):
+            if self.added(before, text[a:b], after) >= NOVELTY * (b - a):
+                near_before, near_after = around(a, b)
+                if (a, b) == block or self.added(near_before, text[a:b], near_after) >= UNREPEATED * (b - a):
+                    return True
+        return False
+
     def spans(self, text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-        """Novel strings in sensitive stretches that overlap no taken span."""
+        """Novel strings, always whole, that overlap none of the sorted taken
+        spans. They or others of their block reach into a sensitive stretch."""
         found = []
-        for start, end in sensitive_stretches(text):
-            for m in _CANDIDATE.finditer(text, start, end):
-                if any(a < m.end() and m.start() < b for a, _, b in taken):
-                    continue
-                before, after = text[max(0, m.start() - REACH):m.start()], text[m.end():m.end() + REACH]
-                if self.added(before, m[0], after) >= NOVELTY * len(m[0]):
+        stretches = list(sensitive_stretches(text))
+        near = passed = taken_to = 0
+        for block in candidate_blocks(text) if stretches else ():
+            while near < len(stretches) and stretches[near][1] <= block[0].start():
+                near += 1
+            if near == len(stretches):
+                break
+            if block[-1].end() <= stretches[near][0]:
+                continue
+            for m in block:
+                while passed < len(taken) and taken[passed][0] < m.end():
+                    taken_to = max(taken_to, taken[passed][2])
+                    passed += 1
+                if taken_to <= m.start() and self.novel(text, m.start(), m.end(), (block[0].start(), block[-1].end())):
                     found.append((m.start(), 3, m.end()))
         return found
 

@@ -35,6 +35,23 @@ def test_novel_secrets(spark):
     assert not any(found[k] for k in range(1, 7))
 
 
+def test_novel_secrets_are_whole(spark):
+    # Random strings made up for the test, in the forms of tokens and keys.
+    chance = random.Random(4)
+    made_up = lambda n, signs=string.ascii_letters + string.digits: "".join(chance.choice(signs) for _ in range(n))
+    long, few_signs, far, before = made_up(400), made_up(400, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"), made_up(20), made_up(300)
+    lines = [made_up(64) for _ in range(25)]
+    pem = lambda end: end.join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])
+    found = spans(find_secrets(frame(spark, [
+        f"Bearer {long} end", f"Bearer {few_signs} end", "bearer" + " so" * 36 + f"  {far} end", f"{before} is the credential",
+        pem("\n"), pem("\\n"), "bearer " + "so " * 50 + long, f"Bearer {long}.{before}"])))
+    assert [found[k] for k in range(4)] == [[("novel", key)] for key in (long, few_signs, far, before)]
+    assert found[4] == [("novel", line) for line in lines]
+    assert found[5] == [("novel", "n" + line) for line in lines]
+    assert found[6] == []
+    assert found[7] == [("novel", long), ("novel", before)]
+
+
 def test_known_personal_data(spark):
     text = "É a.b@c.de+x@y.org 1.2.3.4.5.6.7.8 300.1.1.1 or 4111 1111 1111 1111, 4111111111111112 +1 (555) 010-9999. a@b"
     plain = [("email", m[0]) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
