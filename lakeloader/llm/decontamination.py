@@ -60,10 +60,12 @@ def benchmark_passages(
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
-    containment: float = 0.8,
+    containment: float = 0.5,
 ) -> DataFrame:
     """Pairs (doc_id, item_id, n_shingles, n_found, containment): documents
-    that have at least the given share of an item's distinct shingles.
+    that have at least the given share of an item's distinct shingles. A changed
+    word costs an item up to five of them, so half of them are still there for
+    any item of 14 words or more.
 
     An item of fewer than five words is one shingle, which only a text of
     just those words has. Items and texts without words, null texts and null
@@ -83,11 +85,11 @@ def benchmark_passages(
     sketch = saved(sketches.select("item_id", F.size("sketch").alias("n_kept"), F.explode("sketch").alias("shingle")))
     hits = map_batches(rows, _marked(_filter(sketch)), "doc_id long, shingles array<long>").select(
         "doc_id", F.explode("shingles").alias("shingle")).distinct()
-    # Half the asked share on the sketch: with 32 values, a pair at the
-    # threshold falls below that about once in a million.
+    # A quarter of the asked share on the sketch: with 32 values, a pair that
+    # has half the shingles falls below that about once in a million.
     likely = saved(
         hits.join(sketch, "shingle").groupBy("doc_id", "item_id", "n_kept").agg(F.count("*").alias("n"))
-        .where(F.col("n") >= F.col("n_kept") * containment / 2).select("doc_id", "item_id"))
+        .where(F.col("n") >= F.col("n_kept") * containment / 4).select("doc_id", "item_id"))
     found = rows.join(likely.select("doc_id").distinct(), "doc_id", "left_semi")
     pairs = map_batches(found, _sets, "doc_id long, shingles array<long>").withColumnRenamed("shingles", "of_doc").join(
         likely, "doc_id").join(items, "item_id")

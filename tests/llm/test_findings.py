@@ -81,6 +81,14 @@ def test_benchmark_passages(spark, docs, rows, no_docs):
     assert benchmark_passages(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_item_with_a_changed_word(spark):
+    words = "a made up question of just fourteen words that asks how many apples remain".split()
+    changed = [" ".join(words[:k] + ["other"] + words[k + 1:]) for k in range(len(words))]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = frame(spark, [f"before it {text} and after it" for text in changed] + [" ".join(words[:8]) + " we can not say"])
+    assert {r["doc_id"] for r in benchmark_passages(docs, items).collect()} == set(range(len(words)))
+
+
 def test_odd_rows(odd_docs, no_docs, rows):
     for find in (find_secrets, find_personal_data):
         assert find(odd_docs).count() == len(rows) + 4
