@@ -29,8 +29,10 @@ _SIZES = (2, 3, 4)
 _EMBEDDING_BITS = 16
 _WIDTH = 12
 _PASSES = 3
-# Right predictions among the held-back texts that rejection may cost.
-_LOST = 0.001
+# Where the limit of rejection lies between the score of a text that fits all
+# languages alike, 0, and the lowest that a held-back text got for its right
+# language, 1. Unseen texts can score somewhat lower still.
+_LIMIT = 1 / 3
 
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES)
@@ -119,7 +121,8 @@ def _learn(sample: pa.Table) -> bytes:
         score = softmax(found / heat)
         right = score.argmax(axis=1) == true
         if right.any():
-            model.reject_below = min(0.5, float(np.quantile(score.max(axis=1)[right], _LOST)))
+            alike = 1 / len(languages)
+            model.reject_below = alike + _LIMIT * (float(score.max(axis=1)[right].min()) - alike)
     return pickle.dumps(model)
 
 

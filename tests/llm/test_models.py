@@ -33,6 +33,21 @@ def test_languages(labelled, odd_docs, no_docs, rows):
     assert identify_languages(no_docs, model).count() == 0
 
 
+def test_no_rightly_identified_text_is_rejected(spark):
+    # Made-up texts that mix all languages, so that many right answers are unsure.
+    chance = random.Random(2)
+    rows = []
+    for k in range(400):
+        lang = chance.choice(list(PARTS))
+        words = [chance.choice(PARTS[chance.choice([lang, *PARTS])]) for _ in range(40)]
+        rows.append((k, " ".join(words), lang))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    found = identify_languages(texts, learn_languages(texts), carry=True).collect()
+    right = [r for r in found if r["language"] == r["document"]["label"]]
+    assert min(r["score"] for r in right) < 0.5
+    assert not any(r["rejected"] for r in right)
+
+
 def test_languages_without_labels(no_docs, docs):
     model = learn_languages(no_docs.selectExpr("doc_id", "text", "language AS label"))
     assert {r["language"] for r in identify_languages(docs, model).collect()} == {"und"}
