@@ -1,19 +1,18 @@
 """Removal of long passages that an earlier document already has.
 
-The passages are the deep internal nodes of a suffix tree over the words of
-all documents: a node at depth 50 is a sequence of 50 words that starts in
-more than one place. The tree is built from the root in two levels, each a
-table grouped by prefix, so no machine holds more than its share of it:
-
-* Level one has eight-word prefixes. Only one in about twenty suffixes is
-  put there: the one with the smallest hash in each window of 50 words.
-  Equal windows choose equal prefixes, so a window whose prefix occurs in one
-  document only is a leaf, and its branch ends here.
-* Level two splits what is left by the whole 50 words. Each node keeps just
-  the smallest doc_id below it.
-
-Neighbouring nodes of level two that have an earlier document make up the
-maximal repeats, whose words are removed.
+Such a passage is made up of windows of 50 words that also start in an earlier
+document. They are found in two steps, each a table grouped by hash, so no
+machine holds more than its share of it:
+
+* Step one groups eight-word prefixes. Only one in about twenty is used: the
+  one with the smallest hash in each window of 50 words. Equal windows choose
+  equal prefixes, so a window whose prefix occurs in one document only has no
+  equal elsewhere, and is left out from here on.
+* Step two groups what is left by the whole 50 words. Each group keeps just
+  the smallest doc_id in it.
+
+Neighbouring windows that have an earlier document make up the longest
+repeats, whose words are removed.
 """
 
 from __future__ import annotations
