@@ -113,8 +113,10 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
 
 
-def sequence_rank(df: DataFrame, order: Sequence[Column], rank_name: str = "rank") -> DataFrame:
+def sequence_rank(df: DataFrame, order: Sequence[Column], rank_name: str = "rank",
+                  rank_type: str = "int") -> DataFrame:
     """Number all rows 1..N in a total order, without one global partition.
+    ``rank_type`` is ``long`` for tables that can have over 2 billion rows.
 
     The rows are range-partitioned by the order and sorted once. An
     increasing id then holds each row's partition and its place there, and a
@@ -131,7 +133,7 @@ def sequence_rank(df: DataFrame, order: Sequence[Column], rank_name: str = "rank
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
     return placed.join(F.broadcast(offsets), "_pid").select(
-        *df.columns, (F.col("_offset") + F.col("_place") + 1).cast("int").alias(rank_name))
+        *df.columns, (F.col("_offset") + F.col("_place") + 1).cast(rank_type).alias(rank_name))
 
 
 def count_rows(df: DataFrame, name: str = "n") -> DataFrame:
