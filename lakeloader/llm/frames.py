@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType
 
-from lakeloader.session import shared_root, ship_this_package
+from lakeloader.session import shared_root, ship_this_package, work_dir
 
 # Bytes of Arrow data that one step of a Python task works on.
 SLICE_BYTES = 8 << 20
@@ -79,3 +79,11 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 def hex_sha256(text: Column) -> Column:
     """Lowercase hexadecimal SHA-256 of a text in UTF-8."""
     return F.sha2(text.cast("binary"), 256)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows written as Parquet to the shared folder and read from there.
+    Spark then knows how large they are, and plans joins by that."""
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

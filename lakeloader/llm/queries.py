@@ -12,9 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lakeloader.llm import (
-    bpe, decontamination, exact_duplicates as exact, language_id, near_duplicates as near,
-    personal_data, quality, repeated_passages, secret_scan, token_records)
-from lakeloader.llm.frames import hex_sha256
+    bpe, decontamination, exact_duplicates as exact, fingerprint_duplicates as fingerprints, language_id,
+    near_duplicates as near, personal_data, quality, repeated_passages, resampling, secret_scan, token_records, vector_codes)
+from lakeloader.llm.frames import hex_sha256, written
 from lakeloader.session import load_table, work_dir
 
 
@@ -112,3 +112,29 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.learn_languages(docs.where(fold(4) != 2).select("doc_id", "text", F.col("lang").alias("label")))
     return language_id.identify_languages(docs, model).select(
         "doc_id", (fold(4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected")
+
+
+def near_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of each document, and its group of documents with
+    nearly the same one."""
+    found = fingerprints.fingerprint_duplicates(load_table(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Code of each embedding, and how far codes are from what they stand for,
+    per vector and per label."""
+    vectors = load_table(spark, root, "embeddings")
+    books = vector_codes.learn_codebooks(vectors, vector_col="embedding")
+    coded = written(vector_codes.encode_vectors(vectors, books, vector_col="embedding", label_col="label"), "vector-codes")
+    per_label = written(coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    two_digits = lambda code: F.lower(F.lpad(F.hex(code), 2, "0"))
+    return coded.join(per_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.array_join(F.transform("codes", two_digits), "").alias("code"), "error", "label_error",
+        hex_sha256(F.lit(",".join(map(str, books.entries.ravel().tolist())))).alias("codebooks_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they look like benchmark
+    items; the others have no rank."""
+    return resampling.resample(load_table(spark, root, "documents"), load_table(spark, root, "benchmark"))
