@@ -16,11 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, functions as F
 
 from lakeloader.llm.frames import fair_sample, in_one_task, map_batches
 from lakeloader.llm.wordhash import mix, text_runs, text_sums
+from lakeloader.session import ship_this_package
 
 # Labelled texts that the model learns from, at most about this many.
 SAMPLE_ROWS = 6_000
@@ -139,11 +139,29 @@ def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lang
     return pickle.loads(learned) if learned else LanguageModel([], np.empty((0, 0)), np.empty(0))
 
 
-def identify_languages(
-    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", carry: bool = False
-) -> DataFrame:
-    """One row per document: doc_id, language, score and rejected; with
-    ``carry`` also ``document``, the whole row of ``docs`` as one column.
+def _identified(model: LanguageModel, text: pa.Array, lettered: pa.Array) -> dict[str, pa.Array]:
+    """The columns language, score and rejected for texts and whether each has
+    a letter."""
+    lettered = lettered.to_numpy(zero_copy_only=False)
+    if model.languages:
+        score = softmax(model.inputs(text))
+        best = score.argmax(axis=1)
+        names = np.array(model.languages, object)[best]
+        score = score[np.arange(len(best)), best]
+    else:
+        names, score = np.full(len(text), UNDETERMINED, object), np.zeros(len(text))
+    return {
+        "language": pa.array(np.where(lettered, names, UNDETERMINED), pa.string()),
+        "score": pa.array(np.where(lettered, score, 0.0)),
+        "rejected": pa.array(~lettered | (score < model.reject_below) | (not model.languages))}
+
+
+def _has_letter(text_col: str) -> Column:
+    return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: doc_id, language, score and rejected.
 
     ``score`` is the calibrated probability of the language. A document is
     rejected when it scores below the model's limit. A text that is null or
@@ -152,23 +170,19 @@ def identify_languages(
     empty result. Other columns are ignored.
     """
     def step(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        if model.languages:
-            score = softmax(model.inputs(batch["text"]))
-            best = score.argmax(axis=1)
-            names = np.array(model.languages, object)[best]
-            score = score[np.arange(len(best)), best]
-        else:
-            names, score = np.full(batch.num_rows, UNDETERMINED, object), np.zeros(batch.num_rows)
-        lettered = batch["lettered"].to_numpy(zero_copy_only=False)
-        yield pa.record_batch({
-            "doc_id": batch["doc_id"], "language": pa.array(np.where(lettered, names, UNDETERMINED), pa.string()),
-            "score": np.where(lettered, score, 0.0), "rejected": pa.array(~lettered | (score < model.reject_below) | (not model.languages)),
-            **({"document": batch["document"]} if carry else {})})
-
-    lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), lettered,
-                       *[F.struct("*").alias("document")] * carry)
-    schema = StructType.fromDDL("doc_id long, language string, score double, rejected boolean")
-    if carry:
-        schema.add(rows.schema["document"])
-    return map_batches(rows, step, schema)
+        yield pa.record_batch({"doc_id": batch["doc_id"], **_identified(model, batch["text"], batch["lettered"])})
+
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), _has_letter(text_col).alias("lettered"))
+    return map_batches(rows, step, "doc_id long, language string, score double, rejected boolean")
+
+
+def language_known(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text is not rejected
+    as ``identify_languages`` does it. Only the text goes through Python."""
+    ship_this_package(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def rejected(text: pa.Array, lettered: pa.Array) -> pa.Array:
+        return _identified(model, text, lettered)["rejected"]
+
+    return docs.where(~rejected(F.col(text_col), _has_letter(text_col)))

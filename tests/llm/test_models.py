@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from lakeloader.llm.language_id import LanguageModel, identify_languages, learn_languages
+from lakeloader.llm.language_id import LanguageModel, identify_languages, language_known, learn_languages
 from lakeloader.llm.quality import learn_quality, score_quality
 
 PARTS = {"aa": ["the", "ing", "th", "er"], "bb": ["ung", "sch", "ein", "ü"], "cc": ["eau", "ç", "tion", "é"]}
@@ -26,8 +26,8 @@ def labelled(spark):
 def test_languages(labelled, odd_docs, no_docs, rows):
     model = learn_languages(labelled.where("doc_id < 300").selectExpr("doc_id", "text", "lang AS label"))
     held_out = labelled.where("doc_id >= 300")
-    found = identify_languages(held_out, model, carry=True).collect()
-    assert sum(r["language"] == r["document"]["lang"] for r in found) >= 98
+    found = identify_languages(held_out, model).join(held_out, "doc_id").collect()
+    assert sum(r["language"] == r["lang"] for r in found) >= 98
     odd = {r["doc_id"]: r for r in identify_languages(odd_docs, model).collect()}
     assert all((odd[k]["language"], odd[k]["score"], odd[k]["rejected"]) == ("und", 0.0, True) for k in (8, 9, 10))
     assert identify_languages(no_docs, model).count() == 0
@@ -42,8 +42,8 @@ def test_no_rightly_identified_text_is_rejected(spark):
         words = [chance.choice(PARTS[chance.choice([lang, *PARTS])]) for _ in range(40)]
         rows.append((k, " ".join(words), lang))
     texts = spark.createDataFrame(rows, "doc_id long, text string, label string")
-    found = identify_languages(texts, learn_languages(texts), carry=True).collect()
-    right = [r for r in found if r["language"] == r["document"]["label"]]
+    found = identify_languages(texts, learn_languages(texts)).join(texts, "doc_id").collect()
+    right = [r for r in found if r["language"] == r["label"]]
     assert min(r["score"] for r in right) < 0.5
     assert not any(r["rejected"] for r in right)
 
@@ -63,9 +63,8 @@ def test_quality(labelled, odd_docs, no_docs, rows):
     assert {r["score"] for r in score_quality(odd_docs, untaught).collect()} == {0.5}
 
 
-def test_carried_rows_keep_any_column_name(spark):
+def test_rows_of_a_known_language_keep_any_column_name(spark):
     row = {"doc_id": 1, "text": "some words", "my column": 2, "a.b": None, "score": "x"}
-    docs = spark.createDataFrame([tuple(row.values())], "doc_id long, text string, `my column` int, `a.b` string, score string")
-    knows_none = LanguageModel([], np.empty((0, 0)), np.empty(0))
-    found = identify_languages(docs, knows_none, carry=True).first()
-    assert found["document"].asDict() == row and found["rejected"]
+    docs = spark.createDataFrame([tuple(row.values()), (2, "!", 3, "y", "z")], "doc_id long, text string, `my column` int, `a.b` string, score string")
+    knows_one = LanguageModel(["xx"], np.zeros((1, (1 << 16) + 1), np.float32), np.zeros(1))
+    assert [r.asDict() for r in language_known(docs, knows_one).collect()] == [row]
