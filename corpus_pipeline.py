@@ -13,38 +13,46 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lakeloader.llm.bpe import decode_documents, encode_documents
 from lakeloader.llm.decontamination import benchmark_passages
 from lakeloader.llm.exact_duplicates import exact_duplicates
-from lakeloader.llm.language_id import identify_languages, learn_languages
+from lakeloader.llm.language_id import language_known, learn_languages
 from lakeloader.llm.near_duplicates import near_duplicates
 from lakeloader.llm.queries import vocabulary_path
-from lakeloader.session import load_table, work_dir
+from lakeloader.session import load_table, prepare, work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without documents whose language can't be told; the model learns from
-    the documents that state theirs."""
+    """Without documents whose language can't be told: null and empty texts,
+    texts without a letter, and those that fit no known language. The model
+    learns from the documents that state theirs. If none does, no language is
+    known, and all documents stay."""
+    prepare(spark)
     model = learn_languages(docs.select("doc_id", "text", F.col("lang").alias("label")))
-    return identify_languages(docs, model, carry=True).where("not rejected").select("document.*")
+    return language_known(docs, model) if model.languages else docs
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text, that with the largest id. A null text counts
+    as empty."""
     whole = docs.select("doc_id", "text", F.struct("*").alias("document"))
     return exact_duplicates(whole).where("kept").select("document.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates. Documents without words
+    or without an id are in no group and stay."""
     return docs.join(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Without documents that hold an item of the ``benchmark`` table."""
+    """Without documents that hold an item of the ``benchmark`` table. A
+    document without an id stays."""
     found = benchmark_passages(docs, load_table(spark, sf_dir, "benchmark"))
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and the text as they give it back."""
+    """Token ids of each document, and the text as they give it back; none and
+    an empty text where there was none."""
+    prepare(spark)
     return decode_documents(encode_documents(docs, vocabulary_path()), vocabulary_path(), keep_ids=True)
 
 

@@ -7,14 +7,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution with skew
-# handling, and stream state kept in RocksDB (off the executor heap, so
-# state with billions of keys does not exhaust memory; applies to new
-# stream checkpoints).
+# handling, rows sent to Python in batches of some megabytes (long texts
+# would fill its memory otherwise), and stream state kept in RocksDB (off the
+# executor heap, so state with billions of keys does not exhaust memory;
+# applies to new stream checkpoints).
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
