@@ -11,7 +11,7 @@ MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
 
 _SHORT_DATE = r"^(\d{1,2})-([A-Za-z]{3})-(\d{2})$"
 _ISO_TIME = (r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?"
-             r"(Z|[+-]\d{2}:?\d{2})?$")
+             r"(Z|[+-]\d{2}(:?\d{2})?)?$")
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -38,11 +38,8 @@ def parse_event_time(c: Column) -> Column:
     A missing zone means UTC. Anything else (junk, empty, 12-hour text,
     date only) gives null rather than an error.
     """
-    zone = F.regexp_extract(c, r"(Z|[+-]\d{2}:?\d{2})$", 1)
-    body = F.regexp_replace(c, r"(Z|[+-]\d{2}:?\d{2})$", "")
-    offset = F.when(zone.isin("", "Z"), F.lit("Z")).otherwise(
-        F.regexp_replace(zone, r"^([+-]\d{2}):?(\d{2})$", "$1:$2"))
-    parsed = F.try_to_timestamp(F.concat(body, offset))
+    with_zone = F.when(c.rlike(r"T.*(Z|[+-]\d{2}(:?\d{2})?)$"), c).otherwise(F.concat(c, F.lit("Z")))
+    parsed = F.try_to_timestamp(with_zone)
     return F.when(c.rlike(_ISO_TIME), F.date_trunc("second", parsed))
 
 

@@ -43,27 +43,40 @@ def pluck(arr: Column, field_name: str) -> Column:
 
 
 def json_fields(text: Column, *names: str) -> Column:
-    """Top-level JSON fields as text, parsing the document once.
+    """Top-level JSON fields as text columns, parsing the document once.
 
     A number comes back as its literal, a nested value as JSON text; a
     missing key, a JSON null or malformed text gives null.
     """
-    whole = F.when(F.size(F.from_json(_in_array(text), "array<string>")) == 1, text)
-    return F.json_tuple(whole, *names).alias(*names)
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    return F.inline_outer(F.array(parse_json(text, schema))).alias(*names)
 
 
-def _in_array(text: Column) -> Column:
-    """JSON text as the only element of an array. The parser stops at the end
-    of a value and ignores what follows; inside an array it can't."""
-    return F.concat(F.lit("["), text, F.lit("]"))
+# Name of the field that marks the end of a text for the parser.
+_END = "end of text"
 
 
-def parse_json(text: Column, schema) -> Column:
-    """Parse JSON text with a declared schema; malformed text gives nulls."""
+def parse_json(text: Column, schema: T.StructType | str) -> Column:
+    """Parse a JSON object with a declared schema; malformed text gives null.
+
+    The parser stops at the end of a value and ignores what follows. So the
+    text is parsed as the first element of an array whose second and last
+    element holds the text's checksum: whatever else stands in the text makes
+    the array end early, or gives it more elements. The text is parsed once,
+    if the result is used once.
+    """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
-    found = F.from_json(_in_array(text), T.ArrayType(schema))
-    return F.when(F.size(found) == 1, F.get(found, 0))
+    check = F.xxhash64(text).cast("string")
+    closed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), check, F.lit('"}]'))
+    found = F.from_json(closed, T.ArrayType(T.StructType([*schema.fields, T.StructField(_END, T.StringType())])))
+
+    def whole(parts: Column) -> Column:
+        value = F.get(parts, 0)
+        complete = (F.size(parts) == 2) & value.isNotNull() & (F.get(parts, 1)[_END] == check)
+        return F.when(complete, F.struct(*[value[f.name].alias(f.name) for f in schema.fields]))
+
+    return F.get(F.transform(F.array(found), whole), 0)
 
 
 def to_json_text(c: Column) -> Column:

@@ -124,11 +124,11 @@ def flatten_records(df: DataFrame, records: str | Column = "Records",
     """
     keep = keep or []
     rec = F.col(records) if isinstance(records, str) else records
-    if position:
-        exploded = df.select(*keep, F.posexplode(rec).alias(position, "_record"))
-        keep = [*keep, position]
-    else:
-        exploded = df.select(*keep, F.explode(rec).alias("_record"))
+    # For an inner explode, Spark first filters by the array's size, and would
+    # parse each text once more for that.
+    place = position or "_place"
+    exploded = df.select(*keep, F.posexplode_outer(rec).alias(place, "_record")).where(F.col(place).isNotNull())
+    keep = [*keep, place] if position else keep
     ts = parse_event_time(F.col("_record.eventTime"))
     return exploded.select(
         *keep,

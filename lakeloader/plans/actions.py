@@ -307,9 +307,8 @@ PROPS_SCHEMA = T.StructType([T.StructField("page", T.StringType()),
 
 def props_parsed(spark: SparkSession, root: str) -> DataFrame:
     """Action properties parsed with a declared schema into typed columns."""
-    p = parse_json(F.col("props"), PROPS_SCHEMA)
-    return actions(spark, root).select("event_id", p["page"].alias("page"), p["ms"].alias("ms"),
-                                       p["tags"].alias("tags"))
+    parsed = parse_json(F.col("props"), PROPS_SCHEMA)
+    return actions(spark, root).select("event_id", F.inline_outer(F.array(parsed)))
 
 
 def props_fields(spark: SparkSession, root: str) -> DataFrame:

@@ -363,9 +363,9 @@ WITH f AS (
          rec.userIdentity.arn AS user_arn,
          rec.userIdentity.sessionContext.sessionIssuer.arn AS issuer_arn,
          CASE WHEN regexp_full_match(rec.eventTime,
-                     '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?')
+                     '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?')
               THEN date_trunc('second', timezone('UTC', TRY_CAST(
-                CASE WHEN regexp_matches(rec.eventTime, '(Z|[+-]\d{2}:?\d{2})$') THEN rec.eventTime
+                CASE WHEN regexp_matches(rec.eventTime, 'T.*(Z|[+-]\d{2}(:?\d{2})?)$') THEN rec.eventTime
                      ELSE rec.eventTime || 'Z' END AS TIMESTAMPTZ))) END AS ts
   FROM r
 )

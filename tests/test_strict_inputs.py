@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakeloader.functions.nested import json_fields, parse_json
 from lakeloader.operators.audit import flatten_bodies, unparsed_reason
 from lakeloader.operators.records import parse_price_lines
+from lakeloader.plans import audit
 from lakeloader.plans.actions import json_inferred
 from lakeloader.sinks import jdbc
 from lakeloader.sinks.files import convert_format
@@ -20,17 +21,19 @@ def test_price_lines_with_lone_quotes_and_huge_prices(spark):
 
 
 def test_json_with_more_after_it_is_malformed(spark):
-    texts = ['{"page":"a"}', '{"page":"a"} junk', '{"page":"a"},{"page":"b"}', '{"page":"a"', "", None]
+    bad = ['{"page":"a"} junk', '{"page":"a"},{"page":"b"}', '{"page":"a"', "", None, '{"page":"a"}]', '{"page":"a"}] junk',
+           '{"page":"a"},null]', '{"page":"a"},{"end of text":"1"}]', '{"page":"a"}]}', '[{"page":"a"}]', '"page"', "5", "null"]
+    texts = [' {"page":"a"}\n', *bad]
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
     pages = rows.select("id", json_fields(F.col("text"), "page")).collect()
-    assert {r[0]: r[1] for r in pages} == {0: "a", 1: None, 2: None, 3: None, 4: None, 5: None}
+    assert {r[0]: r[1] for r in pages} == {0: "a"} | {k: None for k in range(1, len(texts))}
     parsed = rows.select("id", parse_json(F.col("text"), "page string")["page"].alias("page")).collect()
-    assert {r[0]: r[1] for r in parsed} == {0: "a", 1: None, 2: None, 3: None, 4: None, 5: None}
+    assert {r[0]: r[1] for r in parsed} == {0: "a"} | {k: None for k in range(1, len(texts))}
 
 
 def test_audit_body_with_more_after_it(spark):
     body = '{"Records":[{"eventID":"e"}]}'
-    rows = spark.createDataFrame([(body,), (body + " junk",)], "body string")
+    rows = spark.createDataFrame([(body,), (body + " junk",), (body + "] junk",), (body + "]",)], "body string")
     assert flatten_bodies(rows).count() == 1
     assert {r[0] for r in rows.select(unparsed_reason(F.col("body"))).collect()} == {None, "invalid_json"}
 
@@ -63,3 +66,9 @@ def test_inferred_json_without_a_column(spark, scratch):
     spark.createDataFrame([(1, "Open")], "event_id long, action string").write.json(f"{scratch}/actions")
     row = json_inferred(spark, f"{scratch}/actions").first()
     assert (row["event_id"], row["action"], row["props"]) == (1, "Open", None)
+
+
+def test_each_text_is_parsed_once(spark, data_dir, capsys):
+    audit.identity_fields(spark, f"{data_dir}/sf0.001").explain("simple")
+    plan = capsys.readouterr().out
+    assert plan.count("from_json(") == 1
