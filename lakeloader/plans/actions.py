@@ -9,6 +9,8 @@ Input table ``action_log``: ``event_id``, ``person_id``, ``action``, ``time``
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +27,7 @@ from lakeloader.sources.messages import decode_json_messages
 from lakeloader.streaming import sinks as ss
 from lakeloader.streaming.runner import ProgressRecorder, progress_rows, run_available
 from lakeloader.streaming.sources import read_table_stream
-from lakeloader.streaming.transforms import first_copies
+from lakeloader.streaming.transforms import first_copies, first_copies_within
 
 TABLE = "action_log"
 
@@ -118,6 +120,49 @@ def hourly_action_counts_watermarked(spark: SparkSession, root: str, out: str |
     return read_files(spark, f"{base}/out", "parquet")
 
 
+# --- moving whole tables -------------------------------------------------------
+
+ACTION_TABLE_DDL = ('"event_id" BIGINT, "person_id" BIGINT, "action" CLOB, "time" TIMESTAMP, '
+                    '"received_at" TIMESTAMP, "device" CLOB, "props" CLOB')
+
+
+def sql_export(spark: SparkSession, source: jdbc.JdbcTarget, out: str | None = None, split_by: str | None = None,
+               readers: int = 8) -> DataFrame:
+    """Export a SQL table of actions to Parquet partitioned by ``day``, the UTC
+    date of ``time``, with several readers; returns the files' rows."""
+    out = out or work_dir(spark, "action_export")
+    rows = jdbc.read_table(spark, source, split_by, readers).select(*COLUMNS, utc_date(F.col("time")).alias("day"))
+    write_files(rows, out, "parquet", partition_by=["day"])
+    return spark.read.schema(rows.schema).parquet(out)
+
+
+def count_by_layout(spark: SparkSession, root: str, day: str = "2024-03-15", out: str | None = None) -> DataFrame:
+    """What one day's count costs on JSON text and on Parquet partitioned by
+    day: (format, n, seconds). Both copies hold the whole table; writing them
+    is not timed."""
+    out = out or work_dir(spark, "action_layouts")
+    rows = actions(spark, root)
+    write_files(rows, f"{out}/json", "json")
+    write_files(rows.withColumn("day", utc_date(F.col("time"))), f"{out}/parquet", "parquet", partition_by=["day"])
+    found = []
+    for name, one_day in (("json", on_day_json(spark, f"{out}/json", day)), ("parquet", on_day_parquet(spark, f"{out}/parquet", day))):
+        start = time.perf_counter()
+        n = one_day.count()
+        found.append((name, n, time.perf_counter() - start))
+    return spark.createDataFrame(found, "format string, n long, seconds double")
+
+
+def on_day_json(spark: SparkSession, path: str, day: str) -> DataFrame:
+    """Actions of one UTC day from JSON files, all of which are read."""
+    return read_files(spark, path, "json", schema=ACTION_SCHEMA).where(utc_date(F.col("time")) == F.lit(day).cast("date"))
+
+
+def on_day_parquet(spark: SparkSession, path: str, day: str) -> DataFrame:
+    """Actions of one UTC day from that day's partition."""
+    return spark.read.schema(T.StructType([*ACTION_SCHEMA.fields, T.StructField("day", T.DateType())])).parquet(path).where(
+        F.col("day") == F.lit(day).cast("date"))
+
+
 # --- streams --------------------------------------------------------------------
 
 def stream_dedup(spark: SparkSession, root: str, out: str | None = None,
@@ -133,6 +178,17 @@ def stream_dedup(spark: SparkSession, root: str, out: str | None = None,
     return read_written(spark, f"{base}/out", ACTION_SCHEMA)
 
 
+def stream_dedup_expiring(spark: SparkSession, stream: DataFrame, out: str | None = None, hours: int = 24) -> DataFrame:
+    """Drop actions that are delivered again within ``hours`` of the copy that
+    was kept, from a stream in the order of receipt. Events are forgotten
+    after that, so the state doesn't grow with the age of the stream."""
+    base = out or work_dir(spark, "action_dedup_expiring")
+    firsts = first_copies_within(stream, ["event_id"], "received_at", hours)
+    writer = firsts.writeStream.outputMode("update").foreachBatch(ss.batch_folders(f"{base}/out"))
+    run_available(writer, f"{base}/checkpoint")
+    return read_written(spark, f"{base}/out", ACTION_SCHEMA)
+
+
 def stream_enrich(spark: SparkSession, root: str, out: str | None = None,
                   stream: DataFrame | None = None) -> DataFrame:
     """Each streamed action with the acting person's name and age from the

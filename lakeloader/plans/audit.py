@@ -22,6 +22,7 @@ from lakeloader.session import load_table, table_path, unique_name, work_dir
 from lakeloader.sinks import catalog
 from lakeloader.sinks.files import read_files, write_files
 from lakeloader.sources.files import sql_on_path
+from lakeloader.streaming.runner import run_available
 from lakeloader.streaming.sources import read_stream, read_table_stream
 
 TABLE = "audit_lines"
@@ -68,23 +69,33 @@ def stream_to_parquet(spark: SparkSession, root: str, out: str, checkpoint: str,
     return writer.start()
 
 
-def stream_json_files_to_parquet(spark: SparkSession, input_path: str, out: str, checkpoint: str,
-                                 max_files_per_trigger: int = 100, glob: str | None = None,
-                                 interval: str | None = None):
-    """The streaming audit job over delivered files themselves: new JSON
-    envelope files under ``input_path`` (read with the declared schema,
-    never inferred) -> flattened rows -> date-partitioned Parquet. Returns
-    the started query. Without ``interval`` it stops once the files present
-    at start are done; with one (e.g. "10 seconds") it keeps running and
-    starts a micro-batch at that interval. A restart with the same
-    ``checkpoint`` reads only newer files."""
-    envelopes = read_stream(spark, input_path, "json", au.ENVELOPE_SCHEMA, max_files_per_trigger, glob)
-    rows = au.flatten_records(envelopes, "Records").select(*au.OUTPUT_COLUMNS)
-    writer = (rows.writeStream.format("parquet").option("path", out).partitionBy("date")
-              .outputMode("append").option("checkpointLocation", checkpoint))
-    if interval:
-        return writer.trigger(processingTime=interval).start()
-    return writer.trigger(availableNow=True).start()
+def delivered_files_rows(spark: SparkSession, input_path: str, max_files_per_trigger: int = 100,
+                         glob: str | None = None) -> DataFrame:
+    """A stream of the flattened rows of delivered files themselves: new text
+    files under ``input_path``, one JSON envelope per line.
+
+    Lines are parsed like the bodies of the batch job, so both give equal
+    rows, also for nested values that are kept as text."""
+    lines = read_stream(spark, input_path, "text", "value string", max_files_per_trigger, glob)
+    return au.flatten_bodies(lines, body="value").select(*au.OUTPUT_COLUMNS)
+
+
+def delivered_files_writer(spark: SparkSession, input_path: str, out: str, max_files_per_trigger: int = 100,
+                           glob: str | None = None):
+    """The streaming audit job over delivered files, not started yet: their
+    rows -> Parquet in ``out``, partitioned by date."""
+    rows = delivered_files_rows(spark, input_path, max_files_per_trigger, glob)
+    return rows.writeStream.format("parquet").option("path", out).partitionBy("date").outputMode("append")
+
+
+def stream_files_to_parquet(spark: SparkSession, input_path: str, out: str | None = None,
+                            max_files_per_trigger: int = 100) -> DataFrame:
+    """Stream all files delivered under ``input_path`` to date-partitioned
+    Parquet; returns all columns of the rows written so far. Called again with
+    the same ``out``, it reads only newer files."""
+    base = out or work_dir(spark, "audit_files")
+    run_available(delivered_files_writer(spark, input_path, f"{base}/out", max_files_per_trigger), f"{base}/checkpoint")
+    return read_files(spark, f"{base}/out", "parquet").select(*au.OUTPUT_COLUMNS)
 
 
 ROWS_PER_DATE_SQL = "SELECT CAST(date AS DATE) AS date, count(*) AS n FROM {src} GROUP BY date"

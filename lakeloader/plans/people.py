@@ -14,6 +14,7 @@ from lakeloader.operators.relational import count_rows, group_count, preview
 from lakeloader.session import load_table, unique_name, work_dir
 from lakeloader.sinks import catalog
 from lakeloader.sinks.files import read_files, write_files
+from lakeloader.sources.files import named_string_columns, read_lines
 
 TABLE = "people"
 
@@ -65,6 +66,14 @@ def global_view(spark: SparkSession, root: str, view: str = "people_shared") ->
     return spark.newSession().sql(VIEW_SQL.format(view=name))
 
 
+def text_fields(spark: SparkSession, path: str, names: str = "name age", view: str | None = None) -> DataFrame:
+    """People from text files with one person per line, fields separated by
+    commas, queried through a session view. The string columns are named by
+    ``names`` at run time; all but the first lose white space at their ends."""
+    rows = named_string_columns(read_lines(spark, path), names, strip=names.split()[1:])
+    return spark.sql(VIEW_SQL.format(view=catalog.share_view(rows, view or unique_name("people_text"))))
+
+
 def teen_names_roundtrip(spark: SparkSession, root: str, out: str | None = None,
                          low: int = 13, high: int = 19) -> DataFrame:
     """Write people to a new Parquet location (failing if it exists), read

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,6 +72,22 @@ def list_objects(spark: SparkSession, namespace: str) -> DataFrame:
         F.col("isTemporary").alias("is_temporary"))
 
 
+def inventory(spark: SparkSession) -> DataFrame:
+    """All databases of the catalog with their stored tables: (namespace,
+    table_name, n_columns, n_rows). A database without tables has one row
+    with nulls. Session views are left out."""
+    found = [spark.createDataFrame([], "namespace string, table_name string, n_columns int, n_rows long")]
+    for row in list_namespaces(spark).collect():
+        own = [t.table_name for t in list_objects(spark, f"`{row.namespace}`").where("not is_temporary").collect()]
+        for name in own or [None]:
+            table = spark.table(f"`{row.namespace}`.`{name}`") if name else None
+            counted = spark.range(1).select(F.lit(None).alias("n")) if table is None else table.agg(F.count(F.lit(1)).alias("n"))
+            found.append(counted.select(
+                F.lit(row.namespace), F.lit(name).cast("string"),
+                F.lit(len(table.columns) if table is not None else None).cast("int"), F.col("n").cast("long")))
+    return functools.reduce(DataFrame.union, found)
+
+
 def describe_columns(spark: SparkSession, table: str) -> DataFrame:
     """Columns of a table in order: 1-based position, name, lower-case type."""
     cols = spark.catalog.listColumns(table)

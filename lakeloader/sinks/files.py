@@ -67,12 +67,14 @@ def same_rows(a: DataFrame, b: DataFrame) -> bool:
     return content_digest(a).first() == content_digest(b.select(*a.columns)).first()
 
 
-def read_written(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+                 declared: bool = False) -> DataFrame:
     """Rows written under ``path``, or no rows (with ``schema``) when nothing
-    was ever written there, e.g. a stream that saw no input."""
+    was ever written there, e.g. a stream that saw no input. With ``declared``
+    the files are read by ``schema``, so there need be none yet."""
     from pyspark.errors import AnalysisException
     try:
-        return read_files(spark, path, fmt).select(*schema.fieldNames())
+        return read_files(spark, path, fmt, schema if declared else None).select(*schema.fieldNames())
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise

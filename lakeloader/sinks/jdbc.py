@@ -122,10 +122,31 @@ def _writer(df: DataFrame, target: JdbcTarget, mode: str):
     return df.hint("rebalance").write.format("jdbc").mode(mode).options(**opts).options(**target.properties)
 
 
-def read_table(spark: SparkSession, target: JdbcTarget) -> DataFrame:
-    """The table's current rows."""
-    return (spark.read.format("jdbc").option("url", target.url).option("dbtable", target.qualified)
-            .options(**target.properties).load())
+def read_table(spark: SparkSession, target: JdbcTarget, split_by: str | None = None, readers: int = 8) -> DataFrame:
+    """The table's current rows, read over ``readers`` connections at once.
+
+    ``split_by`` is an SQL expression with whole numbers, by whose remainder
+    the rows are dealt to the readers; rows where it is null go to the first.
+    It should have many values, but needs no index, key or even spread.
+    Without it, the first column of whole numbers is taken, else the length
+    of the first column of text, else there is one reader. The table must not
+    change meanwhile, as each reader sees it at its own time.
+    """
+    split_by = split_by or _any_number(spark, target)
+    properties = {k: str(v) for k, v in target.properties.items()}
+    if split_by is None or readers < 2:
+        return spark.read.jdbc(target.url, target.qualified, properties=properties)
+    rest = f"ABS(MOD({split_by}, {readers}))"
+    shares = [f"{rest} = {k}" for k in range(1, readers)]
+    return spark.read.jdbc(target.url, target.qualified, properties=properties,
+                           predicates=[f"({rest} = 0 OR ({split_by}) IS NULL)", *shares])
+
+
+def _any_number(spark: SparkSession, target: JdbcTarget) -> str | None:
+    columns = table_columns(spark, target)
+    numbers = [target.q(c) for c, t in columns.items() if t.upper() in ("INTEGER", "INT", "BIGINT", "SMALLINT", "INT4", "INT8")]
+    texts = [f"LENGTH({target.q(c)})" for c, t in columns.items() if "(" in t]
+    return next(iter([*numbers, *texts]), None)
 
 
 class _Staged:

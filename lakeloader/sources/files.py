@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeloader.sinks.files import read_files
+from lakeloader.functions.text import split_on, strip as strip_white
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -22,10 +25,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).selectExpr("value", "_metadata.file_path AS source_path")
 
 
-def named_string_columns(spark: SparkSession, path: str, names: list[str], sep: str = ",") -> DataFrame:
-    """Delimited text with string columns named at run time, bound by position."""
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return read_files(spark, path, "csv", schema=schema, options={"sep": sep, "header": "false"})
+def named_string_columns(lines: DataFrame, names: str, sep: str = ",", strip: Sequence[str] = ()) -> DataFrame:
+    """Lines of text (column ``value``) as string columns named at run time.
+
+    ``names`` lists the columns, separated by white space, e.g. "name age".
+    Each line is split at every ``sep``; there is no quoting. Fields are bound
+    by position and kept as they are, but for those in ``strip``, which lose
+    white space at both ends. A missing field is null, and further ones are
+    ignored.
+    """
+    fields = split_on(F.col("value"), sep)
+    values = ((n, F.get(fields, k)) for k, n in enumerate(names.split()))
+    return lines.select(*[(strip_white(c) if n in strip else c).alias(n) for n, c in values])
 
 
 def sql_on_path(spark: SparkSession, fmt: str, path: str, select_sql: str) -> DataFrame:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import threading
+import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -34,6 +37,41 @@ def start_periodic(writer: DataStreamWriter, checkpoint: str, interval: str = "1
             .trigger(processingTime=interval).start())
 
 
+def run_batches(writer: DataStreamWriter, checkpoint: str, n: int = 1) -> int:
+    """Process at most ``n`` micro-batches, then stop. A later start with the
+    same ``checkpoint`` goes on behind them. Returns how many were done, which
+    is less than ``n`` where the input ended."""
+    for done in range(n):
+        # The first micro-batch starts at once, the next would only in a day.
+        query = writer.option("checkpointLocation", checkpoint).trigger(processingTime="1 day").start()
+        try:
+            while query.isActive and query.lastProgress is None and not query.status["message"].startswith("Waiting"):
+                time.sleep(0.02)
+            if query.exception() is not None:
+                raise RuntimeError(f"stream failed: {query.exception()}")
+            if query.lastProgress is None or not query.lastProgress.numInputRows:
+                return done
+        finally:
+            query.stop()
+    return n
+
+
+def watch(query: StreamingQuery, look: Callable[[], None], pause_s: float = 0.5) -> None:
+    """Call ``look`` again and again while ``query`` works off its input, then
+    stop the query. The first call comes while the query runs."""
+    with ThreadPoolExecutor(1) as pool:
+        finished = pool.submit(query.processAllAvailable)
+        try:
+            while True:
+                look()
+                if finished.done():
+                    break
+                time.sleep(pause_s)
+            finished.result()
+        finally:
+            query.stop()
+
+
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("num_input_rows", T.LongType()),

@@ -8,12 +8,11 @@ it was.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from lakeloader.sinks import jdbc
+from lakeloader.sinks import jdbc, snapshots
 
 
 def replace_files(path: str, fmt: str = "parquet",
@@ -30,33 +29,17 @@ def replace_files(path: str, fmt: str = "parquet",
         out = transform(batch) if transform else batch
         slot = f"{path.rstrip('/')}/slot={epoch_id % 2}"
         out.write.mode("overwrite").format(fmt).save(slot)
-        _point_to(path, slot)
+        snapshots.publish(path, [slot])
     return write
 
 
-_POINTER = "_current"
-
-
-def _point_to(path: str, slot: str) -> None:
-    from lakeloader.session import arrow_filesystem
-    fs, base = arrow_filesystem(path)
-    tmp = f"{base}/{_POINTER}.{uuid.uuid4().hex[:8]}.tmp"
-    with fs.open_output_stream(tmp) as out:
-        out.write(slot.encode("utf-8"))
-    fs.move(tmp, f"{base}/{_POINTER}")
-
-
 def read_current(spark, path: str, schema, fmt: str = "parquet") -> DataFrame:
     """The latest complete result written by ``replace_files`` (no rows,
     with ``schema``, before the first one)."""
-    from lakeloader.session import arrow_filesystem
-    fs, base = arrow_filesystem(path)
-    try:
-        with fs.open_input_stream(f"{base}/{_POINTER}") as f:
-            slot = f.read().decode("utf-8")
-    except FileNotFoundError:
+    slots, _ = snapshots.published(path)
+    if not slots:
         return spark.createDataFrame([], schema)
-    return spark.read.format(fmt).load(slot).select(*schema.fieldNames())
+    return spark.read.format(fmt).load(slots[0]).select(*schema.fieldNames())
 
 
 def upsert_jdbc(target: jdbc.JdbcTarget, keys: Sequence[str]) -> Callable:
@@ -83,6 +66,16 @@ def batch_folders(path: str, fmt: str = "parquet",
     return write
 
 
+def table_parts(table: str, partition_by: Sequence[str]) -> Callable:
+    """Append-style sink for a table that other jobs may change between runs
+    of the stream, e.g. pack into larger files. Each micro-batch becomes one
+    part of it (see ``sinks.snapshots``), which readers see whole or not at
+    all; a replayed one is not added again."""
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        snapshots.add_part(table, batch, partition_by, epoch_id)
+    return write
+
+
 class FileLinesWriter:
     """A row writer for ``writeStream.foreach``: each (partition, epoch)
     writes its rows as lines to one file under a shared folder. Rows hold

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from lakeloader.operators import audit as au
+from lakeloader.streaming.runner import start_periodic
 
 
 def _record(i, event_time, **extra):
@@ -71,18 +72,13 @@ def test_path_fields(spark):
 def test_stream_of_files_restarts_without_reloading(spark, scratch):
     from lakeloader.plans import audit as plans
 
-    src, out, ck = f"{scratch}/logs", f"{scratch}/out", f"{scratch}/ck"
+    src = f"{scratch}/logs"
     os.makedirs(src)
     _write(f"{src}/a.json", [_record(1, "2024-03-05T00:30:00Z"), _record(2, "2024-03-06T10:00:00Z")])
     _write(f"{src}/b.json", [])
-    q = plans.stream_json_files_to_parquet(spark, src, out, ck)
-    q.awaitTermination(120)
-    assert q.exception() is None
-    assert spark.read.parquet(out).count() == 2
+    assert plans.stream_files_to_parquet(spark, src, scratch).count() == 2
     _write(f"{src}/c.json", [_record(3, "junk")])
-    q = plans.stream_json_files_to_parquet(spark, src, out, ck)
-    q.awaitTermination(120)
-    back = spark.read.parquet(out)
+    back = plans.stream_files_to_parquet(spark, src, scratch)
     assert sorted(r.eventID for r in back.collect()) == ["e1", "e2", "e3"]
     assert back.where(F.col("date").isNull()).count() == 1
     assert len(back.columns) == 25
@@ -99,7 +95,7 @@ def test_stream_of_files_on_an_interval(spark, scratch):
     src, out = f"{scratch}/logs", f"{scratch}/out"
     os.makedirs(src)
     _write(f"{src}/a.json", [_record(1, "2024-03-05T00:30:00Z")])
-    q = plans.stream_json_files_to_parquet(spark, src, out, f"{scratch}/ck", interval="1 second")
+    q = start_periodic(plans.delivered_files_writer(spark, src, out), f"{scratch}/ck", "1 second")
     try:
         q.processAllAvailable()
         _write(f"{src}/b.json", [_record(2, "2024-03-05T01:30:00Z")])
@@ -117,7 +113,8 @@ def test_live_counts_only_grow_to_the_final_count(spark, scratch):
     for i in range(6):
         _write(f"{src}/f{i}.json", [_record(10 * i + k, f"2024-03-0{1 + k % 3}T10:00:00Z") for k in range(5)])
     snapshots = []
-    query = plans.stream_json_files_to_parquet(spark, src, out, f"{scratch}/ck", max_files_per_trigger=1)
+    writer = plans.delivered_files_writer(spark, src, out, max_files_per_trigger=1)
+    query = writer.option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
     final = {r.date: r.n for r in plans.query_while_running(
         spark, query, out, poll_s=0.05, on_poll=lambda rows: snapshots.append({r.date: r.n for r in rows}))
         .collect()}

@@ -20,13 +20,13 @@ def test_split_body_keeps_lines_and_carriage_returns():
 
 def test_lines_and_named_columns(spark, scratch):
     path = os.path.join(scratch, "people.txt")
-    with open(path, "w") as f:
-        f.write("Michael, 29\nAndy, 30\nJustin, 19\n")
+    with open(path, "w", newline="") as f:
+        f.write('Michael, 29\n An"dy,\t30 , x\r\nO\'Neil\r"Jo, hn",\n\n')
     lines = read_lines(spark, path)
-    assert [r.value for r in lines.collect()] == ["Michael, 29", "Andy, 30", "Justin, 19"]
-    cols = named_string_columns(spark, path, ["name", "age"])
+    cols = named_string_columns(lines, "name age", strip=["age"])
     assert dict(cols.dtypes) == {"name": "string", "age": "string"}
-    assert sorted(r.name for r in cols.collect()) == ["Andy", "Justin", "Michael"]
+    assert [tuple(r) for r in cols.collect()] == [
+        ("Michael", "29"), (' An"dy', "30"), ("O'Neil", None), ('"Jo', 'hn"'), ("", None)]
 
 
 def test_error_if_exists_and_sql_on_path(spark, scratch):
