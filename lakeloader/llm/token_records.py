@@ -37,6 +37,9 @@ from lakeloader.session import arrow_filesystem, ship_this_package
 
 _HEAD = struct.Struct("<QI")
 _CHECK = struct.Struct("<I")
+# Words that a writing task remembers. The library takes far longer to encode a
+# word than to find it here, and needs little memory besides.
+REMEMBERED = 2_000_000
 # Bytes of records that a reading task returns at once.
 _BATCH_BYTES = 16 << 20
 
@@ -71,7 +74,7 @@ def _memory(source: str) -> UnitMemory:
         found = tokenizer.encode_batch_fast(units, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    return UnitMemory(encode)
+    return UnitMemory(encode, REMEMBERED)
 
 
 def write_token_records(

@@ -27,11 +27,13 @@ BLOCK_CHARS = 2_000_000
 class UnitMemory:
     """Encodes texts with a function for lists of units.
 
-    The function returns little-endian 32-bit ids for each unit.
+    The function returns little-endian 32-bit ids for each unit. About
+    ``remembered`` units are kept, some 200 bytes each.
     """
 
-    def __init__(self, encode_units: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_units: Callable[[list[str]], list[bytes]], remembered: int = REMEMBERED):
         self.encode_units = encode_units
+        self.remembered = remembered
         self.units: dict[str, bytes] = {}
         self.spaced: dict[str, bytes] = {}  # by the unit without its one space
 
@@ -43,7 +45,7 @@ class UnitMemory:
         return found
 
     def _encode_block(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.units) + len(self.spaced) > REMEMBERED:
+        if len(self.units) + len(self.spaced) > self.remembered:
             self.units.clear()
             self.spaced.clear()
         # Most texts have one space or line break between words. Splitting at
