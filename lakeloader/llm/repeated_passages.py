@@ -74,7 +74,7 @@ def _branches(length: int):
             at = np.flatnonzero(np.isin(signed(prefix), batch["prefixes"][k].values.to_numpy()))
             if len(at):
                 yield pa.record_batch({
-                    "prefix": signed(prefix[at]), "window": signed(whole[at]), "doc_id": np.full(len(at), batch["doc_id"][k].as_py()),
+                    "window": signed(whole[at]), "doc_id": np.full(len(at), batch["doc_id"][k].as_py()),
                     "version": np.full(len(at), batch["version"][k].as_py()), "place": at.astype(np.int32)})
     return step
 
@@ -124,9 +124,9 @@ def remove_repeated_passages(
     # Both joins of the texts are left joins, so that Spark shuffles these once.
     windows = map_batches(
         rows.join(listed, key, "left"), _branches(length),
-        "prefix long, window long, doc_id long, version long, place int")
-    deep = windows.groupBy("prefix", "window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    repeats = windows.join(deep.select("prefix", "window", "low"), ["prefix", "window"]).where("doc_id > low")
+        "window long, doc_id long, version long, place int")
+    first = windows.groupBy("window").agg(F.min("doc_id").alias("low"))
+    repeats = windows.join(first, "window").where("doc_id > low")
     places = repeats.groupBy(*key).agg(F.collect_list("place").alias("places"))
     return map_batches(
         rows.join(places, key, "left").select("doc_id", "text", "places"), _cut(length),
