@@ -123,7 +123,8 @@ def compact(spark: SparkSession, table: str, schema: T.StructType, partition_by:
     also = ["_metadata.file_path", "_metadata.file_size", "_metadata.row_index"]
     parts, batch = published(table)
     if not parts:
-        return spark.createDataFrame([], T.StructType([schema[partition_by]]).add("n", "long").add("files_before", "long").add("files_after", "long"))
+        counts = [T.StructField(c, T.LongType()) for c in ("n", "files_before", "files_after")]
+        return spark.createDataFrame([], T.StructType([schema[partition_by], *counts]))
     rows = read_snapshot(spark, table, schema, also)
     sizes_at = work_dir(spark, "partition-sizes")
     files(rows).withColumn("slices", F.ceil(F.col("size") / target_bytes).cast("int")).write.parquet(sizes_at)
