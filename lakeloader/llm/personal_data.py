@@ -14,6 +14,8 @@ All work is done with Spark's own functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from lakeloader.llm.frames import saved, texts
@@ -42,7 +44,9 @@ ROUNDS = 3
 LEAST_SEEDS = 3
 LEAST_SCORE = 0.8
 
-_SPAN = "struct<kind:int,start:bigint,end:bigint,text:string>"
+_SPAN = "struct<start:bigint,kind:int,end:bigint,text:string,pattern:string>"
+# Matches that are counted up at once, at least.
+_BLOCK = 64
 
 
 def _valid(kind: str, found: Column) -> Column:
@@ -56,31 +60,61 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Running totals by ``add`` of an array of longs, none below zero.
+
+    A list is copied for each number appended to it. So totals are made for
+    blocks of about the square root of the array's size, and then for the
+    blocks themselves; long arrays take little more time per number than
+    short ones."""
+    none, zero = F.array().cast("array<bigint>"), F.lit(0).cast("bigint")
+    last = lambda done: F.coalesce(F.try_element_at(done, F.lit(-1)), zero)
+    totals = lambda block: F.aggregate(block, none, lambda done, x: F.array_append(done, add(last(done), x)))
+    size = F.greatest(F.lit(_BLOCK), F.ceil(F.sqrt(F.size(values))).cast("int"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), size)
+    joined = lambda blocks: F.flatten(F.transform(
+        F.arrays_zip(blocks.alias("block"), F.concat(F.array(zero), totals(F.transform(blocks, last))).alias("before")),
+        lambda b: F.transform(F.coalesce(b["block"], none), lambda x: add(b["before"], x))))
+    return _with(F.transform(starts, lambda at: totals(F.slice(values, at, size))), joined)
+
+
 def _spans(kind: str) -> Column:
-    """Places of the strings in the array column ``kind`` within ``text``:
-    each starts after all strings and all gaps before it."""
-    gaps = F.split("text", F.lit(_FORMS[kind]), -1)
-    steps = F.transform(F.arrays_zip(F.col(kind).alias("found"), F.transform(gaps, F.length).alias("gap")), lambda x: x)
-    start = lambda done, x: done["at"] + x["gap"]
-    number = F.lit(KINDS.index(kind))
-    placed = F.aggregate(
-        F.filter(steps, lambda x: x["found"].isNotNull()),
-        F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans")),
-        lambda done, x: F.struct(
-            (start(done, x) + F.length(x["found"])).alias("at"),
-            F.array_append(done["spans"], F.struct(
-                number.alias("kind"), start(done, x).alias("start"),
-                (start(done, x) + F.length(x["found"])).alias("end"), x["found"].alias("text"))).alias("spans")),
-        lambda done: done["spans"])
-    return F.when(F.size(kind) > 0, F.filter(placed, lambda s: _valid(kind, s["text"]))).otherwise(
-        F.array().cast(f"array<{_SPAN}>"))
-
-
-def _pattern(span: Column) -> Column:
-    """The two words before a span, in lower case; empty if there are none."""
-    before = F.col("text").substr(F.greatest(span["start"] - _REACH + 1, F.lit(1)).cast("int"),
-                                  F.least(span["start"], F.lit(_REACH)).cast("int"))
-    return F.regexp_extract(F.lower(before), _TWO_WORDS, 1)
+    """Places of the strings in the array column ``kind`` within ``text``, each
+    with the two words before it in lower case (empty if there are none).
+
+    A string ends after all gaps and strings up to it. The words before it are
+    in its gap, or at the end of the string before."""
+    found = F.col(kind)
+    pieces = F.arrays_zip(found.alias("text"), F.split("text", F.lit(_FORMS[kind]), -1).alias("gap"),
+                          F.concat(F.array(F.lit("")), found).alias("last"))
+    steps = F.transform(F.filter(pieces, lambda x: x["text"].isNotNull()), lambda x: F.struct(
+        x["text"].alias("text"), (F.length(x["gap"]) + F.length(x["text"])).cast("bigint").alias("size"),
+        F.right(F.concat(x["last"], x["gap"]), F.lit(_REACH)).alias("before")))
+    placed = _with(steps, lambda own: F.arrays_zip(
+        own.alias("step"), _running(F.transform(own, lambda s: s["size"]), lambda a, b: a + b).alias("end")))
+    spans = F.transform(F.filter(placed, lambda p: _valid(kind, p["step"]["text"])), lambda p: F.struct(
+        (p["end"] - F.length(p["step"]["text"])).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), p["end"].alias("end"),
+        p["step"]["text"].alias("text"), F.regexp_extract(F.lower(p["step"]["before"]), _TWO_WORDS, 1).alias("pattern")))
+    return F.when(F.size(found) > 0, spans).otherwise(F.array()).cast(f"array<{_SPAN}>")
+
+
+def _apart(known: Column, others: Column) -> Column:
+    """Those of ``others`` that overlap none of ``known``. Others don't overlap
+    each other. So of all spans in order, one is free if no known span before
+    it reaches into it, and the next span is not a known one within it."""
+    is_known = lambda s: s["kind"] < len(KINDS) - 1
+    reach = lambda every: _running(
+        F.transform(every, lambda s: F.when(is_known(s), s["end"]).otherwise(F.lit(0).cast("bigint"))), F.greatest)
+    placed = _with(F.array_sort(F.concat(known, others)), lambda every: F.arrays_zip(
+        every.alias("span"), reach(every).alias("reach"), F.slice(every, 2, F.size(every)).alias("next")))
+    free = F.filter(placed, lambda p: ~is_known(p["span"]) & (p["reach"] <= p["span"]["start"]) & ~F.coalesce(
+        is_known(p["next"]) & (p["next"]["start"] < p["span"]["end"]), F.lit(False)))
+    return F.when((F.size(known) > 0) & (F.size(others) > 0), F.transform(free, lambda p: p["span"])).otherwise(others)
 
 
 def _suspicious(edges: DataFrame) -> DataFrame:
@@ -115,24 +149,17 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.when(F.contains("text", F.lit(_NEEDS[k])) if k in _NEEDS else F.lit(True),
                F.regexp_extract_all("text", F.lit(form), F.lit(0))).otherwise(none).alias(k)
         for k, form in _FORMS.items()])
-    placed = found.select("doc_id", "text", F.array_sort(F.concat(*map(_spans, KINDS[:4])), lambda a, b: (
-        F.when(a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(a["kind"] - b["kind"]).cast("int")
-    )).alias("known"), _spans("context").alias("others"))
-    placed = placed.withColumn("others", F.filter("others", lambda o: ~F.exists(
-        "known", lambda k: (k["start"] < o["end"]) & (o["start"] < k["end"]))))
-    with_pattern = lambda spans: F.transform(spans, lambda s: F.struct(s.alias("span"), _pattern(s).alias("pattern")))
+    placed = found.select("doc_id", F.concat(*map(_spans, KINDS[:4])).alias("known"), _spans("context").alias("others"))
     spans = saved(placed.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", with_pattern("known").alias("known"),
-        with_pattern("others").alias("others")))
+        F.monotonically_increasing_id().alias("row"), "doc_id", "known", _apart(F.col("known"), F.col("others")).alias("others")))
 
-    listed = lambda name, seed: spans.select("row", F.explode(name).alias("x")).select(
-        "row", "x.span", "x.pattern", F.col("x.span.text").alias("text"), F.lit(seed).alias("seed"))
+    listed = lambda name, seed: spans.select("row", F.explode(name).alias("span")).select(
+        "row", "span", "span.pattern", "span.text", F.lit(seed).alias("seed"))
     others = listed("others", False)
     edges = listed("known", True).union(others).where("pattern <> ''").select("pattern", "text", "seed")
     more = others.join(_suspicious(edges), "text").groupBy("row").agg(F.collect_list("span").alias("more"))
-    every = F.concat(F.col("known.span"), F.coalesce("more", F.array().cast(f"array<{_SPAN}>")))
+    every = F.array_sort(F.concat("known", F.coalesce("more", F.array().cast(f"array<{_SPAN}>"))))
     names = F.array(*map(F.lit, KINDS))
-    ordered = F.array_sort(F.transform(every, lambda s: F.struct(s["start"], s["kind"], s["end"], s["text"])))
-    return spans.join(more, "row", "left").select("doc_id", F.transform(ordered, lambda s: F.struct(
+    return spans.join(more, "row", "left").select("doc_id", F.transform(every, lambda s: F.struct(
         F.get(names, s["kind"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["text"].alias("text")
     )).alias("findings"))

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+import time
 
 from lakeloader.llm.decontamination import benchmark_passages
 from lakeloader.llm.personal_data import find_personal_data
@@ -63,6 +64,22 @@ def test_known_personal_data(spark):
     assert not any(found[k] for k in range(1, 5))
 
 
+def test_personal_data_in_texts_full_of_numbers(spark):
+    # Numbers and addresses made up by a rule.
+    line = "no {0} of a{0}@b.example at 10.0.{1}.7, dial +1 555 {2}; "
+    long = "é " + "".join(line.format(k, k % 256, 1000000 + k) for k in range(30_000))
+    numbers = " ".join(map(str, range(1_000_000, 1_200_000)))
+    start = time.monotonic()
+    found = {r["doc_id"]: r["findings"] for r in find_personal_data(frame(spark, [long, numbers])).collect()}
+    assert time.monotonic() - start < 60
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(?:\.[0-9]+){3}",
+             "phone": r"\+[0-9][ ().0-9-]+[0-9]"}
+    for kind, form in plain.items():
+        expected = [(m.start(), m.end()) for m in re.finditer(form, long)]
+        assert [(s["start"], s["end"]) for s in found[0] if s["kind"] == kind] == expected and len(expected) == 30_000
+    assert found[1] == []
+
+
 def test_identifiers_found_by_context(spark):
     known = [f"please write to user{k}@mail.example soon" for k in range(9)]
     found = spans(find_personal_data(frame(spark, known + ["please write to AB-99120-X soon", "the part no AB-77120-X is new"])))
