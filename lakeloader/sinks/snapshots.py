@@ -15,6 +15,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,6 +80,35 @@ def add_part(table: str, rows: DataFrame, partition_by: Sequence[str], batch: in
     publish(table, [*parts, part], last if batch is None else batch)
 
 
+def replace_partitions(table: str, rows: DataFrame, partition_by: str) -> None:
+    """Put ``rows`` in place of all stored rows with the same values of
+    ``partition_by``. Other partitions keep their files.
+
+    The table then names folders of single partitions where only some of a
+    part's are left, so their number stays within that of the values."""
+    part = new_part(table)
+    write_files(rows, part, "parquet", partition_by=[partition_by])
+    replaced = set(_partition_folders(part))
+    parts, batch = published(table)
+    kept: list[str] = []
+    for folder in parts:
+        name = folder.rsplit("/", 1)[1]
+        whole = name.startswith("part=")
+        names = _partition_folders(folder) if whole else [name]
+        if replaced.isdisjoint(names):
+            kept.append(folder)
+        elif whole:
+            kept += [f"{folder}/{name}" for name in names if name not in replaced]
+    if replaced:
+        publish(table, [*kept, part], batch)
+
+
+def _partition_folders(part: str) -> list[str]:
+    """Names of the partition folders in a part, such as ``day=2024-01-31``."""
+    fs, base = arrow_filesystem(part)
+    return sorted(f.base_name for f in fs.get_file_info(FileSelector(base)) if f.type == FileType.Directory)
+
+
 def insert_new_rows(spark: SparkSession, rows: DataFrame, table: str, keys: Sequence[str],
                     partition_by: Sequence[str]) -> int:
     """Add the rows whose key the table does not have yet, as one new part;
