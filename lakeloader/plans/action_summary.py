@@ -45,7 +45,7 @@ def refresh_summary(spark: SparkSession, received: DataFrame, table: str) -> lis
     A day is written again if the summary counts fewer events than are stored.
     So a repeated run changes nothing, and one that failed between the two
     tables is made good by the next attempt. Events without a time are
-    remembered, but belong to no day.
+    remembered, but belong to no day. ``event_id`` is never null.
     """
     first = first_per_key(received.select("event_id", "action", "person_id", "time", "received_at"), ["event_id"], ["received_at"])
     rows = first.select("event_id", "action", "person_id", utc_date(F.col("received_at")).alias("received_on"),

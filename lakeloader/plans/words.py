@@ -14,8 +14,8 @@ from lakeloader.functions.text import split_on
 from lakeloader.operators.relational import sequence_rank
 from lakeloader.session import table_path, work_dir
 from lakeloader.streaming import sinks as ss
-from lakeloader.streaming.runner import run_available
-from lakeloader.streaming.sources import read_table_stream
+from lakeloader.streaming.runner import run_available, run_batches
+from lakeloader.streaming.sources import read_stream, read_table_stream
 
 TABLE = "text_lines"
 LINES_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()),
@@ -56,6 +56,17 @@ def running_counts(spark: SparkSession, root: str, out: str | None = None,
     return ss.read_current(spark, f"{base}/out", COUNTS_SCHEMA)
 
 
+def restarted_counts(spark: SparkSession, input_path: str, out: str | None = None, stop_after: int = 1) -> DataFrame:
+    """Count the lines of Parquet files file by file, stop after some
+    micro-batches, and go on from the checkpoint; returns the last complete
+    result. No line is lost or counted twice, wherever the stop falls."""
+    base = out or work_dir(spark, "word_restart")
+    stream = lambda: read_stream(spark, input_path, "parquet", LINES_SCHEMA, 1)
+    writer = token_counts(stream()).writeStream.outputMode("complete").foreachBatch(ss.replace_files(f"{base}/out"))
+    run_batches(writer, f"{base}/checkpoint", stop_after)
+    return running_counts(spark, input_path, base, stream())
+
+
 def rank_order() -> list:
     """Count descending, then word ascending in code-point order."""
     return [F.desc("count"), F.asc("word")]
