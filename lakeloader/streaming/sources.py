@@ -29,7 +29,9 @@ def read_table_stream(spark: SparkSession, table_file: str, schema: T.StructType
     """A Parquet table (a file or a folder of part files) as a file stream."""
     folder, _, name = table_file.rstrip("/").rpartition("/")
     if name.endswith(".parquet"):
-        return read_stream(spark, folder, "parquet", schema, max_files_per_trigger, glob=name)
+        # A plain path would have to be a folder. A pattern, here one that fits
+        # only this name, may stand for a file as well.
+        table_file = f"{folder}/[{name[0]}]{name[1:]}"
     return read_stream(spark, table_file, "parquet", schema, max_files_per_trigger)
 
 

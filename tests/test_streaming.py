@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from lakeloader.plans import actions, words
+from lakeloader.plans import actions, audit, words
 from lakeloader.sinks import jdbc
 from lakeloader.streaming import sinks as ss
 from lakeloader.streaming.runner import run_available
@@ -145,3 +145,10 @@ def test_progress_report_keeps_every_batch(spark, scratch):
                                      stream=_stream(spark, src, actions.ACTION_SCHEMA)).collect()
     assert [r.batch_id for r in report] == list(range(102))
     assert sum(r.num_input_rows for r in report) == 204
+
+
+def test_audit_stream_reads_a_table_of_several_files(spark, scratch):
+    rows = [(k, '{"Records": [{"eventTime": "2024-03-0%dT10:00:00Z"}]}' % (1 + k % 2)) for k in range(6)]
+    spark.createDataFrame(rows, "line_id long, body string").repartition(3).write.parquet(f"{scratch}/audit_lines.parquet")
+    got = audit.rows_per_date(spark, scratch)
+    assert sorted(map(tuple, got.collect())) == [(dt.date(2024, 3, 1), 3), (dt.date(2024, 3, 2), 3)]
