@@ -152,3 +152,13 @@ def test_audit_stream_reads_a_table_of_several_files(spark, scratch):
     spark.createDataFrame(rows, "line_id long, body string").repartition(3).write.parquet(f"{scratch}/audit_lines.parquet")
     got = audit.rows_per_date(spark, scratch)
     assert sorted(map(tuple, got.collect())) == [(dt.date(2024, 3, 1), 3), (dt.date(2024, 3, 2), 3)]
+
+
+def _action_parts(spark, root, times):
+    rows = [(k, 1, "Open", t, t, "web", None) for k, t in enumerate(times)]
+    spark.createDataFrame(rows, actions.ACTION_SCHEMA).repartition(3).write.parquet(f"{root}/action_log.parquet")
+
+
+def test_row_writer_gets_the_rows_of_all_files(spark, scratch):
+    _action_parts(spark, scratch, [_t(10, k) for k in range(6)])
+    assert sorted(r.event_id for r in actions.stream_foreach(spark, scratch).collect()) == list(range(6))
