@@ -162,3 +162,12 @@ def _action_parts(spark, root, times):
 def test_row_writer_gets_the_rows_of_all_files(spark, scratch):
     _action_parts(spark, scratch, [_t(10, k) for k in range(6)])
     assert sorted(r.event_id for r in actions.stream_foreach(spark, scratch).collect()) == list(range(6))
+
+
+def test_closed_windows_of_a_table_of_several_files(spark, scratch):
+    _action_parts(spark, f"{scratch}/a", [_t(10, 5), _t(10, 10), _t(12, 0)])
+    counts = actions.hourly_action_counts_watermarked(spark, f"{scratch}/a")
+    assert [(r.window_start.hour, r.n) for r in counts.collect()] == [(10, 2)]
+    # No window has closed yet.
+    _action_parts(spark, f"{scratch}/b", [_t(10, 5)])
+    assert actions.hourly_action_counts_watermarked(spark, f"{scratch}/b").collect() == []
