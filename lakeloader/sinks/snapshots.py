@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,12 +160,16 @@ def compact(spark: SparkSession, table: str, schema: T.StructType, partition_by:
     files(rows).withColumn("slices", F.ceil(F.col("size") / target_bytes).cast("int")).write.parquet(sizes_at)
     before = spark.read.parquet(sizes_at)
 
-    slices = before.select(by.alias("_value"), "slices")
-    # Each slice becomes a part of its own, which has one file for a value.
+    # Each slice becomes a part of its own, which has one file for a value. The
+    # files are numbered, and each is written by a task that gets no other.
+    earlier = Window.orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+    slices = before.select(by.alias("_value"), "slices", F.coalesce(F.sum("slices").over(earlier), F.lit(0)).alias("_first"))
     name = uuid.uuid4().hex[:12]
-    of_slice = F.concat(F.lit(f"{name}-"), F.pmod(F.xxhash64("file_path", "row_index"), F.col("slices")))
-    dealt = rows.join(slices, by.eqNullSafe(F.col("_value"))).select(*schema.fieldNames(), of_slice.alias("part"))
-    dealt.repartition("part", partition_by).write.mode("append").partitionBy("part", partition_by).parquet(table)
+    own = F.pmod(F.xxhash64("file_path", "row_index"), F.col("slices"))
+    dealt = rows.join(slices, by.eqNullSafe(F.col("_value"))).select(
+        *schema.fieldNames(), F.concat(F.lit(f"{name}-"), own).alias("part"), (F.col("_first") + own).cast("int").alias("_file"))
+    number = before.agg(F.sum("slices")).first()[0] or 1
+    dealt.repartitionById(number, F.col("_file")).drop("_file").write.mode("append").partitionBy("part", partition_by).parquet(table)
     fs, base = arrow_filesystem(table)
     most = before.agg(F.max("slices")).first()[0] or 0
     packed = [f"part={name}-{k}" for k in range(most)]

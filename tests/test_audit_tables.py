@@ -147,3 +147,14 @@ def test_large_partitions_get_several_files(spark, scratch):
     report = {r.day: r for r in snapshots.compact(spark, scratch, schema, "day", target_bytes=200_000).collect()}
     assert 4 <= report["a"].files_after <= 8 and report["b"].files_after == 1
     assert snapshots.read_snapshot(spark, scratch, schema).agg(F.sum("k")).first()[0] == sum(range(20_000))
+
+
+def test_each_packed_file_has_a_task_of_its_own(spark, scratch):
+    part = snapshots.new_part(scratch)
+    rows = spark.range(0, 200, 1, 4).selectExpr("id AS k", "if(id % 20 = 0, null, id % 20) AS day")
+    rows.write.partitionBy("day").parquet(part)
+    snapshots.publish(scratch, [part])
+    snapshots.compact(spark, scratch, rows.schema, "day")
+    folders = snapshots.published(scratch)[0]
+    tasks = [os.path.basename(f).split("-")[1] for folder in folders for f in files_in(folder)]
+    assert len(tasks) == len(set(tasks)) == 20
