@@ -187,6 +187,12 @@ def vocabulary(source: str) -> Vocabulary:
     return Vocabulary(source)
 
 
+def forget_vocabulary() -> None:
+    """Free the vocabulary and its remembered units. Spark uses a Python worker
+    again for other steps, which would have that much less memory."""
+    vocabulary.cache_clear()
+
+
 def encode_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id and token_ids.
 
@@ -201,7 +207,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_i
         ids = vocabulary(source).encode(batch["text"].to_pylist())
         yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": list_column(ids, pa.int32())})
 
-    return map_batches(texts(docs, id_col, text_col), step, "doc_id long, token_ids array<int>")
+    return map_batches(texts(docs, id_col, text_col), step, "doc_id long, token_ids array<int>", forget_vocabulary)
 
 
 def decode_documents(tokens: DataFrame, vocabulary_path: str, keep_ids: bool = False) -> DataFrame:
@@ -216,4 +222,4 @@ def decode_documents(tokens: DataFrame, vocabulary_path: str, keep_ids: bool = F
         yield pa.record_batch(columns | ({"token_ids": batch["token_ids"]} if keep_ids else {}))
 
     return map_batches(tokens.select("doc_id", "token_ids"), step,
-                       "doc_id long, text string" + ", token_ids array<int>" * keep_ids)
+                       "doc_id long, text string" + ", token_ids array<int>" * keep_ids, forget_vocabulary)

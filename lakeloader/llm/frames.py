@@ -15,16 +15,22 @@ from lakeloader.session import shared_root, ship_this_package, work_dir
 SLICE_BYTES = 8 << 20
 
 
-def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+def map_batches(df: DataFrame, step: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str | StructType,
+                end: Callable[[], None] | None = None) -> DataFrame:
     """Run ``step`` on the rows, in slices of some megabytes, which bounds the
-    memory that a task needs whatever the length of the texts."""
+    memory that a task needs whatever the length of the texts. A task calls
+    ``end`` after its last rows, to drop what ``step`` has remembered."""
     ship_this_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
-            for first in range(0, batch.num_rows, rows):
-                yield from step(batch.slice(first, rows))
+        try:
+            for batch in batches:
+                rows = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
+                for first in range(0, batch.num_rows, rows):
+                    yield from step(batch.slice(first, rows))
+        finally:
+            if end:
+                end()
 
     return df.mapInArrow(run, schema)
 
