@@ -19,6 +19,7 @@ leave an unnamed file behind.
 from __future__ import annotations
 
 import functools
+import os
 import struct
 import uuid
 import zlib
@@ -66,6 +67,9 @@ def unframe(record: bytes) -> bytes:
 
 @functools.lru_cache(maxsize=1)
 def _memory(source: str) -> UnitMemory:
+    # Each core has a task of its own. Threads of the library would only compete
+    # with those, and take far more time in all for such short texts.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(source)
     tokenizer.no_padding()
     tokenizer.no_truncation()

@@ -1,6 +1,8 @@
 """Token ids against the tokenizers library, and record files read back."""
 
 import os
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -58,3 +60,15 @@ def test_damaged_record():
     record[15] ^= 1  # damaged on purpose
     with pytest.raises(ValueError):
         unframe(bytes(record))
+
+
+def test_words_are_encoded_without_further_threads():
+    code = """if True:
+        import os, sys
+        from lakeloader.llm.token_records import _memory, read_vocabulary
+        memory = _memory(read_vocabulary(sys.argv[1]))
+        before = len(os.listdir("/proc/self/task"))
+        memory.encode([" ".join(map(str, range(5000)))])
+        print(len(os.listdir("/proc/self/task")) - before)"""
+    own = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"} | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    assert subprocess.run([sys.executable, "-c", code, PATH], env=own, capture_output=True, text=True).stdout.strip() == "0"
