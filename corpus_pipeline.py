@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lakeloader.llm.bpe import decode_documents, encode_documents
 from lakeloader.llm.decontamination import benchmark_passages
 from lakeloader.llm.exact_duplicates import exact_duplicates
+from lakeloader.llm.frames import written
 from lakeloader.llm.language_id import language_known, learn_languages
 from lakeloader.llm.near_duplicates import near_duplicates
 from lakeloader.llm.queries import vocabulary_path
@@ -51,9 +52,12 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and the text as they give it back; none and
-    an empty text where there was none."""
+    an empty text where there was none. The ids are written before they are
+    decoded, as a task would need two Python workers at once otherwise, each
+    with a vocabulary in memory."""
     prepare(spark)
-    return decode_documents(encode_documents(docs, vocabulary_path()), vocabulary_path(), keep_ids=True)
+    ids = written(encode_documents(docs, vocabulary_path()), "token-ids")
+    return decode_documents(ids, vocabulary_path(), keep_ids=True)
 
 
 STAGES = [

@@ -45,3 +45,8 @@ def test_stages_with_odd_rows(spark, data_dir, odd_docs, no_docs, rows, name, st
 def test_languages_that_no_document_states(spark, data_dir, docs, rows):
     untold = docs.withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.known_language(spark, untold, data_dir).count() == len(rows)
+
+
+def test_tokens_take_one_python_worker_for_each_task(spark, data_dir, docs):
+    plan = corpus_pipeline.tokens(spark, docs, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
