@@ -57,6 +57,18 @@ def test_old_events_are_forgotten(spark, scratch):
     assert len(held) == 20 and max(held[5:]) <= 2 * 5 * 24
 
 
+def test_expiring_dedup_remembers_each_event_once(spark, scratch):
+    """Two made-up copies of each of 30 events: the state holds 30 rows."""
+    rows = [(k % 30, 1, "Open", None, _received(k / 10), "web", None) for k in range(60)]
+    spark.createDataFrame(rows, actions.ACTION_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in")
+    stream = read_stream(spark, f"{scratch}/in", "parquet", actions.ACTION_SCHEMA, 1)
+    firsts = first_copies_within(stream, ["event_id"], "received_at", 24)
+    query = (firsts.writeStream.outputMode("update").format("noop").option("checkpointLocation", f"{scratch}/ck")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert [p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.numInputRows] == [30]
+
+
 def test_parallel_reads_lose_and_double_no_row(spark, scratch):
     target = jdbc.local_target(spark, "numbers", '"text" VARCHAR(20), "n" BIGINT')
     values = [None, -7, -1, 0, 2 ** 40, *[5] * 50, *range(40)]
