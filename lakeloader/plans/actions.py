@@ -20,8 +20,7 @@ from lakeloader.functions.nested import json_fields, pack, parse_json, to_json_t
 from lakeloader.operators.relational import first_per_key, group_count, windowed_count
 from lakeloader.session import load_table, ship_this_package, table_path, unique_name, work_dir
 from lakeloader.sinks import catalog, jdbc
-from lakeloader.sinks.files import (TIMESTAMP_TEXT, content_digest, convert_format, read_files,
-                                    read_written, write_files)
+from lakeloader.sinks.files import TIMESTAMP_TEXT, convert_in_turn, read_files, read_written, write_files
 from lakeloader.sources.files import read_json
 from lakeloader.sources.messages import decode_json_messages
 from lakeloader.streaming import sinks as ss
@@ -287,11 +286,7 @@ def format_convert(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Copies of the action table in ORC, JSON and CSV, each verified to read
     back equal to the source; returns the CSV copy read back."""
     out = out or work_dir(spark, "action_formats")
-    src = actions(spark, root)
-    digest = content_digest(src).first()
-    copies = {fmt: convert_format(spark, src, f"{out}/{fmt}", fmt, source_digest=digest)
-              for fmt in ("orc", "json", "csv")}
-    return copies["csv"]
+    return convert_in_turn(spark, actions(spark, root), out, ["orc", "json", "csv"])
 
 
 def partitioned_write(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,14 +52,18 @@ def read_files(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
+def _digest_columns(df: DataFrame) -> list[Column]:
+    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    return [F.count(F.lit(1)).alias("rows"),
+            F.sum(h.cast("decimal(38,0)")).alias("h1"),
+            F.sum(F.hash(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")).alias("h2")]
+
+
 def content_digest(df: DataFrame) -> DataFrame:
     """An order-insensitive digest of a frame: row count and two sums of
     64-bit row hashes. Equal bags of rows give equal digests; computing it
     is one pass with a one-row result."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.agg(F.count(F.lit(1)).alias("rows"),
-                  F.sum(h.cast("decimal(38,0)")).alias("h1"),
-                  F.sum(F.hash(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")).alias("h2"))
+    return df.agg(*_digest_columns(df))
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
@@ -106,5 +110,31 @@ def convert_format(spark: SparkSession, df: DataFrame, path: str, fmt: str,
     if verify:
         want = source_digest if source_digest is not None else content_digest(df).first()
         if content_digest(copy).first() != want:
-            raise ValueError(f"{fmt} copy at {path} does not read back equal to its source")
+            raise _unequal(path, fmt)
+    return copy
+
+
+def _unequal(path: str, fmt: str) -> ValueError:
+    return ValueError(f"{fmt} copy at {path} does not read back equal to its source")
+
+
+def convert_in_turn(spark: SparkSession, df: DataFrame, folder: str, formats: Sequence[str]) -> DataFrame:
+    """Write a copy of ``df`` in each format, ``folder/format``, and return the
+    last one read back. A copy that does not read back equal to ``df`` raises.
+
+    Each copy is written from the one before it. Digests are taken of the rows
+    on their way into the next copy, so ``df`` is read only once, and reading a
+    copy back both verifies it and makes the next.
+    """
+    copy, want, made = df, None, ""
+    for fmt in formats:
+        passing = Observation()
+        rows = copy.observe(passing, *_digest_columns(copy))
+        copy = convert_format(spark, rows, f"{folder}/{fmt}", fmt, verify=False)
+        want = want or passing.get
+        if passing.get != want:
+            raise _unequal(f"{folder}/{made}", made)
+        made = fmt
+    if content_digest(copy).first().asDict() != want:
+        raise _unequal(f"{folder}/{made}", made)
     return copy

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeloader.session import unique_name
-from lakeloader.sinks import catalog
-from lakeloader.sinks.files import convert_format, same_rows, write_files
+from lakeloader.sinks import catalog, files
+from lakeloader.sinks.files import convert_format, convert_in_turn, same_rows, write_files
 from lakeloader.sources.files import named_string_columns, read_lines, sql_on_path
 from lakeloader.sources.urls import split_body
 
@@ -48,6 +48,41 @@ def test_format_copies_read_back_equal(spark, scratch, fmt):
     assert same_rows(df, copy)
 
 
+def test_copies_in_turn_read_their_source_once(spark, scratch):
+    made = [(1, " padded ", None), (2, "", "\\N"), (2, "", "\\N"), (None, None, "a\nb")]
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        seen.add(1)
+        return row
+
+    df = spark.createDataFrame(spark.sparkContext.parallelize(made, 2).map(counted), "k int, a string, b string")
+    copy = convert_in_turn(spark, df, scratch, ["orc", "json", "csv"])
+    assert seen.value == len(made)
+    assert sorted(map(tuple, copy.collect()), key=str) == sorted(made, key=str)
+    for fmt in ("orc", "json"):
+        assert same_rows(files.read_files(spark, f"{scratch}/{fmt}", fmt, df.schema), copy)
+
+
+def test_copies_in_turn_of_no_rows(spark, scratch):
+    df = spark.createDataFrame([], "k int, a string")
+    assert convert_in_turn(spark, df, scratch, ["orc", "json", "csv"]).count() == 0
+
+
+@pytest.mark.parametrize("bad", ["orc", "json", "csv"])
+def test_a_copy_in_turn_that_reads_back_otherwise_raises(spark, scratch, monkeypatch, bad):
+    read = files.read_files
+
+    def read_with_loss(spark, path, fmt, **how):
+        rows = read(spark, path, fmt, **how)
+        return rows.where("k > 1") if fmt == bad else rows
+
+    monkeypatch.setattr(files, "read_files", read_with_loss)
+    df = spark.createDataFrame([(1, "a"), (2, None)], "k int, a string")
+    with pytest.raises(ValueError, match=f"{bad} copy"):
+        convert_in_turn(spark, df, scratch, ["orc", "json", "csv"])
+
+
 def test_delimited_file_into_table(spark, scratch):
     path = os.path.join(scratch, "kv")
     with open(path, "w") as f:
