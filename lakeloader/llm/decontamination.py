Benchmark search moves shared shingles instead of document texts

Symptom: benchmark_leaks, also used by the pipeline's benchmark stage, shuffled more than it read, and read the documents twice.
Evidence: over 0.51 GB, 563 of 569 MB shuffled were the texts of all documents, joined with the few that are likely to hold an item.
Fix: the one pass over the texts keeps those shingles of a document that any item has. The sketches find likely pairs among them as before, and the full check uses them too, so no text is read again or moved.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 210 -> 211 s, shuffle 0.69 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 70 -> 81 MB; at 6 GB of input CPU 906 -> 770 s, shuffle 6.92 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 85 -> 85 MB; with hot keys, at 0.6 GB of input CPU 162 -> 151 s, shuffle 0.20 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 70 -> 75 MB.

@@ -6,7 +6,8 @@ shingles that the document has. Items are partitioned by size. From each item
 the MinHash sketch keeps the smallest shingle hashes, more of them in the
 partitions of larger items. The share of an item's sketch that a document has
 estimates the containment, and likely pairs are then checked on the full
-shingle sets.
+shingle sets. Of a document only those shingles are kept that items have, so
+its text is read once and never moved.
 
 Shingles are five words in lower case. Punctuation and white space only
 separate words, so a passage is found again with other marks or line breaks.
@@ -24,8 +25,8 @@ from lakeloader.llm.frames import list_column, map_batches, saved, signed, texts
 from lakeloader.llm.wordhash import ALPHANUMERIC, shingle_sets
 
 SHINGLE_WORDS = 5
-# Bits of the filter that each task gets. It marks the sketch values of all
-# items; with very many items it lets more shingles pass, but loses none.
+# Bits of the filter that each task gets. It marks the shingles of all items;
+# with very many items it lets more shingles pass, but loses none.
 FILTER_BITS = 22
 
 
@@ -46,8 +47,9 @@ def _marked(marks: np.ndarray):
     return step
 
 
-def _filter(sketch: DataFrame) -> np.ndarray:
-    slots = sketch.select(F.col("shingle").bitwiseAND((1 << FILTER_BITS) - 1).cast("int").alias("slot")).distinct()
+def _filter(items: DataFrame) -> np.ndarray:
+    shingles = items.select(F.explode("shingles").alias("shingle"))
+    slots = shingles.select(F.col("shingle").bitwiseAND((1 << FILTER_BITS) - 1).cast("int").alias("slot")).distinct()
     marks = np.zeros(1 << FILTER_BITS, np.uint8)
     marks[slots.toArrow()["slot"].to_numpy()] = 1
     return np.packbits(marks, bitorder="little")
@@ -83,16 +85,14 @@ def benchmark_passages(
     kept = F.greatest(F.lit(32), F.pow(2.0, F.floor(F.log2("n_shingles")) - 2)).cast("int")
     sketches = items.select("item_id", F.slice(F.array_sort("shingles"), F.lit(1), kept).alias("sketch"))
     sketch = saved(sketches.select("item_id", F.size("sketch").alias("n_kept"), F.explode("sketch").alias("shingle")))
-    hits = map_batches(rows, _marked(_filter(sketch)), "doc_id long, shingles array<long>").select(
-        "doc_id", F.explode("shingles").alias("shingle")).distinct()
+    marked = saved(map_batches(rows, _marked(_filter(items)), "doc_id long, shingles array<long>"))
+    hits = marked.select("doc_id", F.explode("shingles").alias("shingle")).distinct()
     # A quarter of the asked share on the sketch: with 32 values, a pair that
     # has half the shingles falls below that about once in a million.
     likely = saved(
         hits.join(sketch, "shingle").groupBy("doc_id", "item_id", "n_kept").agg(F.count("*").alias("n"))
         .where(F.col("n") >= F.col("n_kept") * containment / 4).select("doc_id", "item_id"))
-    found = rows.join(likely.select("doc_id").distinct(), "doc_id", "left_semi")
-    pairs = map_batches(found, _sets, "doc_id long, shingles array<long>").withColumnRenamed("shingles", "of_doc").join(
-        likely, "doc_id").join(items, "item_id")
+    pairs = marked.withColumnRenamed("shingles", "of_doc").join(likely, "doc_id").join(items, "item_id")
     shared = F.size(F.array_intersect("of_doc", "shingles"))
     return pairs.groupBy("doc_id", "item_id", "n_shingles").agg(F.max(shared).cast("long").alias("n_found")).withColumn(
         "containment", F.col("n_found") / F.col("n_shingles")).where(F.col("containment") >= containment)
