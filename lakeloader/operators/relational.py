@@ -21,15 +21,12 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the first row of each key by ``order`` (smallest first).
 
-    Written as a ``min_by`` aggregation, so each map task pre-reduces its
-    rows before the shuffle; a hot key never gathers all its rows in one
-    task. Null keys form their own group.
+    Each map task trims its rows to one per key before the shuffle, so a hot
+    key never gathers all its rows in one task. The rows are shuffled as they
+    are; an aggregation would pack them in structs that hold ``keys`` and
+    ``order`` twice. Null keys form their own group.
     """
-    value_cols = [c for c in df.columns]
-    agg = df.groupBy(*keys).agg(
-        F.min_by(F.struct(*value_cols), F.struct(*_cols(order))).alias("_first")
-    )
-    return agg.select("_first.*")
+    return top_n_per_group(df, keys, _cols(order), 1, "_place").drop("_place")
 
 
 def count_and_first(df: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -48,6 +48,24 @@ def test_native_jobs_have_no_python_steps(spark, root, job):
     assert "EvalPython" not in plan and "MapInPandas" not in plan
 
 
+def test_first_rows_are_trimmed_and_shuffled_as_they_are(spark, root):
+    below = plan_of(actions.sessions(spark, root)).split("Exchange hashpartitioning(event_id")[1]
+    assert "WindowGroupLimit" in below and "min_by" not in below
+
+
+def test_first_row_of_each_key(spark):
+    from lakeloader.operators.relational import first_per_key
+
+    rows = [(1, 5, "late"), (1, 2, "early"), (1, 2, "early"), (None, 3, None), (None, 4, "x"), (2, None, "null first"),
+            (2, 1, "y"), (3, None, None)]
+    df = spark.createDataFrame(rows, "k int, at int, v string").repartition(3)
+    found = first_per_key(df, ["k"], ["at"])
+    assert found.columns == ["k", "at", "v"]
+    assert set(map(tuple, found.collect())) == {(1, 2, "early"), (None, 3, None), (2, None, "null first"), (3, None, None)}
+    assert found.count() == 4
+    assert first_per_key(df.limit(0), ["k"], ["at"]).count() == 0
+
+
 def test_repartitioned_squares_use_100_partitions(spark, root):
     df = samples.square_repartitioned(spark, root)
     assert df.rdd.getNumPartitions() == 100
